@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from blobshift.plans import reports
+from blobshift.plans import reports, transfer_jobs
 
 REPORT_JOBS = {
     "route_requests": reports.route_requests,
@@ -44,6 +44,20 @@ REPORT_JOBS = {
 }
 
 
+# Jobs that write files, read them back, and report what they wrote.
+TRANSFER_JOBS = {
+    "download_file_parts": transfer_jobs.download_file_parts,
+    "download_file_concat": transfer_jobs.download_file_concat,
+    "download_dir_files": transfer_jobs.download_dir_files,
+    "download_dir_concat": transfer_jobs.download_dir_concat,
+    "upload_parts": transfer_jobs.upload_parts,
+    "upload_concat": transfer_jobs.upload_concat,
+    "concat_parts": transfer_jobs.concat_parts,
+}
+
+ALL_JOBS = {**REPORT_JOBS, **TRANSFER_JOBS}
+
+
 def sql_text(name: str) -> str:
     return resources.files("blobshift.plans").joinpath("sql", f"{name}.sql").read_text()
 
@@ -54,3 +68,5 @@ def available() -> list[str]:
 
 
 REPORT_SQL = {name: sql_text(name) for name in available() if name in REPORT_JOBS}
+TRANSFER_SQL = {name: sql_text(name) for name in available() if name in TRANSFER_JOBS}
+ALL_SQL = {**REPORT_SQL, **TRANSFER_SQL}
