@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from blobshift.plans import reports, transfer_jobs
+from blobshift.plans import dispatch, ingest, reports, transfer_jobs
 
 REPORT_JOBS = {
     "route_requests": reports.route_requests,
@@ -55,7 +55,15 @@ TRANSFER_JOBS = {
     "concat_parts": transfer_jobs.concat_parts,
 }
 
-ALL_JOBS = {**REPORT_JOBS, **TRANSFER_JOBS}
+# Jobs that maintain tables (inventory, validated listing, abort list, dispatch).
+TABLE_JOBS = {
+    "current_listing": ingest.current_listing,
+    "ingest_listing_validated": ingest.ingest_listing_validated,
+    "incomplete_uploads": ingest.incomplete_uploads,
+    "run_requests": dispatch.run_requests,
+}
+
+ALL_JOBS = {**REPORT_JOBS, **TRANSFER_JOBS, **TABLE_JOBS}
 
 
 def sql_text(name: str) -> str:
@@ -69,4 +77,5 @@ def available() -> list[str]:
 
 REPORT_SQL = {name: sql_text(name) for name in available() if name in REPORT_JOBS}
 TRANSFER_SQL = {name: sql_text(name) for name in available() if name in TRANSFER_JOBS}
-ALL_SQL = {**REPORT_SQL, **TRANSFER_SQL}
+TABLE_SQL = {name: sql_text(name) for name in available() if name in TABLE_JOBS}
+ALL_SQL = {**REPORT_SQL, **TRANSFER_SQL, **TABLE_SQL}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 MIB = 1 << 20
@@ -36,17 +37,21 @@ def shared_dir(spark) -> str:
 
     Jobs that write intermediate tables, stream checkpoints or transfer
     outputs place them under this folder, which must be visible to every
-    executor. It is read from the session, never invented here.
+    executor, and DataFrame checkpoints land there too. The folder is read
+    from the session. Only when it is unset and the session runs in local
+    mode (one machine, so a local folder is shared by every executor) is a
+    fresh folder created and set; on a cluster an unset folder is an error.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
-            "shared by all executors before running jobs that write"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors before running jobs that write"
+            )
+        path = tempfile.mkdtemp(prefix="blobshift-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     if path.startswith("file:"):
         path = path[len("file:"):]
         while path.startswith("//"):
