@@ -10,6 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 from blobshift.plans import dispatch, ingest, reports, transfer_jobs
+from blobshift.streaming import events, receipts
 
 REPORT_JOBS = {
     "route_requests": reports.route_requests,
@@ -63,19 +64,40 @@ TABLE_JOBS = {
     "run_requests": dispatch.run_requests,
 }
 
-ALL_JOBS = {**REPORT_JOBS, **TRANSFER_JOBS, **TABLE_JOBS}
+# Structured Streaming jobs, run over everything available.
+STREAM_JOBS = {
+    "events_ingest_stream": events.events_ingest_stream,
+    "run_progress_stream": events.run_progress_stream,
+    "throughput_per_minute_stream": events.throughput_per_minute_stream,
+    "receipts_upsert_stream": receipts.receipts_upsert_stream,
+}
+
+ALL_JOBS = {**REPORT_JOBS, **TRANSFER_JOBS, **TABLE_JOBS, **STREAM_JOBS}
+
+
+SQL_PACKAGES = ("blobshift.plans", "blobshift.streaming")
+
+
+def _sql_files() -> dict:
+    found = {}
+    for pkg in SQL_PACKAGES:
+        folder = resources.files(pkg).joinpath("sql")
+        for p in folder.iterdir():
+            if p.name.endswith(".sql"):
+                found[p.name[:-4]] = p
+    return found
 
 
 def sql_text(name: str) -> str:
-    return resources.files("blobshift.plans").joinpath("sql", f"{name}.sql").read_text()
+    return _sql_files()[name].read_text()
 
 
 def available() -> list[str]:
-    folder = resources.files("blobshift.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(_sql_files())
 
 
 REPORT_SQL = {name: sql_text(name) for name in available() if name in REPORT_JOBS}
 TRANSFER_SQL = {name: sql_text(name) for name in available() if name in TRANSFER_JOBS}
 TABLE_SQL = {name: sql_text(name) for name in available() if name in TABLE_JOBS}
-ALL_SQL = {**REPORT_SQL, **TRANSFER_SQL, **TABLE_SQL}
+STREAM_SQL = {name: sql_text(name) for name in available() if name in STREAM_JOBS}
+ALL_SQL = {**REPORT_SQL, **TRANSFER_SQL, **TABLE_SQL, **STREAM_SQL}
