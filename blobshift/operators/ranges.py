@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from blobshift.settings import shared_dir
+
 # Ranges are generated in chunks of this many, so that no single array in a
 # row grows with the object: a 5 TiB object cut into 64 KiB parts still only
 # materialises arrays of at most 65,536 offsets.
@@ -139,9 +141,14 @@ def number_within(
             carry_key = tuple(pdf[c].iloc[-1] for c in group)
             yield pdf.assign(__local_n=local_n, __local_s=local_s)
 
-    local = ranged.mapInPandas(local_numbers, out_schema)
+    # Range bounds come from sampling, which is not repeatable over shuffled
+    # input, so the slice assignment is materialised once (a reliable
+    # checkpoint in the shared folder) and both the local numbers and the
+    # per-slice bases are read from that single copy.
+    shared_dir(spark)
+    local = ranged.mapInPandas(local_numbers, out_schema).checkpoint(eager=True)
 
-    per_slice = ranged.groupBy("__pid", *group).agg(
+    per_slice = local.groupBy("__pid", *group).agg(
         F.count(F.lit(1)).alias("__slice_n"), F.sum("__size").alias("__slice_s")
     )
     before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
