@@ -25,13 +25,18 @@ RANGE_CHUNK = 1 << 16
 
 
 def _as_col(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(v)
+    """A column, a column name, or a constant."""
+    if isinstance(v, Column):
+        return v
+    if isinstance(v, str):
+        return F.col(v)
+    return F.lit(v)
 
 
 def split_ranges(df: DataFrame, size, part_size) -> DataFrame:
     """One row per range of each input row.
 
-    ``size`` and ``part_size`` are columns (or constants). Adds
+    ``size`` and ``part_size`` are columns, column names or constants. Adds
     ``part_index`` (0-based), ``part_start`` and ``part_size``; a row whose
     size is 0 or null, or whose part size is not positive, gives no rows.
     """
