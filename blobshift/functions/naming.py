@@ -44,15 +44,22 @@ def is_marker(key: Column) -> Column:
     return key.endswith("_SUCCESS")
 
 
-def key_prefixes(key: Column) -> Column:
+def key_prefixes(key: Column, depths=None) -> Column:
     """Every leading part of ``key`` that ends just before a '/'.
 
     'a/b/c' gives ['a', 'a/b']; 'a//b' gives ['a', 'a/']; 'a/b/' gives
-    ['a', 'a/b']. A key without '/' gives an empty array.
+    ['a', 'a/b']. A key without '/' gives an empty array. With ``depths``,
+    only prefixes made of that many '/'-separated segments are produced.
     """
     parts = F.split(key, "/", -1)
-    prefixes = F.transform(
-        F.sequence(F.lit(1), F.size(parts) - 1),
-        lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"),
-    )
+    levels = F.sequence(F.lit(1), F.size(parts) - 1)
+    if depths is not None:
+        wanted = F.array(*[F.lit(int(d)) for d in depths]) if depths else F.array().cast("array<int>")
+        levels = F.filter(levels, lambda i: F.array_contains(wanted, i))
+    prefixes = F.transform(levels, lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))
     return F.when(F.size(parts) > 1, prefixes).otherwise(F.array().cast("array<string>"))
+
+
+def key_depth(key: Column) -> Column:
+    """Number of '/'-separated segments of a key ('a/b' has 2)."""
+    return F.size(F.split(key, "/", -1))

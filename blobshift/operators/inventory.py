@@ -20,24 +20,31 @@ INVENTORY_COLUMNS = [
 ]
 
 
-def current_objects(listing: DataFrame) -> DataFrame:
-    """One row per (bucket, key): the latest listing plus first sighting and count.
+LISTING_FIELDS = ("size", "etag", "last_modified", "storage_class")
+
+
+def current_objects(listing: DataFrame, fields=LISTING_FIELDS, history: bool = True) -> DataFrame:
+    """One row per (bucket, key): the latest listing's ``fields`` and ``listed_at``,
+    plus the first sighting and the number of listings when ``history`` is on.
 
     A single hash aggregation keyed by (bucket, key), with map-side partial
     aggregation; exact repeats collapse because the set of listing times is
-    a set.
+    a set. Naming only the fields a caller needs keeps the others out of the
+    scan, since a struct inside an aggregate is not pruned by the optimizer.
     """
-    latest = F.max_by(
-        F.struct("size", "etag", "last_modified", "storage_class", "listed_at"), "listed_at"
-    )
-    return listing.groupBy("bucket", "key").agg(
-        latest.alias("__cur"),
-        F.min("listed_at").alias("first_listed"),
-        F.size(F.collect_set("listed_at")).cast("long").alias("times_listed"),
-    ).select(
-        "bucket", "key", "__cur.size", "__cur.etag", "__cur.last_modified",
-        "__cur.storage_class", "__cur.listed_at", "first_listed", "times_listed",
-    )
+    fields = list(fields)
+    latest = F.max_by(F.struct(*fields, "listed_at"), "listed_at")
+    aggs = [latest.alias("__cur")]
+    if history:
+        aggs += [
+            F.min("listed_at").alias("first_listed"),
+            F.size(F.collect_set("listed_at")).cast("long").alias("times_listed"),
+        ]
+    out = listing.groupBy("bucket", "key").agg(*aggs)
+    cols = ["bucket", "key"] + [f"__cur.{f}" for f in fields] + ["__cur.listed_at"]
+    if history:
+        cols += ["first_listed", "times_listed"]
+    return out.select(*cols)
 
 
 def drop_markers(objects: DataFrame, key: str = "key") -> DataFrame:

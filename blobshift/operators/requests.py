@@ -101,18 +101,32 @@ def dedupe_resubmissions(requests: DataFrame) -> DataFrame:
     )
 
 
+def requested_depths(downloads: DataFrame) -> list[int]:
+    """Distinct segment counts of the requested keys.
+
+    At most one value per possible key depth, so the list is tiny whatever
+    the number of requests; it lets listing keys emit only the prefixes that
+    can match a request.
+    """
+    rows = downloads.select(naming.key_depth(F.col("key")).alias("d")).distinct().collect()
+    return sorted(r["d"] for r in rows if r["d"] is not None)
+
+
 def under_prefix(downloads: DataFrame, current: DataFrame, with_markers: bool) -> DataFrame:
     """(request, object) pairs for every current key under ``key + '/'``.
 
-    Every listed key is exploded into its '/'-prefixes and equi-joined with
-    the requested (bucket, key); there is no limit on how many keys match.
-    Adds ``rel_name`` (the key relative to the prefix).
+    Each listed key is exploded into those of its '/'-prefixes whose depth
+    some request has, and equi-joined with the requested (bucket, key);
+    there is no limit on how many keys match. Adds ``rel_name`` (the key
+    relative to the prefix).
     """
     objs = current if with_markers else drop_markers(current)
+    depths = requested_depths(downloads)
+    klass = F.col("storage_class") if "storage_class" in objs.columns else F.lit(None).cast("string")
     exploded = objs.select(
         F.col("bucket").alias("__obucket"), F.col("key").alias("__obj"), F.col("size").alias("__size"),
-        F.col("storage_class").alias("__class"),
-        F.explode(naming.key_prefixes(F.col("key"))).alias("__prefix"),
+        klass.alias("__class"),
+        F.explode(naming.key_prefixes(F.col("key"), depths)).alias("__prefix"),
     )
     j = downloads.join(
         exploded, (F.col("bucket") == F.col("__obucket")) & (F.col("key") == F.col("__prefix"))
@@ -126,11 +140,12 @@ def classify_sources(downloads: DataFrame, current: DataFrame) -> DataFrame:
     Directory statistics come from a pre-aggregated roll-up of non-marker
     keys by (bucket, prefix), so the join sees one row per prefix.
     """
+    depths = requested_depths(downloads)
     dirs = (
         drop_markers(current)
         .select(
             F.col("bucket").alias("__dbucket"), "size",
-            F.explode(naming.key_prefixes(F.col("key"))).alias("__prefix"),
+            F.explode(naming.key_prefixes(F.col("key"), depths)).alias("__prefix"),
         )
         .groupBy("__dbucket", "__prefix")
         .agg(F.count(F.lit(1)).alias("__dir_objects"), F.sum("size").cast("long").alias("__dir_bytes"))

@@ -20,7 +20,7 @@ def _routed(t: Tables) -> DataFrame:
 
 
 def _current(t: Tables) -> DataFrame:
-    return inventory.current_objects(t.object_listing)
+    return inventory.current_objects(t.object_listing, ("size", "storage_class"), history=False)
 
 
 def _classified(t: Tables) -> DataFrame:

@@ -25,7 +25,7 @@ def _store(spark: SparkSession, job: str) -> Store:
 
 def _classified(t: Tables) -> DataFrame:
     routed = requests.route(t.transfer_requests)
-    return requests.classify_sources(requests.accepted_downloads(routed), inventory.current_objects(t.object_listing))
+    return requests.classify_sources(requests.accepted_downloads(routed), inventory.current_objects(t.object_listing, ("size", "storage_class"), history=False))
 
 
 def _mode(t: Tables, kind: str, concat: bool) -> DataFrame:
@@ -53,14 +53,14 @@ def download_file_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
 def download_dir_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy every object under requested prefixes, keeping relative names."""
     t = Tables(spark, tables_dir)
-    cur = inventory.current_objects(t.object_listing)
+    cur = inventory.current_objects(t.object_listing, ("size", "storage_class"), history=False)
     return transfers.download_dir_files(spark, _mode(t, "dir", False), cur, t.object_bytes, _store(spark, "download-dir-files")).written
 
 
 def download_dir_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join every object under requested prefixes into one file, after the layout check."""
     t = Tables(spark, tables_dir)
-    cur = inventory.current_objects(t.object_listing)
+    cur = inventory.current_objects(t.object_listing, ("size", "storage_class"), history=False)
     return transfers.download_dir_concat(spark, _mode(t, "dir", True), cur, t.object_bytes, _store(spark, "download-dir-concat")).written
 
 

@@ -79,6 +79,7 @@ def _write_and_publish(
     staging: DataFrame,
     markers: DataFrame | None = None,
     overwrite: bool = False,
+    source: Store | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Write ``plan``'s ranges, publish complete requests' ``outputs``, then markers.
 
@@ -86,11 +87,14 @@ def _write_and_publish(
     ranges, e.g. an empty object); ``outputs`` has (request_id, out_url,
     staged_url, length) per output file; ``staging`` has (request_id,
     staging_url) folders this run owns and removes at the end, whatever
-    happens. Returns the checkpointed complete request ids and published
-    (request_id, out_url) rows.
+    happens. With a ``source`` store the plan names source ranges
+    (``src_url``, ``src_offset``, ``part_size``) that tasks copy directly;
+    otherwise it carries the bytes in ``data``. Returns the checkpointed
+    complete request ids and published (request_id, out_url) rows.
     """
+    size = F.col("part_size") if source is not None else F.octet_length("data")
     planned = plan.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("__en"), F.sum(F.octet_length("data")).cast("long").alias("__eb")
+        F.count(F.lit(1)).alias("__en"), F.sum(size).cast("long").alias("__eb")
     )
     expected = scope.select("request_id").distinct().join(planned, "request_id", "left").select(
         "request_id",
@@ -98,7 +102,10 @@ def _write_and_publish(
         F.coalesce("__eb", F.lit(0)).cast("long").alias("__eb"),
     )
     try:
-        written = sink.write_ranges(plan, store).checkpoint(eager=True)
+        if source is not None:
+            written = sink.copy_ranges(plan, source, store).checkpoint(eager=True)
+        else:
+            written = sink.write_ranges(plan, store).checkpoint(eager=True)
         complete = _written_ok(written, expected).checkpoint(eager=True)
         to_publish = outputs.join(complete, "request_id", "left_semi")
         published = sink.publish(to_publish, store, overwrite=overwrite).checkpoint(eager=True)

@@ -201,3 +201,54 @@ def empty_md5() -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder, cutting lineage."""
     return df.checkpoint(eager=True)
+
+
+def copy_ranges(plan: DataFrame, source: Store, target: Store) -> DataFrame:
+    """Copy ranges between stores inside tasks, never materialising them as rows.
+
+    ``plan`` has ``request_id``, ``src_url``, ``src_offset``, ``part_size``,
+    ``out_url``, ``staged_url`` and ``write_offset``. Each task reads its
+    ranges with positional reads in 8 MiB chunks and writes them at their
+    offsets into the staged files; a short read fails the task. Returns
+    (request_id, out_url, staged_url, written, md5) per range, the MD5 being
+    that of the range's bytes (a multipart part's ETag).
+    """
+
+    def copy(batches):
+        for pdf in batches:
+            written, sums = [], []
+            for rid, src, soff, n, staged, woff in zip(
+                pdf["request_id"], pdf["src_url"], pdf["src_offset"], pdf["part_size"],
+                pdf["staged_url"], pdf["write_offset"],
+            ):
+                n, soff, woff = int(n), int(soff), int(woff)
+                local = target.path(staged, rid)
+                os.makedirs(os.path.dirname(local), exist_ok=True)
+                h = hashlib.md5()
+                rfd = os.open(source.path(src, rid), os.O_RDONLY)
+                wfd = os.open(local, os.O_WRONLY | os.O_CREAT, 0o644)
+                try:
+                    done = 0
+                    while done < n:
+                        chunk = os.pread(rfd, min(_CHUNK, n - done), soff + done)
+                        if not chunk:
+                            raise IOError(f"short read of {src} at {soff + done}: source shrank")
+                        _pwrite_all(wfd, chunk, woff + done)
+                        h.update(chunk)
+                        done += len(chunk)
+                finally:
+                    os.close(rfd)
+                    os.close(wfd)
+                written.append(n)
+                sums.append(h.hexdigest())
+            yield pd.DataFrame(
+                {
+                    "request_id": pdf["request_id"], "out_url": pdf["out_url"], "staged_url": pdf["staged_url"],
+                    "written": pd.Series(written, dtype="int64"), "md5": pd.Series(sums, dtype=object),
+                }
+            )
+
+    cols = ["request_id", "src_url", "src_offset", "part_size", "out_url", "staged_url", "write_offset"]
+    return plan.select(*cols).mapInPandas(
+        copy, "request_id long, out_url string, staged_url string, written long, md5 string"
+    )

@@ -18,7 +18,7 @@ import hashlib
 import os
 import re
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 _URL = re.compile(r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/]+)(.*)$", re.S)
 _MAX_NAME = 200
@@ -35,6 +35,14 @@ def _component(c: str) -> str:
     return enc
 
 
+def _decode(name: str) -> str:
+    if name == "%":
+        return ""
+    if name.startswith("%%"):
+        raise ValueError(f"hashed name cannot be decoded: {name}")
+    return unquote(name)
+
+
 @dataclass(frozen=True)
 class Store:
     root: str
@@ -54,3 +62,8 @@ class Store:
             segs = segs[1:]
         parts += [_component(s) for s in segs]
         return os.path.join(*parts)
+
+    def relative_name(self, base_path: str, path: str) -> str:
+        """The '/'-joined, decoded names of ``path`` below ``base_path``."""
+        rel = os.path.relpath(path, base_path)
+        return "/".join(_decode(c) for c in rel.split(os.sep))
