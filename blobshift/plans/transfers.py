@@ -47,15 +47,26 @@ def _run_id() -> str:
 
 
 def _with_source(file_requests: DataFrame, object_bytes: DataFrame) -> DataFrame:
-    """Join each single-object request with its latest fetched content and flag mismatches."""
-    latest = latest_fetch(object_bytes).select(
-        "bucket", "key", F.col("content").alias("__content"), F.col("length").alias("__len")
+    """Flag each single-object request whose latest fetch is gone or has another
+    length than listed. Only lengths travel here; content is joined in once,
+    by the write job (:func:`_attach_content`)."""
+    latest = latest_fetch(object_bytes, with_content=False).select(
+        "bucket", "key", F.col("length").alias("__len")
     )
     j = file_requests.join(latest, ["bucket", "key"], "left")
-    changed = F.col("__content").isNull() | (F.col("__len") != F.col("bytes"))
+    changed = F.col("__len").isNull() | (F.col("__len") != F.col("bytes"))
     return j.withColumn("__reason", F.when(changed, F.lit("source_changed")))
 
 
+def _attach_content(rows: DataFrame, object_bytes: DataFrame, key_col: str) -> DataFrame:
+    """Add ``__content``, the latest fetched bytes of (bucket, ``key_col``)."""
+    latest = latest_fetch(object_bytes).select(
+        F.col("bucket").alias("__cbucket"), F.col("key").alias("__ckey"), F.col("content").alias("__content")
+    )
+    j = rows.join(latest, (F.col("bucket") == F.col("__cbucket")) & (F.col(key_col) == F.col("__ckey")))
+    return j.drop("__cbucket", "__ckey")
+
+
 def _existing_targets(reqs: DataFrame, url_col: str, store: Store) -> DataFrame:
     probe = reqs.select("request_id", F.col(url_col).alias("url"))
     return sink.existing(probe, store).filter("exists").select("request_id")
@@ -86,10 +97,11 @@ def _write_and_publish(
     ``scope`` lists the request_ids taking part (a request may have no
     ranges, e.g. an empty object); ``outputs`` has (request_id, out_url,
     staged_url, length) per output file; ``staging`` has (request_id,
-    staging_url) folders this run owns and removes at the end, whatever
-    happens. With a ``source`` store the plan names source ranges
-    (``src_url``, ``src_offset``, ``part_size``) that tasks copy directly;
-    otherwise it carries the bytes in ``data``. Returns the checkpointed
+    staging_url) folders this run owns: removed when writing fails (abort)
+    and after publishing, but kept when publishing itself fails. With a
+    ``source`` store the plan names source ranges (``src_url``,
+    ``src_offset``, ``part_size``) that tasks copy directly; otherwise it
+    carries the bytes in ``data``. Returns the checkpointed
     complete request ids and published (request_id, out_url) rows.
     """
     size = F.col("part_size") if source is not None else F.octet_length("data")
@@ -107,12 +119,16 @@ def _write_and_publish(
         else:
             written = sink.write_ranges(plan, store).checkpoint(eager=True)
         complete = _written_ok(written, expected).checkpoint(eager=True)
-        to_publish = outputs.join(complete, "request_id", "left_semi")
-        published = sink.publish(to_publish, store, overwrite=overwrite).checkpoint(eager=True)
-        if markers is not None:
-            sink.write_markers(markers.join(complete, "request_id", "left_semi"), store)
-    finally:
+    except BaseException:
+        # writing failed: abort, discarding the staged ranges of this run
         sink.remove_staging(staging, store)
+        raise
+    # a failure from here on keeps the staged data for inspection or retry
+    to_publish = outputs.join(complete, "request_id", "left_semi")
+    published = sink.publish(to_publish, store, overwrite=overwrite).checkpoint(eager=True)
+    if markers is not None:
+        sink.write_markers(markers.join(complete, "request_id", "left_semi"), store)
+    sink.remove_staging(staging, store)
     return complete, published
 
 
@@ -155,7 +171,7 @@ def download_file_parts(spark, file_requests: DataFrame, object_bytes: DataFrame
     tmp = F.concat(F.col("__root"), F.lit(f"/_temporary/{run}"))
     out_url = F.concat_ws("/", "__root", "__name").alias("out_url")
     staged_url = F.concat_ws("/", tmp, F.col("__name")).alias("staged_url")
-    plan = ranges.select(
+    plan = _attach_content(ranges, object_bytes, "key").select(
         "request_id", out_url, staged_url, F.lit(0).cast("long").alias("write_offset"),
         slice_bytes(F.col("__content"), F.col("part_start"), F.col("part_size")).alias("data"),
     )
@@ -198,7 +214,7 @@ def download_file_concat(spark, file_requests: DataFrame, object_bytes: DataFram
         "__staging", F.concat(F.col("__root"), F.lit(".parts"))
     ).withColumn("__staged", F.concat(F.col("__staging"), F.lit("/"), naming.name_of(F.col("__root"))))
     ranges = split_ranges(ok, F.col("__len"), F.col("part_size"))
-    plan = ranges.select(
+    plan = _attach_content(ranges, object_bytes, "key").select(
         "request_id", F.col("__root").alias("out_url"), F.col("__staged").alias("staged_url"),
         F.col("part_start").alias("write_offset"),
         slice_bytes(F.col("__content"), F.col("part_start"), F.col("part_size")).alias("data"),
@@ -218,14 +234,15 @@ def download_file_concat(spark, file_requests: DataFrame, object_bytes: DataFram
 
 
 def _dir_sources(dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame) -> DataFrame:
-    """Objects of each directory request with their latest content; flags the request
-    'source_changed' when any object lacks content or has another length."""
+    """Objects of each directory request; flags the request 'source_changed'
+    when any object's latest fetch is gone or has another length. Metadata
+    only: content is joined in by the write job."""
     objs = req_ops.dir_objects(dir_requests, current)
-    latest = latest_fetch(object_bytes).select(
-        "bucket", F.col("key").alias("obj_key"), F.col("content").alias("__content"), F.col("length").alias("__len")
+    latest = latest_fetch(object_bytes, with_content=False).select(
+        "bucket", F.col("key").alias("obj_key"), F.col("length").alias("__len")
     )
     j = objs.join(latest, ["bucket", "obj_key"], "left")
-    bad = j.filter(F.col("__content").isNull() | (F.col("__len") != F.col("size"))).select("request_id").distinct()
+    bad = j.filter(F.col("__len").isNull() | (F.col("__len") != F.col("size"))).select("request_id").distinct()
     return j.join(bad.withColumn("__bad", F.lit(True)), "request_id", "left")
 
 
@@ -247,7 +264,7 @@ def download_dir_files(spark, dir_requests: DataFrame, current: DataFrame, objec
         "__out", F.concat(F.col("__root"), F.lit("/"), F.col("rel_name"))
     ).withColumn("__staged", F.concat(tmp, F.lit("/"), F.col("rel_name")))
     ranges = split_ranges(ok, F.col("size"), F.col("part_size"))
-    plan = ranges.select(
+    plan = _attach_content(ranges, object_bytes, "obj_key").select(
         "request_id", F.col("__out").alias("out_url"), F.col("__staged").alias("staged_url"),
         F.col("part_start").alias("write_offset"),
         slice_bytes(F.col("__content"), F.col("part_start"), F.col("part_size")).alias("data"),
@@ -285,7 +302,7 @@ def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, obje
         "__staging", F.concat(F.col("__root"), F.lit(".parts"))
     ).withColumn("__staged", F.concat(F.col("__staging"), F.lit("/"), naming.name_of(F.col("__root"))))
     ranges = split_ranges(ok, F.col("size"), F.col("part_size"))
-    plan = ranges.select(
+    plan = _attach_content(ranges, object_bytes, "obj_key").select(
         "request_id", F.col("__root").alias("out_url"), F.col("__staged").alias("staged_url"),
         (F.col("offset") + F.col("part_start")).alias("write_offset"),
         slice_bytes(F.col("__content"), F.col("part_start"), F.col("part_size")).alias("data"),

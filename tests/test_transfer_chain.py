@@ -25,7 +25,7 @@ def store(scratch):
     return Store(os.path.join(scratch, "store"))
 
 
-def download(spark, store, rid, src_key, dst, concat, mode, part=8 * MIB, block=8 * MIB):
+def download(spark, store, rid, src_key, dst, concat, mode, part=8 * MIB, block=8 * MIB, overwrite=False):
     listing, fetched = object_tables(spark, store, BKT)
     routed = request(spark, rid, f"s3://{BKT}/{src_key}", f"hdfs://{NN}/{dst}", concat, part, block)
     c = classified(spark, routed, listing)
@@ -33,7 +33,7 @@ def download(spark, store, rid, src_key, dst, concat, mode, part=8 * MIB, block=
     if mode == "download_file_parts":
         return transfers.download_file_parts(spark, c, fetched, store)
     if mode == "download_file_concat":
-        return transfers.download_file_concat(spark, c, fetched, store)
+        return transfers.download_file_concat(spark, c, fetched, store, overwrite=overwrite)
     if mode == "download_dir_files":
         return transfers.download_dir_files(spark, c, cur, fetched, store)
     return transfers.download_dir_concat(spark, c, cur, fetched, store)
@@ -142,3 +142,17 @@ def test_failed_task_publishes_nothing(spark, store):
         download(spark, store, 1, "obj", "out", True, "download_file_concat")
     assert not os.path.exists(store.path(f"hdfs://{NN}/out"))
     assert not os.path.exists(store.path(f"hdfs://{NN}/out.parts"))
+
+
+def test_failed_publish_keeps_the_staged_file(spark, store):
+    data = payload(2 * MIB, 7)
+    put_object(store, BKT, "obj", data)
+    # a non-empty folder where the joined file must appear makes publishing fail
+    target = store.path(f"hdfs://{NN}/dest")
+    os.makedirs(os.path.join(target, "occupied"))
+    with pytest.raises(Exception):
+        download(spark, store, 1, "obj", "dest", True, "download_file_concat", 1 * MIB, 1 * MIB, overwrite=True)
+    staged = store.path(f"hdfs://{NN}/dest.parts/dest")
+    assert os.path.isfile(staged)
+    with open(staged, "rb") as fh:
+        assert fh.read() == data
