@@ -137,7 +137,7 @@ def predict_task_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = t.task_events
     model = fit_task_model(finished_attempts(events))
     routed = requests.route(t.transfer_requests)
-    current = inventory.current_objects(t.object_listing, ("size", "storage_class"), history=False)
+    current = inventory.current_objects(t.object_listing, ("size",), history=False)
     running = running_in_stopped_runs(events, routed, current).select(
         "run_id", "request_id", "part_index", "attempt", "executor", "bytes", "hour", F.lit("running").alias("state")
     )
@@ -196,4 +196,5 @@ def forecast_runs(events: DataFrame, routed: DataFrame, current: DataFrame) -> D
 def forecast_run_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each unfinished run will have copied all its ranges."""
     t = Tables(spark, tables_dir)
-    return forecast_runs(t.task_events, requests.route(t.transfer_requests), inventory.current_objects(t.object_listing, ("size", "storage_class"), history=False))
+    current = inventory.current_objects(t.object_listing, ("size",), history=False)
+    return forecast_runs(t.task_events, requests.route(t.transfer_requests), current)

@@ -81,7 +81,27 @@ def _listing(spark, source: Store, request_id: int, url: str, recursive: bool) -
     return list_under(roots, source, recursive).checkpoint(eager=True)
 
 
-def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify):
+# Upper bound on copy tasks for one transfer; beyond it tasks take several ranges.
+MAX_COPY_TASKS = 100_000
+
+
+def spread_ranges(plan: DataFrame, n: int | None = None) -> DataFrame:
+    """One range per copy task, like one task per range on a cluster.
+
+    Ranges are generated next to their object, so an object's ranges start
+    in a single partition. The plan holds only metadata, so moving it
+    round-robin into as many partitions as there are ranges (capped) is
+    cheap, and each task then copies one range.
+    """
+    n = plan.count() if n is None else n
+    if n <= 1:
+        return plan
+    slots = min(n, MAX_COPY_TASKS)
+    return plan.repartition(slots)
+
+
+def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify, n_ranges=None):
+    plan = spread_ranges(plan, n_ranges)
     complete, published = _write_and_publish(plan, manifest, store, scope, staging, markers, overwrite, source)
     outs = manifest.join(complete, "request_id", "left_semi").select("request_id", "out_url")
     if markers is not None:
@@ -95,10 +115,19 @@ def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, v
 
 def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwrite, verify):
     listing = _listing(spark, source, rid, s3_url, recursive=True)
-    objects = listing.filter((F.col("rel") != "") & ~naming.is_marker(F.col("rel")))
-    is_dir = objects.limit(1).count() > 0
-    if not is_dir and listing.filter(F.col("rel") == "").limit(1).count() == 0:
+    member = (F.col("rel") != "") & ~naming.is_marker(F.col("rel"))
+    ranges_of = F.floor((F.col("size") + F.lit(p) - 1) / F.lit(p))
+    summary = listing.agg(
+        F.count_if(member).alias("objects"),
+        F.count_if(F.col("rel") == "").alias("files"),
+        F.coalesce(F.sum(F.when(member, ranges_of)), F.lit(0)).alias("dir_ranges"),
+        F.coalesce(F.sum(F.when(F.col("rel") == "", ranges_of)), F.lit(0)).alias("file_ranges"),
+    ).first()
+    objects = listing.filter(member)
+    is_dir = summary["objects"] > 0
+    if not is_dir and summary["files"] == 0:
         raise TransferError(f"request {rid}: source {s3_url} is missing")
+    n_ranges = int(summary["dir_ranges"] if is_dir else summary["file_ranges"])
     scope = spark.createDataFrame([(rid,)], "request_id long")
     if not is_dir:
         if _exists(store, root, rid) and not overwrite:
@@ -114,7 +143,7 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
             manifest = obj.select("request_id", F.lit(root).alias("out_url"), F.lit(staged).alias("staged_url"),
                                   F.col("size").alias("length"))
             staging = scope.select("request_id", F.lit(staging_url).alias("staging_url"))
-            return _finish(store, plan, manifest, scope, staging, None, overwrite, source, verify)
+            return _finish(store, plan, manifest, scope, staging, None, overwrite, source, verify, n_ranges)
         tmp = f"{root}/_temporary/{run}"
         name = naming.part_name(F.col("part_index"))
         plan = ranges.select("request_id", F.col("url").alias("src_url"), F.col("part_start").alias("src_offset"),
@@ -123,7 +152,7 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
         manifest = plan.select("request_id", "out_url", "staged_url", F.col("part_size").alias("length"))
         staging = scope.select("request_id", F.lit(tmp).alias("staging_url"))
         markers = scope.select("request_id", F.lit(root + "/_SUCCESS").alias("out_url"))
-        return _finish(store, plan, manifest.checkpoint(eager=True), scope, staging, markers, overwrite, source, verify)
+        return _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify, n_ranges)
 
     numbered = number_within(objects, ["request_id"], ["rel"], size="size")
     if concat:
@@ -145,7 +174,7 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
         manifest = numbered.groupBy("request_id").agg(F.sum("size").cast("long").alias("length")).select(
             "request_id", F.lit(root).alias("out_url"), F.lit(staged).alias("staged_url"), "length")
         staging = scope.select("request_id", F.lit(staging_url).alias("staging_url"))
-        return _finish(store, plan, manifest, scope, staging, None, overwrite, source, verify)
+        return _finish(store, plan, manifest, scope, staging, None, overwrite, source, verify, n_ranges)
     tmp = f"{root}/_temporary/{run}"
     ranges = split_ranges(numbered, "size", p)
     plan = ranges.select("request_id", F.concat_ws("/", "url", "rel").alias("src_url"),
@@ -156,7 +185,7 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
                                F.concat(F.lit(tmp + "/"), F.col("rel")).alias("staged_url"), F.col("size").alias("length"))
     staging = scope.select("request_id", F.lit(tmp).alias("staging_url"))
     markers = scope.select("request_id", F.lit(root + "/_SUCCESS").alias("out_url"))
-    return _finish(store, plan, manifest, scope, staging, markers, True, source, verify)
+    return _finish(store, plan, manifest, scope, staging, markers, True, source, verify, n_ranges)
 
 
 def _upload(spark, store, source, rid, fs_url, bucket, key, concat, p, run, verify):

@@ -23,9 +23,13 @@ def _store(spark: SparkSession, job: str) -> Store:
     return Store(new_run_dir(spark, job), per_request=True)
 
 
+def _current(t: Tables) -> DataFrame:
+    return inventory.current_objects(t.object_listing, ("size",), history=False)
+
+
 def _classified(t: Tables) -> DataFrame:
     routed = requests.route(t.transfer_requests)
-    return requests.classify_sources(requests.accepted_downloads(routed), inventory.current_objects(t.object_listing, ("size", "storage_class"), history=False))
+    return requests.classify_sources(requests.accepted_downloads(routed), _current(t))
 
 
 def _mode(t: Tables, kind: str, concat: bool) -> DataFrame:
@@ -41,27 +45,29 @@ def _uploads(t: Tables, concat: bool) -> DataFrame:
 def download_file_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy requested single objects into folders of numbered part files."""
     t = Tables(spark, tables_dir)
-    return transfers.download_file_parts(spark, _mode(t, "file", False), t.object_bytes, _store(spark, "download-file-parts")).written
+    store = _store(spark, "download-file-parts")
+    return transfers.download_file_parts(spark, _mode(t, "file", False), t.object_bytes, store).written
 
 
 def download_file_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy requested single objects into one identical file each."""
     t = Tables(spark, tables_dir)
-    return transfers.download_file_concat(spark, _mode(t, "file", True), t.object_bytes, _store(spark, "download-file-concat")).written
+    store = _store(spark, "download-file-concat")
+    return transfers.download_file_concat(spark, _mode(t, "file", True), t.object_bytes, store).written
 
 
 def download_dir_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy every object under requested prefixes, keeping relative names."""
     t = Tables(spark, tables_dir)
-    cur = inventory.current_objects(t.object_listing, ("size", "storage_class"), history=False)
-    return transfers.download_dir_files(spark, _mode(t, "dir", False), cur, t.object_bytes, _store(spark, "download-dir-files")).written
+    store = _store(spark, "download-dir-files")
+    return transfers.download_dir_files(spark, _mode(t, "dir", False), _current(t), t.object_bytes, store).written
 
 
 def download_dir_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join every object under requested prefixes into one file, after the layout check."""
     t = Tables(spark, tables_dir)
-    cur = inventory.current_objects(t.object_listing, ("size", "storage_class"), history=False)
-    return transfers.download_dir_concat(spark, _mode(t, "dir", True), cur, t.object_bytes, _store(spark, "download-dir-concat")).written
+    store = _store(spark, "download-dir-concat")
+    return transfers.download_dir_concat(spark, _mode(t, "dir", True), _current(t), t.object_bytes, store).written
 
 
 def upload_parts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,14 +72,13 @@ def _existing_targets(reqs: DataFrame, url_col: str, store: Store) -> DataFrame:
     return sink.existing(probe, store).filter("exists").select("request_id")
 
 
-def _written_ok(written: DataFrame, expected: DataFrame) -> DataFrame:
-    """Requests whose every planned range was written exactly once."""
-    got = written.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("__wn"), F.sum("written").alias("__wb")
-    )
-    j = expected.join(got, "request_id", "left")
-    ok = (F.coalesce("__wn", F.lit(0)) == F.col("__en")) & (F.coalesce("__wb", F.lit(0)) == F.col("__eb"))
-    return j.filter(ok).select("request_id")
+def _complete_requests(written: DataFrame, outputs: DataFrame, scope: DataFrame) -> DataFrame:
+    """Requests in ``scope`` each of whose output files received exactly its
+    length in written bytes (an empty file needs none)."""
+    got = written.groupBy("request_id", "out_url").agg(F.sum("written").alias("__got"))
+    files = outputs.select("request_id", "out_url", "length").join(got, ["request_id", "out_url"], "left")
+    short = files.filter(F.coalesce("__got", F.lit(0)) != F.col("length")).select("request_id")
+    return scope.select("request_id").distinct().join(short, "request_id", "left_anti")
 
 
 def _write_and_publish(
@@ -104,21 +103,12 @@ def _write_and_publish(
     carries the bytes in ``data``. Returns the checkpointed
     complete request ids and published (request_id, out_url) rows.
     """
-    size = F.col("part_size") if source is not None else F.octet_length("data")
-    planned = plan.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("__en"), F.sum(size).cast("long").alias("__eb")
-    )
-    expected = scope.select("request_id").distinct().join(planned, "request_id", "left").select(
-        "request_id",
-        F.coalesce("__en", F.lit(0)).cast("long").alias("__en"),
-        F.coalesce("__eb", F.lit(0)).cast("long").alias("__eb"),
-    )
     try:
         if source is not None:
             written = sink.copy_ranges(plan, source, store).checkpoint(eager=True)
         else:
             written = sink.write_ranges(plan, store).checkpoint(eager=True)
-        complete = _written_ok(written, expected).checkpoint(eager=True)
+        complete = _complete_requests(written, outputs, scope).checkpoint(eager=True)
     except BaseException:
         # writing failed: abort, discarding the staged ranges of this run
         sink.remove_staging(staging, store)

@@ -78,3 +78,34 @@ def test_lower_median(spark):
     df = spark.createDataFrame(rows, "run string, v double")
     got = {r["run"]: r["median"] for r in lower_median(df, ["run"], "v").collect()}
     assert got == {"a": 3.0, "b": 20.0, "c": 7.0}
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.binary(min_size=0, max_size=3000), min_size=1, max_size=5), st.integers(min_value=1, max_value=900))
+def test_read_ranges_then_join_is_identity(spark, blobs, part_size):
+    from pyspark.sql import functions as F
+
+    from blobshift.operators.fetched import read_ranges
+
+    objects = spark.createDataFrame(
+        [("b", f"k{i}", bytearray(blob)) for i, blob in enumerate(blobs)], "bucket string, key string, content binary"
+    )
+    ranges = split_ranges(objects.withColumn("n", F.octet_length("content")), "n", part_size).select(
+        "bucket", "key", "part_index", "part_start", "part_size"
+    )
+    parts = read_ranges(ranges, objects, part_size).collect()
+    for i, blob in enumerate(blobs):
+        mine = sorted((r["part_index"], bytes(r["content"])) for r in parts if r["key"] == f"k{i}")
+        assert b"".join(c for _, c in mine) == blob
+        assert all(0 < len(c) <= part_size for _, c in mine)
+
+
+def test_read_ranges_rejects_ranges_past_the_end(spark):
+    import pytest
+
+    from blobshift.operators.fetched import read_ranges
+
+    objects = spark.createDataFrame([("b", "k", bytearray(b"abcdef"))], "bucket string, key string, content binary")
+    bad = spark.createDataFrame([("b", "k", 0, 4, 4)], "bucket string, key string, part_index long, part_start long, part_size long")
+    with pytest.raises(Exception, match="invalid range"):
+        read_ranges(bad, objects, 4).collect()
