@@ -135,7 +135,7 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
         obj = listing.filter(F.col("rel") == "")
         ranges = split_ranges(obj, "size", p)
         if concat:
-            staging_url = root + ".parts"
+            staging_url = f"{root}.parts/{run}"
             staged = f"{staging_url}/{root.rsplit('/', 1)[-1]}"
             plan = ranges.select("request_id", F.col("url").alias("src_url"), F.col("part_start").alias("src_offset"),
                                  "part_size", F.lit(root).alias("out_url"), F.lit(staged).alias("staged_url"),
@@ -165,7 +165,7 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
         ).first()
         if not (lay["n"] == 1 or (lay["lo"] == lay["first"] == lay["hi"] and lay["first"] % b == 0)):
             raise TransferError(f"request {rid}: objects under {s3_url} cannot be joined block-aligned")
-        staging_url = root + ".parts"
+        staging_url = f"{root}.parts/{run}"
         staged = f"{staging_url}/{root.rsplit('/', 1)[-1]}"
         ranges = split_ranges(numbered, "size", p)
         plan = ranges.select("request_id", F.concat_ws("/", "url", "rel").alias("src_url"),

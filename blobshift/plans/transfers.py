@@ -191,17 +191,19 @@ def download_file_concat(spark, file_requests: DataFrame, object_bytes: DataFram
                          overwrite: bool = False) -> TransferResult:
     """Single objects -> one identical file, ranges written in parallel into staging.
 
-    Ranges land at their offsets in '<dst>.parts/<name>'; once all are
-    written the file is renamed onto the destination and the staging folder
-    removed. A failed request leaves nothing at the destination.
+    Ranges land at their offsets in '<dst>.parts/<run>/<name>'; once all
+    are written the file is renamed onto the destination and the run's
+    staging removed ('<dst>.parts' too when nothing else is in it). A failed
+    request leaves nothing at the destination.
     """
+    run = _run_id()
     src = _with_source(file_requests, object_bytes).withColumn(
         "__root", urls.strip_trailing_slash(F.col("fs_url"))
     )
     decision = _file_decisions(src, store, overwrite)
     go = decision.filter(F.col("reason").isNull())
     ok = src.join(go, "request_id", "left_semi").withColumn(
-        "__staging", F.concat(F.col("__root"), F.lit(".parts"))
+        "__staging", F.concat(F.col("__root"), F.lit(f".parts/{run}"))
     ).withColumn("__staged", F.concat(F.col("__staging"), F.lit("/"), naming.name_of(F.col("__root"))))
     ranges = split_ranges(ok, F.col("__len"), F.col("part_size"))
     plan = _attach_content(ranges, object_bytes, "key").select(
@@ -279,8 +281,10 @@ def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, obje
     """Every object under a prefix, in key order -> one file, after the layout check.
 
     The layout check runs on listing sizes before any byte moves; each
-    object's ranges are written at the object's offset in the joined file.
+    object's ranges are written at the object's offset in the joined file,
+    staged in '<dst>.parts/<run>/'.
     """
+    run = _run_id()
     layout = req_ops.check_concat_layout(dir_requests, current).select("request_id", "passes")
     objs = _dir_sources(dir_requests, current, object_bytes).join(layout, "request_id").withColumn(
         "__root", urls.strip_trailing_slash(F.col("fs_url"))
@@ -289,7 +293,7 @@ def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, obje
     decision = _decide(objs, reason)
     go = decision.filter(F.col("reason").isNull())
     ok = objs.join(go, "request_id", "left_semi").withColumn(
-        "__staging", F.concat(F.col("__root"), F.lit(".parts"))
+        "__staging", F.concat(F.col("__root"), F.lit(f".parts/{run}"))
     ).withColumn("__staged", F.concat(F.col("__staging"), F.lit("/"), naming.name_of(F.col("__root"))))
     ranges = split_ranges(ok, F.col("size"), F.col("part_size"))
     plan = _attach_content(ranges, object_bytes, "obj_key").select(
@@ -429,30 +433,34 @@ def concat_parts(spark, staged: DataFrame, store: Store) -> DataFrame:
     """Join the part files of each '.parts' staging folder, in part-number order,
     into the file the download should have produced, and publish it.
 
-    The joined file is assembled inside the staging folder and renamed onto
-    the target only when every part was written; the staging folder is then
-    removed. Markers, checksum side files and other names are ignored.
+    The joined file is assembled in a staging area of this run and renamed
+    onto the target only when every part was written; that area is then
+    removed. The '.parts' folders themselves are left as found (removing
+    them is a separate, approved step). Markers, checksum side files and
+    other names are ignored.
     """
+    run = _run_id()
     parts = staging_parts(staged).select(
         F.xxhash64("folder").alias("request_id"), "folder", "path", "n", "length", "content"
     )
     numbered = number_within(parts.drop("content"), ["request_id", "folder"], ["n", "path"], size="length")
+    area = F.concat(F.lit(f"staging://concat-{run}/"), F.col("request_id").cast("string"))
     numbered = numbered.withColumn("__target", F.regexp_replace(F.col("folder"), r"\.parts$", "")).withColumn(
-        "__staged", F.concat(F.col("folder"), F.lit("/.joined-"), naming.name_of(F.col("__target")))
-    )
+        "__staged", F.concat(area, F.lit("/joined"))
+    ).withColumn("__area", area)
     plan = numbered.join(parts.select("path", "content"), "path").filter(F.col("length") > 0).select(
         "request_id", F.col("__target").alias("out_url"), F.col("__staged").alias("staged_url"),
         F.col("offset").alias("write_offset"), F.col("content").alias("data"),
     )
-    manifest = numbered.groupBy("request_id", "folder", "__target", "__staged").agg(
+    manifest = numbered.groupBy("request_id", "folder", "__target", "__staged", "__area").agg(
         F.count(F.lit(1)).alias("parts"), F.sum("length").cast("long").alias("length")
     ).select(
         "request_id", "folder", F.col("__target").alias("out_url"), F.col("__staged").alias("staged_url"),
-        "length", "parts",
+        "length", "parts", F.col("__area").alias("staging_url"),
     ).checkpoint(eager=True)
     _, published = _write_and_publish(
-        plan, manifest, store, manifest.select("request_id"),
-        manifest.select("request_id", F.col("folder").alias("staging_url")), None, overwrite=True,
+        plan, manifest, store, manifest.select("request_id"), manifest.select("request_id", "staging_url"),
+        None, overwrite=True,
     )
     back = sink.read_back(published.select("request_id", "out_url"), store)
     return manifest.join(back.drop("length"), ["request_id", "out_url"]).select(

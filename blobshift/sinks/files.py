@@ -119,7 +119,12 @@ def write_markers(markers: DataFrame, store: Store) -> None:
 
 
 def remove_staging(folders: DataFrame, store: Store) -> None:
-    """Remove staging folders this run created: (request_id, staging_url) rows."""
+    """Remove the run-specific staging folders of (request_id, staging_url) rows.
+
+    Each folder was created by this run. Its parent ('_temporary' or a
+    '.parts' folder) is removed too, but only when nothing else is left in
+    it, so staging from other runs is never touched.
+    """
 
     def rm(batches):
         for pdf in batches:
@@ -128,8 +133,12 @@ def remove_staging(folders: DataFrame, store: Store) -> None:
                 if os.path.isdir(path):
                     shutil.rmtree(path)
                 parent = os.path.dirname(path)
-                if os.path.basename(parent) == "_temporary" and os.path.isdir(parent) and not os.listdir(parent):
-                    os.rmdir(parent)
+                name = os.path.basename(parent)
+                if (name == "_temporary" or name.endswith(".parts")) and os.path.isdir(parent):
+                    try:
+                        os.rmdir(parent)
+                    except OSError:
+                        pass
             yield pdf[["request_id"]]
 
     folders.select("request_id", "staging_url").distinct().mapInPandas(rm, "request_id long").write.format(

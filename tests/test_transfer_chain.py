@@ -135,13 +135,16 @@ def test_existing_destination_is_refused_unless_overwriting(spark, store):
 def test_failed_task_publishes_nothing(spark, store):
     data = payload(3 * MIB, 6)
     put_object(store, BKT, "obj", data)
-    # a folder squatting on the staged file's place makes the writing task fail
-    blocker = store.path(f"hdfs://{NN}/out.parts/out")
-    os.makedirs(blocker)
+    # a file squatting on the staging folder's place makes the writing task fail
+    blocker = store.path(f"hdfs://{NN}/out.parts")
+    os.makedirs(os.path.dirname(blocker), exist_ok=True)
+    with open(blocker, "wb") as fh:
+        fh.write(b"not ours")
     with pytest.raises(Exception):
         download(spark, store, 1, "obj", "out", True, "download_file_concat")
     assert not os.path.exists(store.path(f"hdfs://{NN}/out"))
-    assert not os.path.exists(store.path(f"hdfs://{NN}/out.parts"))
+    with open(blocker, "rb") as fh:
+        assert fh.read() == b"not ours"
 
 
 def test_failed_publish_keeps_the_staged_file(spark, store):
@@ -152,7 +155,21 @@ def test_failed_publish_keeps_the_staged_file(spark, store):
     os.makedirs(os.path.join(target, "occupied"))
     with pytest.raises(Exception):
         download(spark, store, 1, "obj", "dest", True, "download_file_concat", 1 * MIB, 1 * MIB, overwrite=True)
-    staged = store.path(f"hdfs://{NN}/dest.parts/dest")
-    assert os.path.isfile(staged)
-    with open(staged, "rb") as fh:
+    staging = store.path(f"hdfs://{NN}/dest.parts")
+    staged = [os.path.join(d, n) for d, _, names in os.walk(staging) for n in names]
+    assert len(staged) == 1
+    with open(staged[0], "rb") as fh:
         assert fh.read() == data
+
+
+def test_earlier_staging_is_left_alone(spark, store):
+    data = payload(2 * MIB, 8)
+    put_object(store, BKT, "obj", data)
+    # staging left by an earlier, stopped run of the same destination
+    earlier = store.path(f"hdfs://{NN}/again.parts/part-00000")
+    os.makedirs(os.path.dirname(earlier))
+    with open(earlier, "wb") as fh:
+        fh.write(b"earlier run")
+    download(spark, store, 1, "obj", "again", True, "download_file_concat", 1 * MIB, 1 * MIB)
+    assert read_url(store, f"hdfs://{NN}/again") == data
+    assert sorted(os.listdir(os.path.dirname(earlier))) == ["part-00000"]
