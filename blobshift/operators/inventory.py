@@ -33,17 +33,17 @@ def current_objects(listing: DataFrame, fields=LISTING_FIELDS, history: bool = T
     scan, since a struct inside an aggregate is not pruned by the optimizer.
     """
     fields = list(fields)
-    latest = F.max_by(F.struct(*fields, "listed_at"), "listed_at")
-    aggs = [latest.alias("__cur")]
+    # One scalar max_by per field: rows tied on listed_at are identical copies,
+    # so each picks the same row, and fixed-width fields keep the buffers
+    # fixed-width, which lets Spark use hash (not sort) aggregation.
+    aggs = [F.max_by(f, "listed_at").alias(f) for f in fields] + [F.max("listed_at").alias("listed_at")]
     if history:
         aggs += [
             F.min("listed_at").alias("first_listed"),
             F.size(F.collect_set("listed_at")).cast("long").alias("times_listed"),
         ]
     out = listing.groupBy("bucket", "key").agg(*aggs)
-    cols = ["bucket", "key"] + [f"__cur.{f}" for f in fields] + ["__cur.listed_at"]
-    if history:
-        cols += ["first_listed", "times_listed"]
+    cols = ["bucket", "key", *fields, "listed_at"] + (["first_listed", "times_listed"] if history else [])
     return out.select(*cols)
 
 

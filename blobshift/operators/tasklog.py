@@ -195,3 +195,48 @@ def stopped_requests(events: DataFrame) -> DataFrame:
     return events.groupBy("request_id").agg(
         F.max((F.col("kind") == "job_end").cast("int")).alias("__done")
     ).filter(F.col("__done") == 0).select("request_id")
+
+
+def endpoint_traffic(events: DataFrame, routed: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Traffic per store endpoint (bucket or filesystem), registered or not.
+
+    Each accepted request touches two endpoints, its source and its
+    destination (``scheme://authority``); bytes are the request's task_end
+    bytes, each event once. Registered endpoints without traffic appear with
+    zeros, unregistered ones with ``registered`` false.
+    """
+    from blobshift.functions import urls
+
+    copied = (
+        unique_events(events)
+        .filter((F.col("kind") == "task_end") & F.col("bytes").isNotNull())
+        .groupBy("request_id")
+        .agg(F.sum("bytes").alias("__bytes"))
+    )
+    accepted = routed.filter(F.col("error").isNull()).select("request_id", "src", "dst")
+    sides = accepted.select(
+        "request_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("source").alias("role"), urls.scheme(F.col("src")).alias("scheme"),
+                         urls.authority(F.col("src")).alias("authority")),
+                F.struct(F.lit("destination").alias("role"), urls.scheme(F.col("dst")).alias("scheme"),
+                         urls.authority(F.col("dst")).alias("authority")),
+            )
+        ).alias("side"),
+    ).select("request_id", "side.*")
+    traffic = sides.join(copied, "request_id", "left").groupBy("scheme", "authority").agg(
+        F.count_if(F.col("role") == "source").alias("requests_as_source"),
+        F.count_if(F.col("role") == "destination").alias("requests_as_destination"),
+        F.coalesce(F.sum("__bytes"), F.lit(0)).cast("long").alias("bytes_copied"),
+    )
+    known = endpoints.select("scheme", "authority", F.lit(True).alias("registered"))
+    j = traffic.join(known, ["scheme", "authority"], "full_outer")
+    return j.select(
+        F.concat(F.col("scheme"), F.lit("://"), F.col("authority")).alias("endpoint"),
+        "scheme", "authority",
+        F.coalesce("registered", F.lit(False)).alias("registered"),
+        F.coalesce("requests_as_source", F.lit(0)).cast("long").alias("requests_as_source"),
+        F.coalesce("requests_as_destination", F.lit(0)).cast("long").alias("requests_as_destination"),
+        F.coalesce("bytes_copied", F.lit(0)).cast("long").alias("bytes_copied"),
+    )

@@ -26,7 +26,7 @@ from blobshift.sources.tables import Tables
 def dispatch_requests(transfer_requests: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(routed, classified downloads, dispatch table) for a batch of requests."""
     routed = requests.route(transfer_requests)
-    current = inventory.current_objects(listing, ("size", "storage_class"), history=False)
+    current = inventory.current_objects(listing, ("size",), history=False)
     classified = requests.classify_sources(requests.accepted_downloads(routed), current)
     return routed, classified, requests.dispatch(routed, classified)
 
@@ -43,7 +43,7 @@ def run_all(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     tables.write_version(rejected, os.path.join(root, "quarantine"))
 
     store = Store(os.path.join(root, "store"), per_request=True)
-    current = inventory.current_objects(t.object_listing, ("size", "storage_class"), history=False)
+    current = inventory.current_objects(t.object_listing, ("size",), history=False)
     accepted = routed.filter(F.col("error").isNull())
 
     def of_mode(df: DataFrame, mode: str) -> DataFrame:

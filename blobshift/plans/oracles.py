@@ -57,6 +57,7 @@ REPORT_JOBS = {
     "drop_empty_parts": reports.drop_empty_parts,
     "scan_parts": reports.scan_parts,
     "receipt_etag_check": reports.receipt_etag_check,
+    "endpoint_traffic": reports.endpoint_traffic,
 }
 
 

@@ -19,8 +19,11 @@ def _routed(t: Tables) -> DataFrame:
     return requests.route(t.transfer_requests)
 
 
-def _current(t: Tables) -> DataFrame:
-    return inventory.current_objects(t.object_listing, ("size", "storage_class"), history=False)
+def _current(t: Tables, fields=("size",)) -> DataFrame:
+    """Current state of every object. Fixed-width fields keep the aggregation a
+    hash aggregation; string fields (storage class) force a sort-based one, so
+    they are only carried where a report needs them."""
+    return inventory.current_objects(t.object_listing, fields, history=False)
 
 
 def _classified(t: Tables) -> DataFrame:
@@ -81,7 +84,7 @@ def plan_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Download sources in archive storage that need a restore first."""
     t = Tables(spark, tables_dir)
-    return requests.archived_sources(_classified(t), _current(t))
+    return requests.archived_sources(_classified(t), _current(t, ("size", "storage_class")))
 
 
 def split_ranges_of_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,6 +298,12 @@ def daily_transfer_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tasklog.daily_transfer_volume(t.task_events, _routed(t))
 
 
+def endpoint_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes per bucket or filesystem, and whether it is registered."""
+    t = Tables(spark, tables_dir)
+    return tasklog.endpoint_traffic(t.task_events, _routed(t), t.store_endpoints)
+
+
 def resume_stopped_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranges of stopped single-object downloads that still need copying."""
     t = Tables(spark, tables_dir)

@@ -5,7 +5,8 @@ import pytest
 from blobshift.plans import oracles
 from tests.frames import assert_same_rows, duckdb_rows, spark_rows
 
-TABLES = ["transfer_requests", "object_listing", "object_bytes", "staged_files", "upload_receipts", "task_events"]
+TABLES = ["transfer_requests", "object_listing", "object_bytes", "staged_files", "upload_receipts", "task_events",
+          "store_endpoints"]
 
 
 @pytest.mark.parametrize("name", sorted(oracles.REPORT_SQL))
