@@ -236,9 +236,13 @@ def check_concat_layout(dir_requests: DataFrame, current: DataFrame) -> DataFram
     All objects but the last must have the first object's size, and that
     size must be a multiple of the block size; a lone object always passes.
     """
-    objs = dir_objects(dir_requests, current)
+    return concat_layout(dir_objects(dir_requests, current))
+
+
+def concat_layout(numbered: DataFrame) -> DataFrame:
+    """The layout check over objects already numbered by :func:`dir_objects`."""
     not_last = F.col("ordinal") < F.col("group_rows") - 1
-    stats = objs.groupBy("request_id", "block_size").agg(
+    stats = numbered.groupBy("request_id", "block_size").agg(
         F.count(F.lit(1)).alias("objects"),
         F.min_by("size", "ordinal").alias("first_size"),
         F.min(F.when(not_last, F.col("size"))).alias("__lo"),

@@ -48,8 +48,9 @@ def _run_id() -> str:
 
 def _with_source(file_requests: DataFrame, object_bytes: DataFrame) -> DataFrame:
     """Flag each single-object request whose latest fetch is gone or has another
-    length than listed. Only lengths travel here; content is joined in once,
-    by the write job (:func:`_attach_content`)."""
+    length than listed. Only lengths travel here (content is joined in once,
+    by the write job, :func:`_attach_content`), so the modes checkpoint this
+    metadata once and every later step reads it instead of re-deriving it."""
     latest = latest_fetch(object_bytes, with_content=False).select(
         "bucket", "key", F.col("length").alias("__len")
     )
@@ -151,7 +152,7 @@ def download_file_parts(spark, file_requests: DataFrame, object_bytes: DataFrame
     run = _run_id()
     src = _with_source(file_requests, object_bytes).withColumn(
         "__root", urls.strip_trailing_slash(F.col("fs_url"))
-    )
+    ).checkpoint(eager=True)
     decision = _file_decisions(src, store, overwrite)
     go = decision.filter(F.col("reason").isNull())
     ok = src.join(go, "request_id", "left_semi")
@@ -199,7 +200,7 @@ def download_file_concat(spark, file_requests: DataFrame, object_bytes: DataFram
     run = _run_id()
     src = _with_source(file_requests, object_bytes).withColumn(
         "__root", urls.strip_trailing_slash(F.col("fs_url"))
-    )
+    ).checkpoint(eager=True)
     decision = _file_decisions(src, store, overwrite)
     go = decision.filter(F.col("reason").isNull())
     ok = src.join(go, "request_id", "left_semi").withColumn(
@@ -248,7 +249,7 @@ def download_dir_files(spark, dir_requests: DataFrame, current: DataFrame, objec
     run = _run_id()
     objs = _dir_sources(dir_requests, current, object_bytes).withColumn(
         "__root", urls.strip_trailing_slash(F.col("fs_url"))
-    )
+    ).checkpoint(eager=True)
     decision = _decide(objs, F.when(F.col("__bad"), F.lit("source_changed")))
     go = decision.filter(F.col("reason").isNull())
     tmp = F.concat(F.col("__root"), F.lit(f"/_temporary/{run}"))
@@ -285,8 +286,9 @@ def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, obje
     staged in '<dst>.parts/<run>/'.
     """
     run = _run_id()
-    layout = req_ops.check_concat_layout(dir_requests, current).select("request_id", "passes")
-    objs = _dir_sources(dir_requests, current, object_bytes).join(layout, "request_id").withColumn(
+    numbered = _dir_sources(dir_requests, current, object_bytes).checkpoint(eager=True)
+    layout = req_ops.concat_layout(numbered).select("request_id", "passes")
+    objs = numbered.join(layout, "request_id").withColumn(
         "__root", urls.strip_trailing_slash(F.col("fs_url"))
     )
     reason = F.when(~F.col("passes"), F.lit("bad_layout")).when(F.col("__bad"), F.lit("source_changed"))
