@@ -112,16 +112,19 @@ def requested_depths(downloads: DataFrame) -> list[int]:
     return sorted(r["d"] for r in rows if r["d"] is not None)
 
 
-def under_prefix(downloads: DataFrame, current: DataFrame, with_markers: bool) -> DataFrame:
+def under_prefix(downloads: DataFrame, current: DataFrame, with_markers: bool, depths=None) -> DataFrame:
     """(request, object) pairs for every current key under ``key + '/'``.
 
     Each listed key is exploded into those of its '/'-prefixes whose depth
     some request has, and equi-joined with the requested (bucket, key);
     there is no limit on how many keys match. Adds ``rel_name`` (the key
-    relative to the prefix).
+    relative to the prefix). ``depths`` may be passed in (any superset works,
+    e.g. those of all accepted downloads) so that filtered request sets need
+    not be computed just to find them.
     """
     objs = current if with_markers else drop_markers(current)
-    depths = requested_depths(downloads)
+    if depths is None:
+        depths = requested_depths(downloads)
     klass = F.col("storage_class") if "storage_class" in objs.columns else F.lit(None).cast("string")
     exploded = objs.select(
         F.col("bucket").alias("__obucket"), F.col("key").alias("__obj"), F.col("size").alias("__size"),
@@ -134,13 +137,14 @@ def under_prefix(downloads: DataFrame, current: DataFrame, with_markers: bool) -
     return j.withColumn("rel_name", naming.relative_to(F.col("__obj"), F.col("key")))
 
 
-def classify_sources(downloads: DataFrame, current: DataFrame) -> DataFrame:
+def classify_sources(downloads: DataFrame, current: DataFrame, depths=None) -> DataFrame:
     """Directory prefix, single object or missing, with object count and bytes.
 
     Directory statistics come from a pre-aggregated roll-up of non-marker
     keys by (bucket, prefix), so the join sees one row per prefix.
     """
-    depths = requested_depths(downloads)
+    if depths is None:
+        depths = requested_depths(downloads)
     dirs = (
         drop_markers(current)
         .select(
@@ -197,32 +201,32 @@ def list_objects(downloads: DataFrame, current: DataFrame) -> DataFrame:
     return under.unionByName(single)
 
 
-def dir_objects(dir_requests: DataFrame, current: DataFrame) -> DataFrame:
+def dir_objects(dir_requests: DataFrame, current: DataFrame, depths=None) -> DataFrame:
     """Non-marker objects of each directory request, numbered in key byte order.
 
     Adds ``obj_key``, ``size``, ``rel_name``, ``ordinal`` (dense, 0-based),
     ``offset`` (bytes of all earlier objects) and ``group_rows``.
     """
-    pairs = under_prefix(dir_requests, current, with_markers=False).withColumnRenamed(
+    pairs = under_prefix(dir_requests, current, with_markers=False, depths=depths).withColumnRenamed(
         "__obj", "obj_key"
     ).withColumnRenamed("__size", "size").withColumnRenamed("__class", "storage_class")
     return number_within(pairs, ["request_id"], ["obj_key"], size="size")
 
 
-def number_parts(dir_requests: DataFrame, current: DataFrame) -> DataFrame:
-    return dir_objects(dir_requests, current).select(
+def number_parts(dir_requests: DataFrame, current: DataFrame, depths=None) -> DataFrame:
+    return dir_objects(dir_requests, current, depths).select(
         "request_id", F.col("obj_key").alias("key"), "ordinal", "size", "offset"
     )
 
 
-def name_parts(classified: DataFrame, current: DataFrame) -> DataFrame:
+def name_parts(classified: DataFrame, current: DataFrame, depths=None) -> DataFrame:
     """Output names: 'part-NNNNN' by ordinal, or the relative source name."""
     files = classified.filter(F.col("source_kind") == "file")
     file_names = split_ranges(files, F.col("bytes"), F.col("part_size")).select(
         "request_id", F.col("part_index").alias("ordinal"),
         naming.part_name(F.col("part_index")).alias("name"),
     )
-    dirs = dir_objects(classified.filter(F.col("source_kind") == "dir"), current)
+    dirs = dir_objects(classified.filter(F.col("source_kind") == "dir"), current, depths)
     dir_names = dirs.select(
         "request_id", "ordinal",
         F.when(F.col("concat"), naming.part_name(F.col("ordinal"))).otherwise(F.col("rel_name")).alias("name"),
@@ -230,13 +234,13 @@ def name_parts(classified: DataFrame, current: DataFrame) -> DataFrame:
     return file_names.unionByName(dir_names)
 
 
-def check_concat_layout(dir_requests: DataFrame, current: DataFrame) -> DataFrame:
+def check_concat_layout(dir_requests: DataFrame, current: DataFrame, depths=None) -> DataFrame:
     """Whether a directory's objects can be joined block-aligned.
 
     All objects but the last must have the first object's size, and that
     size must be a multiple of the block size; a lone object always passes.
     """
-    return concat_layout(dir_objects(dir_requests, current))
+    return concat_layout(dir_objects(dir_requests, current, depths))
 
 
 def concat_layout(numbered: DataFrame) -> DataFrame:
@@ -256,7 +260,7 @@ def concat_layout(numbered: DataFrame) -> DataFrame:
     return stats.select("request_id", "objects", "first_size", passes.alias("passes"))
 
 
-def plan_transfers(classified: DataFrame, current: DataFrame) -> DataFrame:
+def plan_transfers(classified: DataFrame, current: DataFrame, depths=None) -> DataFrame:
     """Bytes, parallel tasks and output blocks of each file or directory download."""
     p, b = F.col("part_size"), F.col("block_size")
     files = classified.filter(F.col("source_kind") == "file")
@@ -271,7 +275,7 @@ def plan_transfers(classified: DataFrame, current: DataFrame) -> DataFrame:
         .alias("blocks"),
     )
     dirs = classified.filter(F.col("source_kind") == "dir")
-    objs = under_prefix(dirs, current, with_markers=False)
+    objs = under_prefix(dirs, current, with_markers=False, depths=depths)
     per_dir = objs.groupBy("request_id").agg(
         F.sum(block_count(F.col("__size"), F.col("block_size"))).cast("long").alias("__obj_blocks")
     )
@@ -286,14 +290,17 @@ def plan_transfers(classified: DataFrame, current: DataFrame) -> DataFrame:
     return file_plan.unionByName(dir_plan)
 
 
-def archived_sources(classified: DataFrame, current: DataFrame, storage_class: str = "GLACIER") -> DataFrame:
+def archived_sources(classified: DataFrame, current: DataFrame, storage_class: str = "GLACIER",
+                     depths=None) -> DataFrame:
     """Source objects of file/dir downloads that sit in archive storage."""
     files = (
         classified.filter(F.col("source_kind") == "file")
         .join(current.select("bucket", "key", "size", "storage_class"), ["bucket", "key"])
         .select("request_id", "key", "size", "storage_class")
     )
-    dirs = under_prefix(classified.filter(F.col("source_kind") == "dir"), current, with_markers=False).select(
+    dirs = under_prefix(
+        classified.filter(F.col("source_kind") == "dir"), current, with_markers=False, depths=depths
+    ).select(
         "request_id", F.col("__obj").alias("key"), F.col("__size").alias("size"),
         F.col("__class").alias("storage_class"),
     )

@@ -34,9 +34,9 @@ def fetch_digests(object_bytes: DataFrame) -> DataFrame:
     ).select("bucket", "key", "__f.*")
 
 
-def read_objects(dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame) -> DataFrame:
+def read_objects(dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame, depths=None) -> DataFrame:
     """Each directory object's fetched length and md5, checked against the listing."""
-    objs = under_prefix(dir_requests, current, with_markers=False).select(
+    objs = under_prefix(dir_requests, current, with_markers=False, depths=depths).select(
         "request_id", "bucket", F.col("__obj").alias("key"), F.col("__size").alias("size")
     )
     fetched = fetch_digests(object_bytes)
@@ -57,9 +57,10 @@ def _found_under(requests: DataFrame, staged: DataFrame, root_col: str) -> DataF
     return j.withColumn("name", naming.relative_to(F.col("path"), F.col(root_col))).drop("__under")
 
 
-def verify_copy(dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame, staged: DataFrame) -> DataFrame:
+def verify_copy(dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame, staged: DataFrame,
+                depths=None) -> DataFrame:
     reqs = dir_requests.withColumn("__root", urls.strip_trailing_slash(F.col("fs_url")))
-    expected = under_prefix(reqs, current, with_markers=False).select(
+    expected = under_prefix(reqs, current, with_markers=False, depths=depths).select(
         "request_id", "bucket", F.col("__obj").alias("__key"), F.col("rel_name").alias("name")
     )
     fetched = fetch_digests(object_bytes).select(
@@ -197,9 +198,9 @@ def receipt_etag_check(concat_uploads: DataFrame, expected_parts: DataFrame, res
     return j.select("upload_id", "part_number", status.alias("status"))
 
 
-def sync_plan(dir_requests: DataFrame, current: DataFrame, staged: DataFrame) -> DataFrame:
+def sync_plan(dir_requests: DataFrame, current: DataFrame, staged: DataFrame, depths=None) -> DataFrame:
     """Objects of each directory download whose destination is missing or of another size."""
-    objs = under_prefix(dir_requests, current, with_markers=False).select(
+    objs = under_prefix(dir_requests, current, with_markers=False, depths=depths).select(
         "request_id", F.col("__obj").alias("key"), F.col("__size").alias("size"),
         F.concat(urls.strip_trailing_slash(F.col("fs_url")), F.lit("/"), F.col("rel_name")).alias("target"),
     )

@@ -43,6 +43,7 @@ def run_all(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     tables.write_version(rejected, os.path.join(root, "quarantine"))
 
     store = Store(os.path.join(root, "store"), per_request=True)
+    depths = requests.requested_depths(requests.accepted_downloads(routed))
     current = inventory.current_objects(t.object_listing, ("size",), history=False)
     accepted = routed.filter(F.col("error").isNull())
 
@@ -55,9 +56,9 @@ def run_all(spark: SparkSession, t: Tables, root: str) -> DataFrame:
         "download_file_concat": transfers.download_file_concat(
             spark, of_mode(classified, "download_file_concat"), t.object_bytes, store),
         "download_dir_files": transfers.download_dir_files(
-            spark, of_mode(classified, "download_dir_files"), current, t.object_bytes, store),
+            spark, of_mode(classified, "download_dir_files"), current, t.object_bytes, store, depths=depths),
         "download_dir_concat": transfers.download_dir_concat(
-            spark, of_mode(classified, "download_dir_concat"), current, t.object_bytes, store),
+            spark, of_mode(classified, "download_dir_concat"), current, t.object_bytes, store, depths=depths),
         "upload_parts": transfers.upload_parts(spark, of_mode(accepted, "upload_parts"), t.staged_files, store),
         "upload_concat": transfers.upload_concat(spark, of_mode(accepted, "upload_concat"), t.staged_files, store)[0],
     }

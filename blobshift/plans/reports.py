@@ -26,8 +26,13 @@ def _current(t: Tables, fields=("size",)) -> DataFrame:
     return inventory.current_objects(t.object_listing, fields, history=False)
 
 
-def _classified(t: Tables) -> DataFrame:
-    return requests.classify_sources(requests.accepted_downloads(_routed(t)), _current(t))
+def _depths(t: Tables) -> list[int]:
+    """Key depths of all accepted downloads, found from the requests alone."""
+    return requests.requested_depths(requests.accepted_downloads(_routed(t)))
+
+
+def _classified(t: Tables, depths=None) -> DataFrame:
+    return requests.classify_sources(requests.accepted_downloads(_routed(t)), _current(t), depths)
 
 
 # -- requests ---------------------------------------------------------------
@@ -58,33 +63,38 @@ def list_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def number_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense ordinal and output offset of each directory object in key order."""
     t = Tables(spark, tables_dir)
-    dirs = _classified(t).filter(F.col("source_kind") == "dir")
-    return requests.number_parts(dirs, _current(t))
+    depths = _depths(t)
+    dirs = _classified(t, depths).filter(F.col("source_kind") == "dir")
+    return requests.number_parts(dirs, _current(t), depths)
 
 
 def name_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Output file names of every download."""
     t = Tables(spark, tables_dir)
-    return requests.name_parts(_classified(t), _current(t))
+    depths = _depths(t)
+    return requests.name_parts(_classified(t, depths), _current(t), depths)
 
 
 def check_concat_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Can each directory download be joined block-aligned?"""
     t = Tables(spark, tables_dir)
-    dirs = _classified(t).filter(F.col("source_kind") == "dir")
-    return requests.check_concat_layout(dirs, _current(t))
+    depths = _depths(t)
+    dirs = _classified(t, depths).filter(F.col("source_kind") == "dir")
+    return requests.check_concat_layout(dirs, _current(t), depths)
 
 
 def plan_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes, tasks and output blocks of every file or directory download."""
     t = Tables(spark, tables_dir)
-    return requests.plan_transfers(_classified(t), _current(t))
+    depths = _depths(t)
+    return requests.plan_transfers(_classified(t, depths), _current(t), depths)
 
 
 def archived_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Download sources in archive storage that need a restore first."""
     t = Tables(spark, tables_dir)
-    return requests.archived_sources(_classified(t), _current(t, ("size", "storage_class")))
+    depths = _depths(t)
+    return requests.archived_sources(_classified(t, depths), _current(t, ("size", "storage_class")), depths=depths)
 
 
 def split_ranges_of_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,8 +180,9 @@ def read_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each directory download's objects read whole and checked against the listing."""
     t = Tables(spark, tables_dir)
-    dirs = _classified(t).filter(F.col("source_kind") == "dir")
-    return verify.read_objects(dirs, _current(t), t.object_bytes)
+    depths = _depths(t)
+    dirs = _classified(t, depths).filter(F.col("source_kind") == "dir")
+    return verify.read_objects(dirs, _current(t), t.object_bytes, depths)
 
 
 # -- cluster files ----------------------------------------------------------
@@ -217,8 +228,9 @@ def scan_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sync_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects a directory download still has to copy."""
     t = Tables(spark, tables_dir)
-    dirs = _classified(t).filter((F.col("source_kind") == "dir") & ~F.col("concat"))
-    return verify.sync_plan(dirs, _current(t), t.staged_files)
+    depths = _depths(t)
+    dirs = _classified(t, depths).filter((F.col("source_kind") == "dir") & ~F.col("concat"))
+    return verify.sync_plan(dirs, _current(t), t.staged_files, depths)
 
 
 # -- receipts ---------------------------------------------------------------
@@ -321,8 +333,9 @@ def resume_stopped_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def verify_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directory download destinations against their sources, by relative name."""
     t = Tables(spark, tables_dir)
-    dirs = _classified(t).filter((F.col("source_kind") == "dir") & ~F.col("concat"))
-    return verify.verify_copy(dirs, _current(t), t.object_bytes, t.staged_files)
+    depths = _depths(t)
+    dirs = _classified(t, depths).filter((F.col("source_kind") == "dir") & ~F.col("concat"))
+    return verify.verify_copy(dirs, _current(t), t.object_bytes, t.staged_files, depths)
 
 
 def verify_download(spark: SparkSession, tables_dir: str) -> DataFrame:

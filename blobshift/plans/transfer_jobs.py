@@ -28,8 +28,12 @@ def _current(t: Tables) -> DataFrame:
 
 
 def _classified(t: Tables) -> DataFrame:
-    routed = requests.route(t.transfer_requests)
-    return requests.classify_sources(requests.accepted_downloads(routed), _current(t))
+    downloads = requests.accepted_downloads(requests.route(t.transfer_requests))
+    return requests.classify_sources(downloads, _current(t), requests.requested_depths(downloads))
+
+
+def _depths(t: Tables) -> list[int]:
+    return requests.requested_depths(requests.accepted_downloads(requests.route(t.transfer_requests)))
 
 
 def _mode(t: Tables, kind: str, concat: bool) -> DataFrame:
@@ -60,14 +64,16 @@ def download_dir_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy every object under requested prefixes, keeping relative names."""
     t = Tables(spark, tables_dir)
     store = _store(spark, "download-dir-files")
-    return transfers.download_dir_files(spark, _mode(t, "dir", False), _current(t), t.object_bytes, store).written
+    dirs = _mode(t, "dir", False)
+    return transfers.download_dir_files(spark, dirs, _current(t), t.object_bytes, store, depths=_depths(t)).written
 
 
 def download_dir_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join every object under requested prefixes into one file, after the layout check."""
     t = Tables(spark, tables_dir)
     store = _store(spark, "download-dir-concat")
-    return transfers.download_dir_concat(spark, _mode(t, "dir", True), _current(t), t.object_bytes, store).written
+    dirs = _mode(t, "dir", True)
+    return transfers.download_dir_concat(spark, dirs, _current(t), t.object_bytes, store, depths=_depths(t)).written
 
 
 def upload_parts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -226,11 +226,11 @@ def download_file_concat(spark, file_requests: DataFrame, object_bytes: DataFram
     return TransferResult(written, decision.filter(F.col("reason").isNotNull()))
 
 
-def _dir_sources(dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame) -> DataFrame:
+def _dir_sources(dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame, depths=None) -> DataFrame:
     """Objects of each directory request; flags the request 'source_changed'
     when any object's latest fetch is gone or has another length. Metadata
     only: content is joined in by the write job."""
-    objs = req_ops.dir_objects(dir_requests, current)
+    objs = req_ops.dir_objects(dir_requests, current, depths)
     latest = latest_fetch(object_bytes, with_content=False).select(
         "bucket", F.col("key").alias("obj_key"), F.col("length").alias("__len")
     )
@@ -240,14 +240,14 @@ def _dir_sources(dir_requests: DataFrame, current: DataFrame, object_bytes: Data
 
 
 def download_dir_files(spark, dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame,
-                       store: Store, overwrite: bool = True) -> TransferResult:
+                       store: Store, overwrite: bool = True, depths=None) -> TransferResult:
     """Every object under a prefix -> files under the destination by relative name, then '_SUCCESS'.
 
     All listed keys take part, however many. A request whose objects are
     not all fetched with their listed length fails and writes nothing.
     """
     run = _run_id()
-    objs = _dir_sources(dir_requests, current, object_bytes).withColumn(
+    objs = _dir_sources(dir_requests, current, object_bytes, depths).withColumn(
         "__root", urls.strip_trailing_slash(F.col("fs_url"))
     ).checkpoint(eager=True)
     decision = _decide(objs, F.when(F.col("__bad"), F.lit("source_changed")))
@@ -278,7 +278,7 @@ def download_dir_files(spark, dir_requests: DataFrame, current: DataFrame, objec
 
 
 def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame,
-                        store: Store, overwrite: bool = False) -> TransferResult:
+                        store: Store, overwrite: bool = False, depths=None) -> TransferResult:
     """Every object under a prefix, in key order -> one file, after the layout check.
 
     The layout check runs on listing sizes before any byte moves; each
@@ -286,7 +286,7 @@ def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, obje
     staged in '<dst>.parts/<run>/'.
     """
     run = _run_id()
-    numbered = _dir_sources(dir_requests, current, object_bytes).checkpoint(eager=True)
+    numbered = _dir_sources(dir_requests, current, object_bytes, depths).checkpoint(eager=True)
     layout = req_ops.concat_layout(numbered).select("request_id", "passes")
     objs = numbered.join(layout, "request_id").withColumn(
         "__root", urls.strip_trailing_slash(F.col("fs_url"))
