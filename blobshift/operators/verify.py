@@ -47,18 +47,22 @@ def read_objects(dir_requests: DataFrame, current: DataFrame, object_bytes: Data
     )
 
 
-def _found_under(requests: DataFrame, staged: DataFrame, root_col: str) -> DataFrame:
-    """Staged files under each request's ``root_col`` + '/', named by the rest of the path."""
+def _found_under(requests: DataFrame, staged: DataFrame, root_col: str, root_depths=None) -> DataFrame:
+    """Staged files under each request's ``root_col`` + '/', named by the rest of the path.
+
+    With ``root_depths`` (the '/'-segment counts of the roots, or a superset),
+    each path emits only the prefixes that can equal a root.
+    """
     files = staged.select(
         "path", "length", _sha(F.col("content")).alias("__sha"),
-        F.explode(naming.key_prefixes(F.col("path"))).alias("__under"),
+        F.explode(naming.key_prefixes(F.col("path"), root_depths)).alias("__under"),
     )
     j = requests.select("request_id", root_col).join(files, F.col(root_col) == F.col("__under"))
     return j.withColumn("name", naming.relative_to(F.col("path"), F.col(root_col))).drop("__under")
 
 
 def verify_copy(dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame, staged: DataFrame,
-                depths=None) -> DataFrame:
+                depths=None, root_depths=None) -> DataFrame:
     reqs = dir_requests.withColumn("__root", urls.strip_trailing_slash(F.col("fs_url")))
     expected = under_prefix(reqs, current, with_markers=False, depths=depths).select(
         "request_id", "bucket", F.col("__obj").alias("__key"), F.col("rel_name").alias("name")
@@ -67,7 +71,7 @@ def verify_copy(dir_requests: DataFrame, current: DataFrame, object_bytes: DataF
         "bucket", F.col("key").alias("__key"), F.col("sha").alias("__src_sha")
     )
     expected = expected.join(fetched, ["bucket", "__key"], "left").select("request_id", "name", "__src_sha")
-    found = _found_under(reqs, staged, "__root")
+    found = _found_under(reqs, staged, "__root", root_depths)
     ignored = (
         (F.col("name") == "_SUCCESS")
         | naming.name_of(F.col("name")).startswith(".")
@@ -86,7 +90,8 @@ def verify_copy(dir_requests: DataFrame, current: DataFrame, object_bytes: DataF
     return j.select("request_id", "name", status.alias("status"))
 
 
-def verify_download(file_requests: DataFrame, object_bytes: DataFrame, staged: DataFrame) -> DataFrame:
+def verify_download(file_requests: DataFrame, object_bytes: DataFrame, staged: DataFrame,
+                    root_depths=None) -> DataFrame:
     """Destination files of single-object downloads against the source bytes."""
     latest = latest_fetch(object_bytes).filter(F.col("content").isNotNull())
     reqs = file_requests.join(latest.select("bucket", "key", "content", "length"), ["bucket", "key"])
@@ -111,7 +116,7 @@ def verify_download(file_requests: DataFrame, object_bytes: DataFrame, staged: D
         _sha(slice_bytes(F.col("content"), F.col("part_start"), F.col("part_size"))).alias("__exp_sha"),
     )
     found = (
-        _found_under(split.select("request_id", "__root"), staged, "__root")
+        _found_under(split.select("request_id", "__root"), staged, "__root", root_depths)
         .filter(naming.is_part_file_name(F.col("name")))
         .select("request_id", "path", "__sha", F.lit(True).alias("__found"))
     )
@@ -198,6 +203,14 @@ def receipt_etag_check(concat_uploads: DataFrame, expected_parts: DataFrame, res
     return j.select("upload_id", "part_number", status.alias("status"))
 
 
+def root_depths(downloads: DataFrame) -> list[int]:
+    """Distinct '/'-segment counts of the downloads' destination roots."""
+    rows = downloads.select(
+        naming.key_depth(urls.strip_trailing_slash(F.col("fs_url"))).alias("d")
+    ).distinct().collect()
+    return sorted(r["d"] for r in rows if r["d"] is not None)
+
+
 def sync_plan(dir_requests: DataFrame, current: DataFrame, staged: DataFrame, depths=None) -> DataFrame:
     """Objects of each directory download whose destination is missing or of another size."""
     objs = under_prefix(dir_requests, current, with_markers=False, depths=depths).select(

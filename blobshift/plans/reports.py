@@ -334,15 +334,18 @@ def verify_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directory download destinations against their sources, by relative name."""
     t = Tables(spark, tables_dir)
     depths = _depths(t)
+    roots = verify.root_depths(requests.accepted_downloads(_routed(t)))
     dirs = _classified(t, depths).filter((F.col("source_kind") == "dir") & ~F.col("concat"))
-    return verify.verify_copy(dirs, _current(t), t.object_bytes, t.staged_files, depths)
+    return verify.verify_copy(dirs, _current(t), t.object_bytes, t.staged_files, depths, roots)
 
 
 def verify_download(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single-object download destinations against the source bytes."""
     t = Tables(spark, tables_dir)
-    files = _classified(t).filter(F.col("source_kind") == "file")
-    return verify.verify_download(files, t.object_bytes, t.staged_files)
+    depths = _depths(t)
+    roots = verify.root_depths(requests.accepted_downloads(_routed(t)))
+    files = _classified(t, depths).filter(F.col("source_kind") == "file")
+    return verify.verify_download(files, t.object_bytes, t.staged_files, roots)
 
 
 def round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,17 +100,30 @@ def spread_ranges(plan: DataFrame, n: int | None = None) -> DataFrame:
     return plan.repartition(slots)
 
 
-def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify, n_ranges=None):
+def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify, n_ranges=None, parts=None):
     plan = spread_ranges(plan, n_ranges)
-    complete, published = _write_and_publish(plan, manifest, store, scope, staging, markers, overwrite, source)
+    complete, published, written = _write_and_publish(
+        plan, manifest, store, scope, staging, markers, overwrite, source
+    )
+    ranges_written = written
     outs = manifest.join(complete, "request_id", "left_semi").select("request_id", "out_url")
     if markers is not None:
         outs = outs.unionByName(markers.join(complete, "request_id", "left_semi").select("request_id", "out_url"))
-    written = sink.read_back(outs, store) if verify else outs.join(
+    written_files = sink.read_back(outs, store) if verify else outs.join(
         manifest.select("request_id", "out_url", "length"), ["request_id", "out_url"], "left"
     ).withColumn("md5", F.lit(None).cast("string"))
     failed = scope.join(complete, "request_id", "left_anti").select("request_id", F.lit("write_failed").alias("reason"))
-    return TransferResult(written.select("request_id", F.col("out_url").alias("path"), "length", "md5"), failed)
+    receipts = None
+    if parts is not None:
+        # each part's ETag is the MD5 its copy task computed while writing it
+        receipts = parts.select("request_id", "part_number", F.col("offset").alias("write_offset")).join(
+            ranges_written.select("request_id", "write_offset", F.col("md5").alias("etag")),
+            ["request_id", "write_offset"],
+        ).join(complete, "request_id", "left_semi").select(
+            "request_id", F.col("part_number").cast("int").alias("part_number"), "etag"
+        )
+    files = written_files.select("request_id", F.col("out_url").alias("path"), "length", "md5")
+    return TransferResult(files, failed, receipts)
 
 
 def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwrite, verify):
@@ -217,7 +230,7 @@ def _upload(spark, store, source, rid, fs_url, bucket, key, concat, p, run, veri
                             F.col("offset").alias("write_offset"))
         manifest = scope.select("request_id", F.lit(out).alias("out_url"), F.lit(area + "/object").alias("staged_url"),
                                 F.lit(int(st["length"])).cast("long").alias("length"))
-        return _finish(store, plan, manifest, scope, staging, None, True, source, verify)
+        return _finish(store, plan, manifest, scope, staging, None, True, source, verify, int(st["n"]), parts)
     name = naming.part_name(F.col("part_number"))
     plan = parts.select("request_id", "src_url", F.col("part_start").alias("src_offset"), "part_size",
                         F.concat(F.lit(f"s3://{bucket}/{key}/"), name).alias("out_url"),

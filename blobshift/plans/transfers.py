@@ -36,10 +36,12 @@ from blobshift.sinks.store import Store
 
 @dataclass
 class TransferResult:
-    """Rows describing what a transfer wrote, and the requests it refused."""
+    """Rows describing what a transfer wrote, the requests it refused, and for
+    single-object uploads the part receipts (request_id, part_number, etag)."""
 
     written: DataFrame
     failed: DataFrame
+    receipts: DataFrame | None = None
 
 
 def _run_id() -> str:
@@ -101,8 +103,8 @@ def _write_and_publish(
     and after publishing, but kept when publishing itself fails. With a
     ``source`` store the plan names source ranges (``src_url``,
     ``src_offset``, ``part_size``) that tasks copy directly; otherwise it
-    carries the bytes in ``data``. Returns the checkpointed
-    complete request ids and published (request_id, out_url) rows.
+    carries the bytes in ``data``. Returns the checkpointed complete
+    request ids, published (request_id, out_url) rows and the written ranges.
     """
     try:
         if source is not None:
@@ -120,7 +122,7 @@ def _write_and_publish(
     if markers is not None:
         sink.write_markers(markers.join(complete, "request_id", "left_semi"), store)
     sink.remove_staging(staging, store)
-    return complete, published
+    return complete, published, written
 
 
 def _decide(candidates: DataFrame, reason: F.Column) -> DataFrame:
@@ -172,7 +174,7 @@ def download_file_parts(spark, file_requests: DataFrame, object_bytes: DataFrame
     roots = ok.select("request_id", "__root")
     staging = roots.select("request_id", tmp.alias("staging_url"))
     markers = roots.select("request_id", F.concat(F.col("__root"), F.lit("/_SUCCESS")).alias("out_url"))
-    complete, _ = _write_and_publish(plan, manifest, store, go, staging, markers, overwrite)
+    complete, _, _ = _write_and_publish(plan, manifest, store, go, staging, markers, overwrite)
     files = manifest.join(complete, "request_id", "left_semi").select(
         "request_id", "out_url", "part_index", "part_start", "part_size"
     )
@@ -218,7 +220,7 @@ def download_file_concat(spark, file_requests: DataFrame, object_bytes: DataFram
         F.floor((F.col("__len") + F.col("part_size") - 1) / F.col("part_size")).cast("long").alias("parts"),
     ).checkpoint(eager=True)
     staging = manifest.select("request_id", "staging_url")
-    _, published = _write_and_publish(plan, manifest, store, go, staging, None, overwrite)
+    _, published, _ = _write_and_publish(plan, manifest, store, go, staging, None, overwrite)
     back = sink.read_back(published.select("request_id", "out_url"), store)
     written = back.join(manifest.select("request_id", "parts"), "request_id").select(
         "request_id", F.col("out_url").alias("path"), "length", "parts", "md5"
@@ -269,7 +271,7 @@ def download_dir_files(spark, dir_requests: DataFrame, current: DataFrame, objec
     roots = manifest.select("request_id", "__root").distinct()
     staging = roots.select("request_id", tmp.alias("staging_url"))
     markers = roots.select("request_id", F.concat(F.col("__root"), F.lit("/_SUCCESS")).alias("out_url"))
-    complete, _ = _write_and_publish(plan, manifest, store, go, staging, markers, overwrite)
+    complete, _, _ = _write_and_publish(plan, manifest, store, go, staging, markers, overwrite)
     listing = manifest.join(complete, "request_id", "left_semi").select("request_id", "out_url").unionByName(
         markers.join(complete, "request_id", "left_semi")
     )
@@ -309,7 +311,7 @@ def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, obje
         "request_id", F.col("__root").alias("out_url"), F.col("__staged").alias("staged_url"), "length",
         F.col("__staging").alias("staging_url"),
     ).checkpoint(eager=True)
-    _, published = _write_and_publish(plan, manifest, store, go, manifest.select("request_id", "staging_url"),
+    _, published, _ = _write_and_publish(plan, manifest, store, go, manifest.select("request_id", "staging_url"),
                                       None, overwrite)
     back = sink.read_back(published.select("request_id", "out_url"), store)
     written = decision.join(back, "request_id", "left").select(
@@ -362,7 +364,7 @@ def upload_parts(spark, uploads: DataFrame, staged: DataFrame, store: Store) ->
         F.lit(None).cast("long").alias("part_number"),
         F.concat(F.lit("s3://"), F.col("bucket"), F.lit("/"), F.col("key"), F.lit("/_SUCCESS")).alias("out_url"),
     )
-    complete, _ = _write_and_publish(
+    complete, _, _ = _write_and_publish(
         plan, manifest, store, scope, staging, marker_rows.select("request_id", "out_url"), overwrite=True
     )
     listing = manifest.select("request_id", "bucket", "object_key", "part_number", "out_url").unionByName(
@@ -412,7 +414,7 @@ def upload_concat(spark, uploads: DataFrame, staged: DataFrame, store: Store) ->
         "request_id", "out_url", "staged_url", F.col("offset").alias("write_offset"),
         slice_bytes(F.col("content"), F.col("part_start"), F.col("part_size")).alias("data"),
     )
-    complete, published = _write_and_publish(
+    complete, published, _ = _write_and_publish(
         plan, manifest, store, go, manifest.select("request_id", "staging_url"), None, overwrite=True
     )
     back = sink.read_back(published.select("request_id", "out_url"), store)
@@ -460,7 +462,7 @@ def concat_parts(spark, staged: DataFrame, store: Store) -> DataFrame:
         "request_id", "folder", F.col("__target").alias("out_url"), F.col("__staged").alias("staged_url"),
         "length", "parts", F.col("__area").alias("staging_url"),
     ).checkpoint(eager=True)
-    _, published = _write_and_publish(
+    _, published, _ = _write_and_publish(
         plan, manifest, store, manifest.select("request_id"), manifest.select("request_id", "staging_url"),
         None, overwrite=True,
     )

@@ -219,8 +219,8 @@ def copy_ranges(plan: DataFrame, source: Store, target: Store) -> DataFrame:
     ``out_url``, ``staged_url`` and ``write_offset``. Each task reads its
     ranges with positional reads in 8 MiB chunks and writes them at their
     offsets into the staged files; a short read fails the task. Returns
-    (request_id, out_url, staged_url, written, md5) per range, the MD5 being
-    that of the range's bytes (a multipart part's ETag).
+    (request_id, out_url, staged_url, write_offset, written, md5) per range,
+    the MD5 being that of the range's bytes (a multipart part's ETag).
     """
 
     def copy(batches):
@@ -253,11 +253,12 @@ def copy_ranges(plan: DataFrame, source: Store, target: Store) -> DataFrame:
             yield pd.DataFrame(
                 {
                     "request_id": pdf["request_id"], "out_url": pdf["out_url"], "staged_url": pdf["staged_url"],
+                    "write_offset": pdf["write_offset"].astype("int64"),
                     "written": pd.Series(written, dtype="int64"), "md5": pd.Series(sums, dtype=object),
                 }
             )
 
     cols = ["request_id", "src_url", "src_offset", "part_size", "out_url", "staged_url", "write_offset"]
     return plan.select(*cols).mapInPandas(
-        copy, "request_id long, out_url string, staged_url string, written long, md5 string"
+        copy, "request_id long, out_url string, staged_url string, write_offset long, written long, md5 string"
     )

@@ -76,3 +76,27 @@ def test_more_than_a_thousand_keys_and_odd_names(spark, store):
     assert paths == {f"{FS}/many/{n}" for n in kept} | {f"{FS}/many/_SUCCESS"}
     for n in kept:
         assert read_url(store, f"{FS}/many/{n}") == read_url(store, f"{S3}/many/{n}")
+
+
+def test_upload_receipts_give_the_multipart_etag(spark, store):
+    import hashlib
+
+    from pyspark.sql import functions as F
+
+    from blobshift.functions.digests import multipart_etag
+
+    data = payload(13 * MIB, 41)
+    target = store.path(f"{FS}/single.bin")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with open(target, "wb") as fh:
+        fh.write(data)
+    res = transfer(spark, store, f"{FS}/single.bin", f"{S3}/one.bin", concat=True, part_size=5 * MIB, block_size=MIB)
+    got = [(r["part_number"], r["etag"]) for r in res.receipts.orderBy("part_number").collect()]
+    chunks = [data[i:i + 5 * MIB] for i in range(0, len(data), 5 * MIB)]
+    assert got == [(i + 1, hashlib.md5(c).hexdigest()) for i, c in enumerate(chunks)]
+    expected = hashlib.md5(b"".join(hashlib.md5(c).digest() for c in chunks)).hexdigest() + f"-{len(chunks)}"
+    etag = res.receipts.groupBy("request_id").agg(
+        F.array_sort(F.collect_list(F.struct("part_number", "etag"))).alias("r"), F.count("*").alias("n")
+    ).select(multipart_etag(F.transform("r", lambda x: x["etag"]), F.col("n")).alias("etag")).first()["etag"]
+    assert etag == expected
+    assert read_url(store, f"{S3}/one.bin") == data
