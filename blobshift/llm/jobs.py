@@ -6,7 +6,7 @@ import hashlib
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blobshift.llm.chat import format_conversations, read_turns, threads, unescape
@@ -14,6 +14,7 @@ from blobshift.llm.line_dedup import drop_shared_lines
 from blobshift.llm.mixing import mix_sources, word_count
 from blobshift.llm.near_duplicates import near_duplicates
 from blobshift.llm.packing import pack, token_pieces
+from blobshift.llm.toxicity import learn, toxicity
 from blobshift.llm.url_filter import judge_urls
 from blobshift.llm.vector_search import is_finite, search, whole_units
 from blobshift.llm.warc import archive_pages
@@ -96,3 +97,22 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the smallest doc_id among its near copies, its own if it has none."""
     return near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept for testing: about one in five, by its id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, learnt from the labels outside the held-out part."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    scored = docs.withColumn("found", toxicity(learn(docs, labels), docs))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        "found.evidence",
+    )

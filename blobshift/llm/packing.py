@@ -239,7 +239,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     for row in pieces.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]
     where = pieces.sparkSession.sparkContext.broadcast(places(plan_fillings(counts, capacity)))
-    numbered = number_within(pieces, ["length"], ["doc_id", "piece"]).drop("offset", "group_rows")
+    numbered = number_within(pieces, ["length"], ["doc_id", "piece"]).select(*pieces.columns, "ordinal")
     schema = numbered.drop("ordinal").schema.add("sequence_id", "long").add("offset", "long")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
