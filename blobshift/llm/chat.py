@@ -66,7 +66,6 @@ def read_turns(formatted: str, learnt_role: str = "assistant") -> Iterator[tuple
             yield learnt_role, unescape(m["write"])
 
 
-@F.pandas_udf(FORMATTED)
 def _format(turns: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([format_turns(t) for t in turns], columns=["formatted", "loss_spans"])
 
@@ -161,4 +160,4 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
         .groupBy("in_tree", "leaf", "rank")
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
     )
-    return turns.withColumn("out", _format("turns")).select("in_tree.tree", "leaf", "rank", "out.*")
+    return turns.withColumn("out", F.pandas_udf(_format, FORMATTED)("turns")).select("in_tree.tree", "leaf", "rank", "out.*")

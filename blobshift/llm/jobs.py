@@ -49,7 +49,6 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 CHAT_DIGEST = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
 
-@F.pandas_udf(CHAT_DIGEST)
 def _chat_digest(formatted: pd.Series, loss_spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, spans in zip(formatted, loss_spans, strict=True):
@@ -67,9 +66,8 @@ def _sha256(text: str) -> str:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Per conversation: what its training text holds, read back from that text."""
     formatted = format_conversations(threads(conversations))
-    return formatted.select(F.col("tree").alias("conv_id"), _chat_digest("formatted", "loss_spans").alias("out")).select(
-        "conv_id", "out.*"
-    )
+    digest = F.pandas_udf(_chat_digest, CHAT_DIGEST)("formatted", "loss_spans")
+    return formatted.select(F.col("tree").alias("conv_id"), digest.alias("out")).select("conv_id", "out.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

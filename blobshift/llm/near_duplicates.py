@@ -137,7 +137,6 @@ def candidates(nodes: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-@F.pandas_udf("double")
 def _jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     out = np.empty(len(a))
     for i, (x, y) in enumerate(zip(a, b, strict=True)):
@@ -188,7 +187,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
         pairs.join(runs.select(F.col("node").alias("a"), F.col("runs").alias("runs_a")), "a")
         .join(runs.select(F.col("node").alias("b"), F.col("runs").alias("runs_b")), "b")
     )
-    links = compared.where(_jaccard("runs_a", "runs_b") >= least).select("a", "b")
+    links = compared.where(F.pandas_udf(_jaccard, "double")("runs_a", "runs_b") >= least).select("a", "b")
     grouped = rows.select("id", "node").join(connect(links), "node", "left").select("id", F.coalesce("root", "node").alias("root"))
     classes = grouped.groupBy("root").agg(F.min("id").alias("class_id"))
     return grouped.join(classes, "root").select(F.col("id").alias(id), "class_id")
