@@ -26,8 +26,8 @@ WORDS = 5
 BANDS, ROWS = 20, 5
 #: Darts a text gets on average; with 6.5 for each coordinate one in 700 stays without.
 DARTS = 6.5 * BANDS * ROWS
-#: Members of a bucket that all its others are compared with.
-HUBS = 8
+#: Buckets up to this size are compared in full; in larger ones all are compared with the ``HUBS`` best connected.
+FULL, HUBS = 8, 2
 
 SKETCH = "id bigint, node binary, bands array<bigint>, runs binary"
 GOLD = np.uint64(0x9E3779B97F4A7C15)
@@ -118,10 +118,11 @@ def sketch(docs: DataFrame, id: Column, text: Column) -> DataFrame:
 def candidates(nodes: DataFrame) -> DataFrame:
     """Pairs of nodes (``a``, ``b``) worth comparing, each once.
 
-    In every bucket of nodes that share a band, each member is paired with the
-    ``HUBS`` members that share bands with the most others. Small buckets are
-    so compared in full, and in large ones the text that many copies derive
-    from is a hub.
+    Nodes that share a band are a bucket. In one of up to ``FULL`` nodes each is
+    paired with each; in a larger one each is paired with the ``HUBS`` nodes
+    that share bands with the most others, which is where the text that many
+    copies derive from stands out. So pairs grow with the number of nodes, and
+    links among many copies of a text run through it.
     """
     members = nodes.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -129,7 +130,8 @@ def candidates(nodes: DataFrame) -> DataFrame:
     fame = shared.groupBy("node").agg(F.sum("n").alias("fame"))
     order = Window.partitionBy("band").orderBy(F.desc("fame"), "node")
     hubs = (
-        shared.join(fame, "node").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= HUBS)
+        shared.join(fame, "node").withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= F.when(F.col("n") <= FULL, FULL).otherwise(HUBS))
         .groupBy("band").agg(F.collect_list("node").alias("hubs"))
     )
     met = shared.join(hubs, "band").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))
