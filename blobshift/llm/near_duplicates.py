@@ -115,28 +115,40 @@ def sketch(docs: DataFrame, id: Column, text: Column) -> DataFrame:
     return docs.select(id.cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text")).mapInPandas(read, SKETCH)
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes (``a``, ``b``) worth comparing, each once.
-
-    Nodes that share a band are a bucket. In one of up to ``FULL`` nodes each is
-    paired with each; in a larger one each is paired with the ``HUBS`` nodes
-    that share bands with the most others, which is where the text that many
-    copies derive from stands out. So pairs grow with the number of nodes, and
-    links among many copies of a text run through it.
+def buckets(nodes: DataFrame) -> DataFrame:
+    """For each node that shares a band with others: the nodes to compare it with ``first``, and ``then``.
+
+    Nodes that share a band are a bucket. In one of up to ``FULL`` nodes each
+    is compared with each. In a larger one each is compared with the ``HUBS``
+    nodes that share bands with the most others, which is where a text that
+    many copies derive from stands out; ``then`` has the next best connected,
+    for nodes that match none of those. So pairs grow with the number of nodes.
     """
     members = nodes.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = save(members.join(sizes, "band"), "band-members")
     fame = shared.groupBy("node").agg(F.sum("n").alias("fame"))
     order = Window.partitionBy("band").orderBy(F.desc("fame"), "node")
-    hubs = (
-        shared.join(fame, "node").withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= F.when(F.col("n") <= FULL, FULL).otherwise(HUBS))
-        .groupBy("band").agg(F.collect_list("node").alias("hubs"))
+    best = (
+        shared.join(fame, "node").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FULL)
+        .groupBy("band").agg(F.sort_array(F.collect_list(F.struct("rank", "node"))).alias("best"))
     )
-    met = shared.join(hubs, "band").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))
-    pairs = met.select("node", F.explode("hubs").alias("hub")).where("node != hub")
-    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    at_first = F.when(F.col("n") <= FULL, FULL).otherwise(HUBS)
+    met = shared.join(best, "band").select(
+        "node", F.slice("best.node", F.lit(1), at_first).alias("first"), F.slice("best.node", at_first + 1, F.lit(FULL)).alias("then")
+    )
+    together = lambda c: F.array_distinct(F.flatten(F.collect_set(c))).alias(c)
+    return save(met.groupBy("node").agg(together("first"), together("then")), "buckets")
+
+
+def similar(runs: DataFrame, buckets: DataFrame, others: str, least: float) -> DataFrame:
+    """The pairs (``a``, ``b``) of a node and one of its ``others`` whose distinct runs overlap enough."""
+    pairs = buckets.select("node", F.explode(others).alias("other")).where("node != other")
+    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    compared = pairs.join(runs.select(F.col("node").alias("a"), F.col("runs").alias("runs_a")), "a").join(
+        runs.select(F.col("node").alias("b"), F.col("runs").alias("runs_b")), "b"
+    )
+    return save(compared.where(F.pandas_udf(_jaccard, "double")("runs_a", "runs_b") >= least).select("a", "b"), "similar")
 
 
 def _jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -182,14 +194,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     """
     rows = save(sketch(docs, F.col(id), F.col(text)), "sketches")
     nodes = rows.select("node", "bands").dropDuplicates(["node"])
-    pairs = save(candidates(nodes), "candidates")
-    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    runs = rows.select("node", "runs").join(asked, "node", "left_semi").dropDuplicates(["node"])
-    compared = (
-        pairs.join(runs.select(F.col("node").alias("a"), F.col("runs").alias("runs_a")), "a")
-        .join(runs.select(F.col("node").alias("b"), F.col("runs").alias("runs_b")), "b")
-    )
-    links = compared.where(F.pandas_udf(_jaccard, "double")("runs_a", "runs_b") >= least).select("a", "b")
+    met = buckets(nodes)
+    # always by a shuffle, so that the job takes the same way at every size
+    runs = save(rows.select("node", "runs").join(met.select("node").hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "runs")
+    links = similar(runs, met, "first", least)
+    linked = links.select(F.col("a").alias("node")).union(links.select("b"))
+    links = links.union(similar(runs, met.join(linked, "node", "left_anti"), "then", least))
     grouped = rows.select("id", "node").join(connect(links), "node", "left").select("id", F.coalesce("root", "node").alias("root"))
     classes = grouped.groupBy("root").agg(F.min("id").alias("class_id"))
     return grouped.join(classes, "root").select(F.col("id").alias(id), "class_id")
