@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import shutil
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -71,9 +72,13 @@ def publish(files: DataFrame, store: Store, overwrite: bool = False) -> DataFram
     """Move staged files into place, one task per slice of files.
 
     ``files`` has ``request_id``, ``out_url``, ``staged_url`` (null for a
-    file that has no bytes) and ``length``. Each staged file is created if
-    missing (an empty output has no ranges), truncated to ``length`` and
-    renamed onto ``out_url``. Returns (request_id, out_url, published).
+    file that has no bytes) and ``length``. Each staged file is truncated to
+    ``length`` and renamed onto ``out_url``; an empty output, which has no
+    ranges, is created. Returns (request_id, out_url, published).
+
+    A task can run again after it has renamed files. It leaves a note beside
+    each staged file first, so the second run knows its own output and accepts
+    it. A staged file that is missing without a note raises.
     """
 
     def move(batches):
@@ -82,16 +87,8 @@ def publish(files: DataFrame, store: Store, overwrite: bool = False) -> DataFram
             for rid, out, staged, length in zip(
                 pdf["request_id"], pdf["out_url"], pdf["staged_url"], pdf["length"]
             ):
-                target = store.path(out, rid)
-                if os.path.exists(target) and not overwrite and not os.path.isdir(target):
-                    raise FileExistsError(target)
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                src = store.path(staged, rid) if isinstance(staged, str) else None
-                if src is None or not os.path.exists(src):
-                    src = target + ".empty-staging"
-                    open(src, "wb").close()
-                os.truncate(src, int(length))
-                os.replace(src, target)
+                staged_path = store.path(staged, rid) if isinstance(staged, str) else None
+                _publish_one(staged_path, store.path(out, rid), int(length), overwrite)
                 ok.append(True)
             yield pd.DataFrame(
                 {"request_id": pdf["request_id"], "out_url": pdf["out_url"], "published": pd.Series(ok, dtype=bool)}
@@ -102,6 +99,31 @@ def publish(files: DataFrame, store: Store, overwrite: bool = False) -> DataFram
     )
 
 
+def _publish_one(staged: str | None, target: str, length: int, overwrite: bool) -> None:
+    there = os.path.isfile(target) and os.path.getsize(target) == length
+    note = f"{staged}.publishing"
+    if staged is None or not os.path.exists(staged):
+        if there and (length == 0 or os.path.exists(note)):
+            return
+        if length:
+            raise FileNotFoundError(f"{staged} is missing and {target} was not published from it")
+    if os.path.isfile(target) and not overwrite:
+        raise FileExistsError(target)
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    if staged is None or not os.path.exists(staged):
+        staged = f"{target}.{uuid.uuid4().hex}.empty"
+        open(staged, "wb").close()
+    else:
+        open(note, "wb").close()
+    try:
+        os.truncate(staged, length)
+        os.replace(staged, target)
+    except FileNotFoundError:
+        # another attempt at this task renamed it meanwhile
+        if not (os.path.isfile(target) and os.path.getsize(target) == length):
+            raise
+
+
 def write_markers(markers: DataFrame, store: Store) -> None:
     """Create an empty marker file at each (request_id, out_url)."""
 
