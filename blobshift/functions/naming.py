@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PART_FILE_PATTERN = r"^part-[0-9]+$"
+PART_FILE_PATTERN = r"^part-[0-9]+\z"
 
 
 def part_name(ordinal: Column) -> Column:

@@ -72,7 +72,7 @@ def prefix_rollup(current: DataFrame) -> DataFrame:
     """Object count and bytes for every directory level of every bucket ('' = bucket)."""
     exploded = current.select(
         "bucket", "size",
-        F.explode(F.concat(F.array(F.lit("")), naming.key_prefixes(F.col("key")))).alias("prefix"),
+        F.explode(F.array_distinct(F.concat(F.array(F.lit("")), naming.key_prefixes(F.col("key"))))).alias("prefix"),
     )
     return exploded.groupBy("bucket", "prefix").agg(
         F.count(F.lit(1)).alias("objects"), F.sum("size").cast("long").alias("bytes")

@@ -8,6 +8,6 @@ WITH cur AS (
   SELECT bucket, size, '' AS prefix FROM parts
   UNION ALL
   SELECT bucket, size, array_to_string(segs[1:i], '/') AS prefix
-  FROM parts, range(1, len(segs)) AS t(i)
+  FROM parts, range(1, len(segs)) AS t(i) WHERE array_to_string(segs[1:i], '/') <> ''
 )
 SELECT bucket, prefix, count(*) AS objects, CAST(sum(size) AS BIGINT) AS bytes FROM pre GROUP BY bucket, prefix

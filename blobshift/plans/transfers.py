@@ -63,7 +63,8 @@ def _with_source(file_requests: DataFrame, object_bytes: DataFrame) -> DataFrame
 
 def _attach_content(rows: DataFrame, object_bytes: DataFrame, key_col: str) -> DataFrame:
     """Add ``__content``, the latest fetched bytes of (bucket, ``key_col``)."""
-    latest = latest_fetch(object_bytes).select(
+    wanted = rows.select("bucket", F.col(key_col).alias("key")).distinct()
+    latest = latest_fetch(object_bytes.join(wanted, ["bucket", "key"], "left_semi")).select(
         F.col("bucket").alias("__cbucket"), F.col("key").alias("__ckey"), F.col("content").alias("__content")
     )
     j = rows.join(latest, (F.col("bucket") == F.col("__cbucket")) & (F.col(key_col) == F.col("__ckey")))
@@ -332,10 +333,8 @@ def upload_parts_plan(uploads: DataFrame, staged: DataFrame) -> DataFrame:
     meta = ranges.select("request_id", "path", "part_start", "part_size")
     numbered = number_within(meta, ["request_id"], ["path", "part_start"], size="part_size")
     numbered = numbered.withColumn("part_number", F.col("ordinal") + 1)
-    return numbered.join(
-        ranges.select("request_id", "path", "part_start", "content", "bucket", "key"),
-        ["request_id", "path", "part_start"],
-    )
+    # the content joins last, once per file, and is sliced where it arrives
+    return numbered.join(files.select("request_id", "path", "content", "bucket", "key"), ["request_id", "path"])
 
 
 def upload_parts(spark, uploads: DataFrame, staged: DataFrame, store: Store) -> TransferResult:

@@ -122,6 +122,10 @@ def _publish_one(staged: str | None, target: str, length: int, overwrite: bool)
         # another attempt at this task renamed it meanwhile
         if not (os.path.isfile(target) and os.path.getsize(target) == length):
             raise
+    except OSError:
+        if os.path.exists(note):
+            os.remove(note)
+        raise
 
 
 def write_markers(markers: DataFrame, store: Store) -> None:

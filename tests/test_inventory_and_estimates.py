@@ -100,3 +100,9 @@ def test_predictions_cover_unfinished_work(spark, sf001):
     assert all(r["lo"] >= 0 for r in stats)
     pending = reports.resume_stopped_transfer(spark, sf001).count()
     assert sum(r["n"] for r in stats) >= pending
+
+
+def test_a_key_that_starts_with_a_slash_counts_once_in_the_bucket(spark):
+    keys = spark.createDataFrame([("b", "/a", 5), ("b", "x/y", 7)], "bucket string, key string, size bigint")
+    got = {tuple(r) for r in inventory.prefix_rollup(keys).collect()}
+    assert got == {("b", "", 2, 12), ("b", "x", 1, 7)}
