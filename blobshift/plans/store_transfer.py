@@ -21,7 +21,7 @@ from blobshift.operators.ranges import number_within, split_ranges
 from blobshift.plans.transfers import TransferResult, _run_id, _write_and_publish
 from blobshift.settings import MAX_PARTS, MIN_PART_SIZE
 from blobshift.sinks import files as sink
-from blobshift.sinks.store import Store
+from blobshift.sinks.store import Store, apart_from_folders, public_url
 from blobshift.sources.files import list_under
 
 
@@ -63,17 +63,22 @@ def transfer(
     ``store`` holds the destination and, unless ``source`` is given, the
     source. Returns the written files (read back with length and MD5 when
     ``verify`` is on) and, for a refused request, raises ``TransferError``.
+    A destination that exists is refused unless ``overwrite`` is on. A folder
+    is then replaced whole, and the former one kept under ``replaced://``.
     """
     source = source or store
     r = _route_one(spark, request_id, src, dst, concat, part_size, block_size)
     p, b = r["part_size"], r["block_size"]
     s3_url = f"s3://{r['bucket']}/{r['key']}"
     run = _run_id()
+    target = r["fs_url"] if r["direction"] == "download" else s3_url
+    if not overwrite and _exists(store, target.removesuffix("/"), request_id):
+        raise TransferError(f"request {request_id}: destination {target} exists")
     if r["direction"] == "download":
         fs_url = r["fs_url"]
         root = fs_url[:-1] if fs_url.endswith("/") else fs_url
         return _download(spark, store, source, request_id, s3_url, root, concat, p, b, run, overwrite, verify)
-    return _upload(spark, store, source, request_id, r["fs_url"], r["bucket"], r["key"], concat, p, run, verify)
+    return _upload(spark, store, source, request_id, r["fs_url"], r["bucket"], r["key"], concat, p, run, overwrite, verify)
 
 
 def _listing(spark, source: Store, request_id: int, url: str, recursive: bool) -> DataFrame:
@@ -81,23 +86,18 @@ def _listing(spark, source: Store, request_id: int, url: str, recursive: bool) -
     return list_under(roots, source, recursive).checkpoint(eager=True)
 
 
-# Upper bound on copy tasks for one transfer; beyond it tasks take several ranges.
-MAX_COPY_TASKS = 100_000
-
-
 def spread_ranges(plan: DataFrame, n: int | None = None) -> DataFrame:
     """One range per copy task, like one task per range on a cluster.
 
     Ranges are generated next to their object, so an object's ranges start
     in a single partition. The plan holds only metadata, so moving it
-    round-robin into as many partitions as there are ranges (capped) is
-    cheap, and each task then copies one range.
+    round-robin into as many partitions as there are ranges is cheap, and
+    each task then copies one range.
     """
     n = plan.count() if n is None else n
     if n <= 1:
         return plan
-    slots = min(n, MAX_COPY_TASKS)
-    return plan.repartition(slots)
+    return plan.repartition(n)
 
 
 def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify, n_ranges=None, parts=None):
@@ -109,6 +109,7 @@ def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, v
     outs = manifest.join(complete, "request_id", "left_semi").select("request_id", "out_url")
     if markers is not None:
         outs = outs.unionByName(markers.join(complete, "request_id", "left_semi").select("request_id", "out_url"))
+    outs, manifest = (d.withColumn("out_url", public_url(F.col("out_url"))) for d in (outs, manifest))
     written_files = sink.read_back(outs, store) if verify else outs.join(
         manifest.select("request_id", "out_url", "length"), ["request_id", "out_url"], "left"
     ).withColumn("md5", F.lit(None).cast("string"))
@@ -143,8 +144,6 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
     n_ranges = int(summary["dir_ranges"] if is_dir else summary["file_ranges"])
     scope = spark.createDataFrame([(rid,)], "request_id long")
     if not is_dir:
-        if _exists(store, root, rid) and not overwrite:
-            raise TransferError(f"request {rid}: destination {root} exists")
         obj = listing.filter(F.col("rel") == "")
         ranges = split_ranges(obj, "size", p)
         if concat:
@@ -157,7 +156,7 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
                                   F.col("size").alias("length"))
             staging = scope.select("request_id", F.lit(staging_url).alias("staging_url"))
             return _finish(store, plan, manifest, scope, staging, None, overwrite, source, verify, n_ranges)
-        tmp = f"{root}/_temporary/{run}"
+        tmp = f"{root}.parts/{run}"
         name = naming.part_name(F.col("part_index"))
         plan = ranges.select("request_id", F.col("url").alias("src_url"), F.col("part_start").alias("src_offset"),
                              "part_size", F.concat(F.lit(root + "/"), name).alias("out_url"),
@@ -169,8 +168,6 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
 
     numbered = number_within(objects, ["request_id"], ["rel"], size="size")
     if concat:
-        if _exists(store, root, rid) and not overwrite:
-            raise TransferError(f"request {rid}: destination {root} exists")
         not_last = F.col("ordinal") < F.col("group_rows") - 1
         lay = numbered.agg(
             F.count(F.lit(1)).alias("n"), F.min_by("size", "ordinal").alias("first"),
@@ -188,9 +185,10 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
             "request_id", F.lit(root).alias("out_url"), F.lit(staged).alias("staged_url"), "length")
         staging = scope.select("request_id", F.lit(staging_url).alias("staging_url"))
         return _finish(store, plan, manifest, scope, staging, None, overwrite, source, verify, n_ranges)
-    tmp = f"{root}/_temporary/{run}"
+    tmp = f"{root}.parts/{run}"
+    numbered = apart_from_folders(numbered, "rel")
     ranges = split_ranges(numbered, "size", p)
-    plan = ranges.select("request_id", F.concat_ws("/", "url", "rel").alias("src_url"),
+    plan = ranges.select("request_id", F.concat_ws("/", "url", public_url(F.col("rel"))).alias("src_url"),
                          F.col("part_start").alias("src_offset"), "part_size",
                          F.concat(F.lit(root + "/"), F.col("rel")).alias("out_url"),
                          F.concat(F.lit(tmp + "/"), F.col("rel")).alias("staged_url"), F.col("part_start").alias("write_offset"))
@@ -198,10 +196,10 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
                                F.concat(F.lit(tmp + "/"), F.col("rel")).alias("staged_url"), F.col("size").alias("length"))
     staging = scope.select("request_id", F.lit(tmp).alias("staging_url"))
     markers = scope.select("request_id", F.lit(root + "/_SUCCESS").alias("out_url"))
-    return _finish(store, plan, manifest, scope, staging, markers, True, source, verify, n_ranges)
+    return _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify, n_ranges)
 
 
-def _upload(spark, store, source, rid, fs_url, bucket, key, concat, p, run, verify):
+def _upload(spark, store, source, rid, fs_url, bucket, key, concat, p, run, overwrite, verify):
     listing = _listing(spark, source, rid, fs_url, recursive=False)
     files = listing.filter(~naming.name_of(F.col("rel")).rlike(r"^[_.]") & (F.col("size") > 0))
     files = files.withColumn("src_url", F.when(F.col("rel") == "", F.col("url")).otherwise(F.concat_ws("/", "url", "rel")))
@@ -230,11 +228,11 @@ def _upload(spark, store, source, rid, fs_url, bucket, key, concat, p, run, veri
                             F.col("offset").alias("write_offset"))
         manifest = scope.select("request_id", F.lit(out).alias("out_url"), F.lit(area + "/object").alias("staged_url"),
                                 F.lit(int(st["length"])).cast("long").alias("length"))
-        return _finish(store, plan, manifest, scope, staging, None, True, source, verify, int(st["n"]), parts)
+        return _finish(store, plan, manifest, scope, staging, None, overwrite, source, verify, int(st["n"]), parts)
     name = naming.part_name(F.col("part_number"))
     plan = parts.select("request_id", "src_url", F.col("part_start").alias("src_offset"), "part_size",
                         F.concat(F.lit(f"s3://{bucket}/{key}/"), name).alias("out_url"),
                         F.concat(F.lit(area + "/"), name).alias("staged_url"), F.lit(0).cast("long").alias("write_offset"))
     manifest = plan.select("request_id", "out_url", "staged_url", F.col("part_size").alias("length"))
     markers = scope.select("request_id", F.lit(f"s3://{bucket}/{key}/_SUCCESS").alias("out_url"))
-    return _finish(store, plan, manifest, scope, staging, markers, True, source, verify)
+    return _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify)

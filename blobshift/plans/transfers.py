@@ -6,8 +6,9 @@ Every mode follows the same shape:
    request that will fail: bad layout, changed source, existing target);
 2. plan ranges and let tasks write them with positional writes into staged
    files (one Spark job);
-3. keep requests whose every range was written, publish their files by
-   renaming staged files into place (one Spark job), write markers last;
+3. keep requests whose every range was written and publish their files by
+   renaming staged files into place (one Spark job); a folder is completed
+   elsewhere, marker included, and put in place by one rename;
 4. remove the staging this run created and read the published files back
    to report their lengths and MD5s.
 
@@ -31,7 +32,7 @@ from blobshift.operators.ranges import number_within, slice_bytes, split_ranges
 from blobshift.operators.staging import staging_parts, upload_sources
 from blobshift.settings import MAX_PARTS, MIN_PART_SIZE
 from blobshift.sinks import files as sink
-from blobshift.sinks.store import Store
+from blobshift.sinks.store import Store, apart_from_folders, public_url
 
 
 @dataclass
@@ -72,7 +73,7 @@ def _attach_content(rows: DataFrame, object_bytes: DataFrame, key_col: str) -> D
 
 
 def _existing_targets(reqs: DataFrame, url_col: str, store: Store) -> DataFrame:
-    probe = reqs.select("request_id", F.col(url_col).alias("url"))
+    probe = reqs.select("request_id", F.col(url_col).alias("url")).distinct()
     return sink.existing(probe, store).filter("exists").select("request_id")
 
 
@@ -95,7 +96,11 @@ def _write_and_publish(
     overwrite: bool = False,
     source: Store | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Write ``plan``'s ranges, publish complete requests' ``outputs``, then markers.
+    """Write ``plan``'s ranges, then publish the ``outputs`` of complete requests.
+
+    ``markers`` (request_id, out_url) are given where requests write folders.
+    Each folder then appears at once and complete, and with ``overwrite`` one
+    that was there before is kept whole under ``replaced://``.
 
     ``scope`` lists the request_ids taking part (a request may have no
     ranges, e.g. an empty object); ``outputs`` has (request_id, out_url,
@@ -118,10 +123,24 @@ def _write_and_publish(
         sink.remove_staging(staging, store)
         raise
     # a failure from here on keeps the staged data for inspection or retry
-    to_publish = outputs.join(complete, "request_id", "left_semi")
-    published = sink.publish(to_publish, store, overwrite=overwrite).checkpoint(eager=True)
-    if markers is not None:
-        sink.write_markers(markers.join(complete, "request_id", "left_semi"), store)
+    if markers is None:
+        to_publish = outputs.join(complete, "request_id", "left_semi")
+        published = sink.publish(to_publish, store, overwrite=overwrite).checkpoint(eager=True)
+    else:
+        folder = F.regexp_replace("out_url", "/[^/]*$", "")
+        folders = (
+            markers.join(complete, "request_id", "left_semi").join(staging.distinct(), "request_id")
+            .select("request_id", folder.alias("root"), F.concat("staging_url", F.lit(".new")).alias("new_url"))
+            .checkpoint(eager=True)
+        )
+        inside = F.concat("new_url", F.substr("out_url", F.length("root") + 1))
+        to_publish = outputs.select("request_id", "out_url", "staged_url", "length").join(folders, "request_id")
+        published = sink.publish(to_publish.withColumn("out_url", inside), store).checkpoint(eager=True)
+        sink.write_markers(folders.select("request_id", F.concat("new_url", F.lit("/_SUCCESS")).alias("out_url")), store)
+        former = F.concat(F.lit(f"replaced://{_run_id()}/"), F.col("request_id").cast("string"))
+        sink.publish_folders(
+            folders.select("request_id", "new_url", F.col("root").alias("out_url"), former.alias("former_url")), store, overwrite
+        )
     sink.remove_staging(staging, store)
     return complete, published, written
 
@@ -138,6 +157,7 @@ def _decide(candidates: DataFrame, reason: F.Column) -> DataFrame:
 # -- downloads --------------------------------------------------------------
 
 def _file_decisions(src: DataFrame, store: Store, overwrite: bool) -> DataFrame:
+    """Refuse requests with a ``__reason``, and those whose ``__root`` exists unless ``overwrite`` is on."""
     exists = _existing_targets(src, "__root", store).withColumn("__exists", F.lit("destination_exists"))
     j = src.join(exists, "request_id", "left")
     reason = F.coalesce(F.col("__reason"), F.lit(None) if overwrite else F.col("__exists"))
@@ -162,7 +182,7 @@ def download_file_parts(spark, file_requests: DataFrame, object_bytes: DataFrame
     ranges = split_ranges(ok, F.col("__len"), F.col("part_size")).withColumn(
         "__name", naming.part_name(F.col("part_index"))
     )
-    tmp = F.concat(F.col("__root"), F.lit(f"/_temporary/{run}"))
+    tmp = F.concat(F.col("__root"), F.lit(f".parts/{run}"))
     out_url = F.concat_ws("/", "__root", "__name").alias("out_url")
     staged_url = F.concat_ws("/", tmp, F.col("__name")).alias("staged_url")
     plan = _attach_content(ranges, object_bytes, "key").select(
@@ -243,20 +263,22 @@ def _dir_sources(dir_requests: DataFrame, current: DataFrame, object_bytes: Data
 
 
 def download_dir_files(spark, dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame,
-                       store: Store, overwrite: bool = True, depths=None) -> TransferResult:
+                       store: Store, overwrite: bool = False, depths=None) -> TransferResult:
     """Every object under a prefix -> files under the destination by relative name, then '_SUCCESS'.
 
     All listed keys take part, however many. A request whose objects are
-    not all fetched with their listed length fails and writes nothing.
+    not all fetched with their listed length, or whose destination exists
+    while ``overwrite`` is off, is refused and writes nothing. An object whose
+    name is also a folder of others is kept inside that folder.
     """
     run = _run_id()
     objs = _dir_sources(dir_requests, current, object_bytes, depths).withColumn(
         "__root", urls.strip_trailing_slash(F.col("fs_url"))
     ).checkpoint(eager=True)
-    decision = _decide(objs, F.when(F.col("__bad"), F.lit("source_changed")))
+    decision = _file_decisions(objs.withColumn("__reason", F.when(F.col("__bad"), "source_changed")), store, overwrite)
     go = decision.filter(F.col("reason").isNull())
-    tmp = F.concat(F.col("__root"), F.lit(f"/_temporary/{run}"))
-    ok = objs.join(go, "request_id", "left_semi").withColumn(
+    tmp = F.concat(F.col("__root"), F.lit(f".parts/{run}"))
+    ok = apart_from_folders(objs.join(go, "request_id", "left_semi"), "rel_name").withColumn(
         "__out", F.concat(F.col("__root"), F.lit("/"), F.col("rel_name"))
     ).withColumn("__staged", F.concat(tmp, F.lit("/"), F.col("rel_name")))
     ranges = split_ranges(ok, F.col("size"), F.col("part_size"))
@@ -273,7 +295,8 @@ def download_dir_files(spark, dir_requests: DataFrame, current: DataFrame, objec
     staging = roots.select("request_id", tmp.alias("staging_url"))
     markers = roots.select("request_id", F.concat(F.col("__root"), F.lit("/_SUCCESS")).alias("out_url"))
     complete, _, _ = _write_and_publish(plan, manifest, store, go, staging, markers, overwrite)
-    listing = manifest.join(complete, "request_id", "left_semi").select("request_id", "out_url").unionByName(
+    files = manifest.join(complete, "request_id", "left_semi")
+    listing = files.select("request_id", public_url(F.col("out_url")).alias("out_url")).unionByName(
         markers.join(complete, "request_id", "left_semi")
     )
     written = sink.read_back(listing, store).select("request_id", F.col("out_url").alias("path"), "length", "md5")
@@ -295,7 +318,7 @@ def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, obje
         "__root", urls.strip_trailing_slash(F.col("fs_url"))
     )
     reason = F.when(~F.col("passes"), F.lit("bad_layout")).when(F.col("__bad"), F.lit("source_changed"))
-    decision = _decide(objs, reason)
+    decision = _file_decisions(objs.withColumn("__reason", reason), store, overwrite)
     go = decision.filter(F.col("reason").isNull())
     ok = objs.join(go, "request_id", "left_semi").withColumn(
         "__staging", F.concat(F.col("__root"), F.lit(f".parts/{run}"))
@@ -337,12 +360,20 @@ def upload_parts_plan(uploads: DataFrame, staged: DataFrame) -> DataFrame:
     return numbered.join(files.select("request_id", "path", "content", "bucket", "key"), ["request_id", "path"])
 
 
-def upload_parts(spark, uploads: DataFrame, staged: DataFrame, store: Store) -> TransferResult:
+def _upload_decisions(uploads: DataFrame, reason: F.Column, store: Store, overwrite: bool) -> DataFrame:
+    target = F.concat(F.lit("s3://"), F.col("bucket"), F.lit("/"), F.col("key"))
+    return _file_decisions(uploads.withColumn("__root", target).withColumn("__reason", reason), store, overwrite)
+
+
+def upload_parts(spark, uploads: DataFrame, staged: DataFrame, store: Store, overwrite: bool = False) -> TransferResult:
     """Cluster file or folder -> objects 'key/part-00001'... and an empty 'key/_SUCCESS'.
 
     Source names are not kept; a request with no parts writes only the marker.
+    One whose destination exists is refused unless ``overwrite`` is on.
     """
     run = _run_id()
+    decision = _upload_decisions(uploads, F.lit(None).cast("string"), store, overwrite)
+    uploads = uploads.join(decision.where("reason is null"), "request_id", "left_semi")
     parts = upload_parts_plan(uploads, staged).withColumn(
         "__obj", F.concat(F.col("key"), F.lit("/"), naming.part_name(F.col("part_number")))
     ).withColumn("__url", F.concat(F.lit("s3://"), F.col("bucket"), F.lit("/"), F.col("__obj")))
@@ -364,7 +395,7 @@ def upload_parts(spark, uploads: DataFrame, staged: DataFrame, store: Store) ->
         F.concat(F.lit("s3://"), F.col("bucket"), F.lit("/"), F.col("key"), F.lit("/_SUCCESS")).alias("out_url"),
     )
     complete, _, _ = _write_and_publish(
-        plan, manifest, store, scope, staging, marker_rows.select("request_id", "out_url"), overwrite=True
+        plan, manifest, store, scope, staging, marker_rows.select("request_id", "out_url"), overwrite
     )
     listing = manifest.select("request_id", "bucket", "object_key", "part_number", "out_url").unionByName(
         marker_rows
@@ -374,14 +405,17 @@ def upload_parts(spark, uploads: DataFrame, staged: DataFrame, store: Store) ->
         "request_id", "bucket", "object_key", "part_number", F.col("length").alias("size"), "md5"
     )
     failed = scope.join(complete, "request_id", "left_anti").select("request_id", F.lit("write_failed").alias("reason"))
-    return TransferResult(written, failed)
+    return TransferResult(written, failed.unionByName(decision.where("reason is not null")))
 
 
-def upload_concat(spark, uploads: DataFrame, staged: DataFrame, store: Store) -> tuple[TransferResult, DataFrame]:
+def upload_concat(
+    spark, uploads: DataFrame, staged: DataFrame, store: Store, overwrite: bool = False
+) -> tuple[TransferResult, DataFrame]:
     """Cluster file or folder -> one object that appears only if every part succeeds.
 
     Refuses before sending when there are more than 10,000 parts, a part
-    other than the last below 5 MiB, or no parts at all. Parts are written at
+    other than the last below 5 MiB, no parts at all, or an object there
+    already while ``overwrite`` is off. Parts are written at
     their offsets into a pending object that is published whole or
     discarded. Returns the result and the part receipts (request_id,
     part_number, etag = MD5 of the part), ordered by part number.
@@ -400,7 +434,8 @@ def upload_concat(spark, uploads: DataFrame, staged: DataFrame, store: Store) ->
         .when(F.coalesce("__n", F.lit(0)) == 0, "no_parts")
         .otherwise("done"),
     )
-    decision = _decide(checked, F.when(F.col("status") != "done", F.col("status")))
+    decision = _upload_decisions(checked, F.when(F.col("status") != "done", F.col("status")), store, overwrite)
+    checked = checked.join(decision, "request_id").withColumn("status", F.coalesce("reason", "status")).drop("reason")
     go = decision.filter(F.col("reason").isNull())
     area = F.concat(F.lit(f"staging://upload-{run}/"), F.col("request_id").cast("string"))
     manifest = checked.join(go, "request_id", "left_semi").select(
@@ -414,7 +449,7 @@ def upload_concat(spark, uploads: DataFrame, staged: DataFrame, store: Store) ->
         slice_bytes(F.col("content"), F.col("part_start"), F.col("part_size")).alias("data"),
     )
     complete, published, _ = _write_and_publish(
-        plan, manifest, store, go, manifest.select("request_id", "staging_url"), None, overwrite=True
+        plan, manifest, store, go, manifest.select("request_id", "staging_url"), None, overwrite
     )
     back = sink.read_back(published.select("request_id", "out_url"), store)
     summary = checked.select("request_id", "bucket", "key", "status").join(

@@ -20,13 +20,6 @@ SIZE_LIMIT = 1 << 31
 MAX_PARTS = 10_000
 MIN_PART_SIZE = 5 * MIB
 
-# Name suffix of the empty marker written after a directory output is complete.
-MARKER_SUFFIX = "_SUCCESS"
-MARKER_NAME = "_SUCCESS"
-
-# Suffix of the staging folder a concatenating download fills before publishing.
-STAGING_SUFFIX = ".parts"
-
 # Task-log event kinds.
 JOB_KINDS = ("job_start", "job_end")
 TASK_KINDS = ("task_start", "task_end", "task_failed")
@@ -60,11 +53,13 @@ def shared_dir(spark) -> str:
 
 
 def new_run_dir(spark, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
-    path = os.path.join(shared_dir(spark), "blobshift-runs", f"{job}-{uuid.uuid4().hex[:12]}")
+    """A fresh folder for one run of ``job`` under the shared folder.
+
+    Tasks use it with ordinary file calls, so it must be on a mounted filesystem.
+    """
+    shared = shared_dir(spark)
+    if not os.path.isabs(shared):
+        raise ValueError(f"{job} needs a spark.checkpoint.dir that every node mounts as a folder, not {shared}")
+    path = os.path.join(shared, "blobshift-runs", f"{job}-{uuid.uuid4().hex[:12]}")
     os.makedirs(path, exist_ok=True)
     return path
-
-
-def shuffle_partitions(spark) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

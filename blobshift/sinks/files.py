@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from blobshift.sinks.store import Store
 
 _CHUNK = 8 << 20
-_EMPTY_MD5 = hashlib.md5(b"").hexdigest()
 
 
 def _pwrite_all(fd: int, data: bytes, offset: int) -> None:
@@ -101,9 +100,9 @@ def publish(files: DataFrame, store: Store, overwrite: bool = False) -> DataFram
 
 def _publish_one(staged: str | None, target: str, length: int, overwrite: bool) -> None:
     there = os.path.isfile(target) and os.path.getsize(target) == length
-    note = f"{staged}.publishing"
+    note = staged and os.path.join(os.path.dirname(staged), hashlib.md5(os.fsencode(staged)).hexdigest() + ".publishing")
     if staged is None or not os.path.exists(staged):
-        if there and (length == 0 or os.path.exists(note)):
+        if there and (length == 0 or (note and os.path.exists(note))):
             return
         if length:
             raise FileNotFoundError(f"{staged} is missing and {target} was not published from it")
@@ -111,7 +110,7 @@ def _publish_one(staged: str | None, target: str, length: int, overwrite: bool)
         raise FileExistsError(target)
     os.makedirs(os.path.dirname(target), exist_ok=True)
     if staged is None or not os.path.exists(staged):
-        staged = f"{target}.{uuid.uuid4().hex}.empty"
+        staged = os.path.join(os.path.dirname(target), f".{uuid.uuid4().hex}.empty")
         open(staged, "wb").close()
     else:
         open(note, "wb").close()
@@ -123,11 +122,42 @@ def _publish_one(staged: str | None, target: str, length: int, overwrite: bool)
         if not (os.path.isfile(target) and os.path.getsize(target) == length):
             raise
     except OSError:
-        if os.path.exists(note):
+        if note and os.path.exists(note):
             os.remove(note)
         raise
 
 
+def publish_folders(folders: DataFrame, store: Store, overwrite: bool = False) -> None:
+    """Put finished folders in place, each by one rename, so that a reader never sees a mix of old and new.
+
+    ``folders`` has ``request_id``, ``new_url``, ``out_url`` and ``former_url``.
+    What is at ``out_url`` already is an error, or with ``overwrite`` moves to
+    ``former_url`` as it is. A task can run again after it has placed a folder.
+    """
+
+    def move(batches):
+        for pdf in batches:
+            for rid, *urls in pdf[["request_id", "new_url", "out_url", "former_url"]].itertuples(index=False):
+                _place_folder(*[store.path(u, rid) for u in urls], overwrite)
+            yield pdf[["request_id"]]
+
+    run(folders.mapInPandas(move, "request_id long"))
+
+
+def _place_folder(new: str, target: str, former: str, overwrite: bool) -> None:
+    if not os.path.isdir(new):
+        if os.path.isdir(target):
+            return
+        raise FileNotFoundError(f"{new} is missing and nothing was published at {target}")
+    if os.path.exists(target):
+        if not overwrite:
+            raise FileExistsError(target)
+        os.makedirs(os.path.dirname(former), exist_ok=True)
+        os.rename(target, former)
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    os.rename(new, target)
+
+
 def write_markers(markers: DataFrame, store: Store) -> None:
     """Create an empty marker file at each (request_id, out_url)."""
 
@@ -194,7 +224,7 @@ def read_back(files: DataFrame, store: Store) -> DataFrame:
         for pdf in batches:
             lengths, sums = [], []
             for rid, out in zip(pdf["request_id"], pdf["out_url"]):
-                p = store.path(out, rid)
+                p = store.file(out, rid)
                 if not os.path.isfile(p):
                     lengths.append(None)
                     sums.append(None)
@@ -229,15 +259,6 @@ def run(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
-def empty_md5() -> str:
-    return _EMPTY_MD5
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder, cutting lineage."""
-    return df.checkpoint(eager=True)
-
-
 def copy_ranges(plan: DataFrame, source: Store, target: Store) -> DataFrame:
     """Copy ranges between stores inside tasks, never materialising them as rows.
 
@@ -260,7 +281,7 @@ def copy_ranges(plan: DataFrame, source: Store, target: Store) -> DataFrame:
                 local = target.path(staged, rid)
                 os.makedirs(os.path.dirname(local), exist_ok=True)
                 h = hashlib.md5()
-                rfd = os.open(source.path(src, rid), os.O_RDONLY)
+                rfd = os.open(source.file(src, rid), os.O_RDONLY)
                 wfd = os.open(local, os.O_WRONLY | os.O_CREAT, 0o644)
                 try:
                     done = 0

@@ -1,13 +1,15 @@
-"""Objects and files in a mounted store, listed and read by Spark tasks.
+"""Objects and files in a mounted store, listed by Spark tasks.
 
 Listing runs inside tasks (one per requested root), so a prefix with many
 keys is walked on an executor rather than on the driver, and nothing is
-truncated. Reads are positional: a task reads exactly its range.
+truncated.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +17,10 @@ from pyspark.sql import DataFrame
 from blobshift.sinks.store import Store
 
 
+#: Files that a listing task holds at a time.
+ROWS = 10_000
+
+
 def list_under(roots: DataFrame, store: Store, recursive: bool = True) -> DataFrame:
     """Files at or under each (request_id, url) root.
 
@@ -23,54 +29,22 @@ def list_under(roots: DataFrame, store: Store, recursive: bool = True) -> DataFr
     only the root's direct children are listed. Empty files are kept.
     """
 
-    def walk(batches):
-        for pdf in batches:
-            out = []
-            for rid, url in zip(pdf["request_id"], pdf["url"]):
+    def found(base: str) -> Iterator[str]:
+        if os.path.isfile(base):
+            yield base
+        elif recursive:
+            for folder, _, names in os.walk(base):
+                yield from (os.path.join(folder, n) for n in names)
+        elif os.path.isdir(base):
+            with os.scandir(base) as entries:
+                yield from (e.path for e in entries if e.is_file())
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for roots in batches:
+            for rid, url in zip(roots["request_id"], roots["url"]):
                 base = store.path(url, rid)
-                if os.path.isfile(base):
-                    out.append((rid, url, "", os.path.getsize(base)))
-                elif os.path.isdir(base):
-                    if recursive:
-                        for folder, _, names in os.walk(base):
-                            for n in names:
-                                full = os.path.join(folder, n)
-                                out.append((rid, url, store.relative_name(base, full), os.path.getsize(full)))
-                    else:
-                        for n in os.listdir(base):
-                            full = os.path.join(base, n)
-                            if os.path.isfile(full):
-                                out.append((rid, url, store.relative_name(base, full), os.path.getsize(full)))
-            yield pd.DataFrame(out, columns=["request_id", "url", "rel", "size"]).astype(
-                {"request_id": "int64", "size": "int64"}
-            )
+                for files in batched(found(base), ROWS):
+                    names = ["" if f == base else store.relative_name(base, f) for f in files]
+                    yield pd.DataFrame({"request_id": rid, "url": url, "rel": names, "size": [os.path.getsize(f) for f in files]})
 
     return roots.select("request_id", "url").mapInPandas(walk, "request_id long, url string, rel string, size long")
-
-
-def read_store_ranges(ranges: DataFrame, store: Store, max_part_size: int) -> DataFrame:
-    """Add ``content``: the bytes ``[src_offset, src_offset + part_size)`` of ``src_url``.
-
-    A range that is empty, longer than ``max_part_size`` or cut short by the
-    end of the file is an error, never a short or zero-filled row.
-    """
-    schema = ranges.schema.simpleString()[len("struct<"):-1] + ", content binary"
-
-    def read(batches):
-        for pdf in batches:
-            data = []
-            for rid, url, off, n in zip(pdf["request_id"], pdf["src_url"], pdf["src_offset"], pdf["part_size"]):
-                n, off = int(n), int(off)
-                if n <= 0 or n > max_part_size:
-                    raise ValueError(f"invalid range {url} @{off}+{n}")
-                fd = os.open(store.path(url, rid), os.O_RDONLY)
-                try:
-                    chunk = os.pread(fd, n, off)
-                finally:
-                    os.close(fd)
-                if len(chunk) != n:
-                    raise IOError(f"short read of {url} @{off}: {len(chunk)} of {n} bytes")
-                data.append(chunk)
-            yield pdf.assign(content=data)
-
-    return ranges.mapInPandas(read, schema)

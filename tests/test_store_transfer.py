@@ -78,6 +78,48 @@ def test_more_than_a_thousand_keys_and_odd_names(spark, store):
         assert read_url(store, f"{FS}/many/{n}") == read_url(store, f"{S3}/many/{n}")
 
 
+def test_files_made_by_ordinary_means(spark, store):
+    long_key = "k" * 900
+    names = ["my file.txt", "100%.txt", "a%20b", "文" * 30, "é", "x" * 255]
+    folder = os.path.join(store.root, "s3", "bkt", "plain")
+    os.makedirs(folder)
+    for n in names:
+        with open(os.path.join(folder, n), "wb") as fh:
+            fh.write(n.encode())
+    put_object(store, "bkt", f"plain/{long_key}", b"long")
+    res = transfer(spark, store, f"{S3}/plain", f"{FS}/plain")
+    assert {r["path"] for r in res.written.collect()} == {f"{FS}/plain/{n}" for n in [*names, long_key, "_SUCCESS"]}
+    for n in names:
+        with open(os.path.join(store.root, "hdfs", "nn:8020", "plain", n), "rb") as fh:
+            assert fh.read() == n.encode()
+    assert read_url(store, f"{FS}/plain/{long_key}") == b"long"
+
+
+@pytest.mark.parametrize("name", ["", ".", "..", "%~=", "%~+x", "a\0b", "%00" * 200, "文" * 300, "a/../../b", "a//b", "a/"])
+def test_every_name_stays_inside_and_reads_back(store, name):
+    base, path = store.path("s3://b/k"), store.path(f"s3://b/k/{name}")
+    assert os.path.normpath(path) == path and path.startswith(base + os.sep)
+    assert all(len(os.fsencode(part)) <= 255 for part in path.split(os.sep))
+    assert store.relative_name(base, path) == name
+
+
+def test_a_shorter_second_upload_leaves_no_old_parts(spark, store):
+    for name, size in [("long", 5), ("short", 2)]:
+        target = store.path(f"{FS}/{name}")
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(payload(size * MIB, size))
+    kw = dict(part_size=MIB, block_size=MIB)
+    transfer(spark, store, f"{FS}/long", f"{S3}/out", **kw)
+    with pytest.raises(TransferError, match="exists"):
+        transfer(spark, store, f"{FS}/short", f"{S3}/out", **kw)
+    assert len(os.listdir(store.path(f"{S3}/out"))) == 6
+    transfer(spark, store, f"{FS}/short", f"{S3}/out", overwrite=True, **kw)
+    assert sorted(os.listdir(store.path(f"{S3}/out"))) == ["_SUCCESS", "part-00001", "part-00002"]
+    former = [names for _, _, names in os.walk(os.path.join(store.root, "replaced")) if names]
+    assert [len(names) for names in former] == [6]
+
+
 def test_upload_receipts_give_the_multipart_etag(spark, store):
     import hashlib
 

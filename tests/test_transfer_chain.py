@@ -9,7 +9,7 @@ import pytest
 from blobshift.operators import inventory
 from blobshift.plans import transfers
 from blobshift.sinks.store import Store
-from tests.chain import classified, object_tables, put_object, read_url, request, staged_table
+from tests.chain import NOW, classified, object_tables, put_object, read_url, request, staged_table
 
 MIB = 1 << 20
 BKT = "bkt"
@@ -173,3 +173,21 @@ def test_earlier_staging_is_left_alone(spark, store):
     download(spark, store, 1, "obj", "again", True, "download_file_concat", 1 * MIB, 1 * MIB)
     assert read_url(store, f"hdfs://{NN}/again") == data
     assert sorted(os.listdir(os.path.dirname(earlier))) == ["part-00000"]
+
+
+def test_an_object_named_as_a_folder_is_kept_beside_a_good_request(spark, store):
+    when = NOW
+    objects = {"d/x": b"file", "d/x/y": b"inner", "good/z": b"fine"}
+    listing = spark.createDataFrame(
+        [(BKT, k, len(v), '"e"', when, when, "STANDARD") for k, v in objects.items()],
+        "bucket string, key string, size long, etag string, last_modified timestamp, listed_at timestamp, storage_class string")
+    fetched = spark.createDataFrame(
+        [(BKT, k, bytearray(v), when) for k, v in objects.items()],
+        "bucket string, key string, content binary, fetched_at timestamp")
+    routed = request(spark, 1, f"s3://{BKT}/d", f"hdfs://{NN}/d", False).unionByName(
+        request(spark, 2, f"s3://{BKT}/good", f"hdfs://{NN}/good", False))
+    res = transfers.download_dir_files(
+        spark, classified(spark, routed, listing), inventory.current_objects(listing), fetched, store)
+    assert {(r["request_id"], r["path"], r["length"]) for r in res.written.collect()} == {
+        (1, f"hdfs://{NN}/d/x", 4), (1, f"hdfs://{NN}/d/x/y", 5), (1, f"hdfs://{NN}/d/_SUCCESS", 0),
+        (2, f"hdfs://{NN}/good/z", 4), (2, f"hdfs://{NN}/good/_SUCCESS", 0)}
