@@ -92,7 +92,11 @@ def verify_copy(dir_requests: DataFrame, current: DataFrame, object_bytes: DataF
 
 def verify_download(file_requests: DataFrame, object_bytes: DataFrame, staged: DataFrame,
                     root_depths=None) -> DataFrame:
-    """Destination files of single-object downloads against the source bytes."""
+    """Destination files of single-object downloads against the source bytes.
+
+    A part file is 'extra' where the download has no range of its number. One
+    that only spells the number of a range in another way is left out.
+    """
     latest = latest_fetch(object_bytes).filter(F.col("content").isNotNull())
     reqs = file_requests.join(latest.select("bucket", "key", "content", "length"), ["bucket", "key"])
     reqs = reqs.withColumn("__root", urls.strip_trailing_slash(F.col("fs_url")))
@@ -120,6 +124,12 @@ def verify_download(file_requests: DataFrame, object_bytes: DataFrame, staged: D
         .filter(naming.is_part_file_name(F.col("name")))
         .select("request_id", "path", "__sha", F.lit(True).alias("__found"))
     )
+    number = naming.part_number_of(naming.name_of(F.col("path")))
+    count = F.ceil(F.col("length") / F.col("part_size")).alias("__ranges")
+    spelt = F.endswith(F.col("path"), F.concat(F.lit("/"), naming.part_name(number)))
+    found = found.join(split.select("request_id", count), "request_id").where(
+        F.coalesce(spelt | (number >= F.col("__ranges")), F.lit(True))
+    ).drop("__ranges")
     j = ranges.join(found, ["request_id", "path"], "full_outer")
     status = (
         F.when(F.col("__exp_sha").isNull(), "extra")

@@ -50,6 +50,8 @@ def run_all(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     def of_mode(df: DataFrame, mode: str) -> DataFrame:
         return df.join(plan.filter(F.col("mode") == mode).select("request_id"), "request_id", "left_semi")
 
+    joined, receipts = transfers.upload_concat(spark, of_mode(accepted, "upload_concat"), t.staged_files, store)
+    tables.write_version(receipts, os.path.join(root, "receipts"))
     results = {
         "download_file_parts": transfers.download_file_parts(
             spark, of_mode(classified, "download_file_parts"), t.object_bytes, store),
@@ -60,7 +62,7 @@ def run_all(spark: SparkSession, t: Tables, root: str) -> DataFrame:
         "download_dir_concat": transfers.download_dir_concat(
             spark, of_mode(classified, "download_dir_concat"), current, t.object_bytes, store, depths=depths),
         "upload_parts": transfers.upload_parts(spark, of_mode(accepted, "upload_parts"), t.staged_files, store),
-        "upload_concat": transfers.upload_concat(spark, of_mode(accepted, "upload_concat"), t.staged_files, store)[0],
+        "upload_concat": joined,
     }
     for mode, result in results.items():
         tables.write_version(result.written, os.path.join(root, "results", mode))
@@ -70,6 +72,6 @@ def run_all(spark: SparkSession, t: Tables, root: str) -> DataFrame:
 
 def run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entry point: run every submitted request and return how each was dispatched."""
-    return run_all(spark, Tables(spark, tables_dir), new_run_dir(spark, "run-requests")).select(
+    return run_all(spark, Tables(spark, tables_dir), new_run_dir(spark, "run-requests", mounted=True)).select(
         "request_id", "direction", "source_kind", "mode", "error"
     )

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from blobshift.operators import inventory, requests
 from blobshift.plans import transfers
 from blobshift.settings import new_run_dir
+from blobshift.sinks import tables
 from blobshift.sinks.store import Store
 from blobshift.sources.tables import Tables
 
 
 def _store(spark: SparkSession, job: str) -> Store:
-    return Store(new_run_dir(spark, job), per_request=True)
+    return Store(new_run_dir(spark, job, mounted=True), per_request=True)
 
 
 def _current(t: Tables) -> DataFrame:
@@ -47,10 +48,15 @@ def _uploads(t: Tables, concat: bool) -> DataFrame:
 
 
 def download_file_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy requested single objects into folders of numbered part files."""
+    """Copy requested single objects into folders of numbered part files.
+
+    The requests that failed, with the reason, are the table ``failed`` next to the files.
+    """
     t = Tables(spark, tables_dir)
     store = _store(spark, "download-file-parts")
-    return transfers.download_file_parts(spark, _mode(t, "file", False), t.object_bytes, store).written
+    result = transfers.download_file_parts(spark, _mode(t, "file", False), t.object_bytes, store)
+    tables.write_version(result.failed, f"{store.root}/failed")
+    return result.written
 
 
 def download_file_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,13 +89,18 @@ def upload_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upload cluster files or folders as one object each, all-or-nothing."""
+    """Upload cluster files or folders as one object each, all-or-nothing.
+
+    The receipts of all parts, in order, are the table ``receipts`` next to the objects.
+    """
     t = Tables(spark, tables_dir)
-    result, _ = transfers.upload_concat(spark, _uploads(t, True), t.staged_files, _store(spark, "upload-concat"))
+    store = _store(spark, "upload-concat")
+    result, receipts = transfers.upload_concat(spark, _uploads(t, True), t.staged_files, store)
+    tables.write_version(receipts, f"{store.root}/receipts")
     return result.written
 
 
 def concat_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join the part files of leftover '.parts' staging folders into their target files."""
     t = Tables(spark, tables_dir)
-    return transfers.concat_parts(spark, t.staged_files, Store(new_run_dir(spark, "concat-parts")))
+    return transfers.concat_parts(spark, t.staged_files, Store(new_run_dir(spark, "concat-parts", mounted=True)))

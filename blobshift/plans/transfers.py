@@ -461,7 +461,7 @@ def upload_concat(
     receipts = ok_parts.join(complete, "request_id", "left_semi").select(
         "request_id", F.col("part_number").cast("int").alias("part_number"),
         F.md5(slice_bytes(F.col("content"), F.col("part_start"), F.col("part_size"))).alias("etag"),
-    )
+    ).orderBy("request_id", "part_number")
     return TransferResult(written, decision.filter(F.col("reason").isNotNull())), receipts
 
 

@@ -52,14 +52,13 @@ def shared_dir(spark) -> str:
     return path
 
 
-def new_run_dir(spark, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder.
+def new_run_dir(spark, job: str, mounted: bool = False) -> str:
+    """A new folder for one run of ``job`` under the shared folder, made by the first write to it.
 
-    Tasks use it with ordinary file calls, so it must be on a mounted filesystem.
+    With ``mounted``, tasks use it with ordinary file calls, so a shared
+    folder that isn't on a mounted filesystem is refused.
     """
     shared = shared_dir(spark)
-    if not os.path.isabs(shared):
+    if mounted and not os.path.isabs(shared):
         raise ValueError(f"{job} needs a spark.checkpoint.dir that every node mounts as a folder, not {shared}")
-    path = os.path.join(shared, "blobshift-runs", f"{job}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True)
-    return path
+    return f"{shared}/blobshift-runs/{job}-{uuid.uuid4().hex[:12]}"
