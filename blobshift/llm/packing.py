@@ -31,9 +31,6 @@ END_OF_TEXT = "<|endoftext|>"
 
 PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
-#: Rounds of the linear program, and how strongly a round changes the price of a length.
-ROUNDS, RATE = 30, 0.005
-
 #: Pieces of up to a capacity's ``SAND``-th part first fill the gaps that longer ones leave.
 SAND = 2
 
