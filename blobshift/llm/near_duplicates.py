@@ -19,15 +19,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blobshift.llm.frames import save
+from blobshift.llm.frames import hash_pair, save
 
 WORDS = 5
 #: 20 bands of 5: texts of similarity 0.8 share a band with a probability of 0.9995.
 BANDS, ROWS = 20, 5
 #: Darts a text gets on average; with 6.5 for each coordinate one in 700 stays without.
 DARTS = 6.5 * BANDS * ROWS
-#: Buckets up to this size are compared in full; in larger ones all are compared with the ``HUBS`` best connected.
+#: Buckets up to this size are compared in full at once; in larger ones all are first compared with the ``HUBS`` best connected.
 FULL, HUBS = 8, 2
+#: Members of a large bucket that one task compares with each other, or with as many others.
+BLOCK = 500
 
 SKETCH = "id bigint, node binary, bands array<bigint>, runs binary"
 GOLD = np.uint64(0x9E3779B97F4A7C15)
@@ -115,14 +117,16 @@ def sketch(docs: DataFrame, id: Column, text: Column) -> DataFrame:
     return docs.select(id.cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text")).mapInPandas(read, SKETCH)
 
 
-def buckets(nodes: DataFrame) -> DataFrame:
+def buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For each node that shares a band with others: the nodes to compare it with ``first``, and ``then``.
 
     Nodes that share a band are a bucket. In one of up to ``FULL`` nodes each
     is compared with each. In a larger one each is compared with the ``HUBS``
     nodes that share bands with the most others, which is where a text that
     many copies derive from stands out; ``then`` has the next best connected,
-    for nodes that match none of those. So pairs grow with the number of nodes.
+    for nodes that match none of those. That joins most of a large group with
+    few pairs; ``rest`` compares what it leaves apart. Also returns the members
+    (``node``, ``band``) of the larger buckets.
     """
     members = nodes.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -138,7 +142,7 @@ def buckets(nodes: DataFrame) -> DataFrame:
         "node", F.slice("best.node", F.lit(1), at_first).alias("first"), F.slice("best.node", at_first + 1, F.lit(FULL)).alias("then")
     )
     together = lambda c: F.array_distinct(F.flatten(F.collect_set(c))).alias(c)
-    return save(met.groupBy("node").agg(together("first"), together("then")), "buckets")
+    return save(met.groupBy("node").agg(together("first"), together("then")), "buckets"), shared.where(F.col("n") > FULL)
 
 
 def similar(runs: DataFrame, buckets: DataFrame, others: str, least: float) -> DataFrame:
@@ -162,6 +166,68 @@ def _jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def rest(runs: DataFrame, large: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """Links (``a``, ``b``) between members of ``large`` buckets that are alike but have different ``roots`` so far.
+
+    Every two members are considered. A bucket is cut into blocks, and each pair
+    of blocks is a group of its own, so that no task holds a whole large bucket.
+    Buckets with the same members count once.
+    """
+    members = large.join(roots, "node", "left").select("node", "band", F.coalesce("root", "node").alias("root"))
+    k1, k2 = hash_pair(F.col("node"))
+    apart = members.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(k1).alias("k1"), F.bit_xor(k2).alias("k2"), F.min("root").alias("low"), F.max("root").alias("high")
+    ).where("low != high").groupBy("n", "k1", "k2").agg(F.min("band").alias("band"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = members.join(apart.select("band", blocks.alias("blocks")), "band").withColumn("own", F.expr("pmod(xxhash64(node), blocks)").cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "root"
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        side = rows["own"].to_numpy() if rows["i"].iloc[0] != rows["j"].iloc[0] else np.arange(len(rows))
+        found = joining([np.frombuffer(r, dtype="uint32") for r in rows["runs"]], pd.factorize(rows["root"])[0], side, least)
+        node = rows["node"].to_numpy()
+        return pd.DataFrame([(node[a], node[b]) for a, b in found], columns=["a", "b"])
+
+    return save(met.join(runs, "node").groupBy("band", "i", "j").applyInPandas(compare, "a binary, b binary"), "rest")
+
+
+def joining(sets: list[np.ndarray], group: np.ndarray, side: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of similar ``sets`` of different ``side`` that join all groups which any such pair connects.
+
+    With the values of all sets in one order, the rarest first, two sets of
+    similarity ``least`` share one of the first values that either could do
+    without, and one more. So only sets that meet there are compared, and none is missed.
+    """
+    size = np.array([len(s) for s in sets])
+    start = np.concatenate([[0], size.cumsum()])
+    own = np.repeat(np.arange(len(sets)), size)
+    _, value, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    value = value[np.lexsort((value, often[value], own))]
+    head = np.arange(len(value)) - start[own] <= size[own] - np.ceil(least * size[own] - 1e-9)
+    head &= often[value] > 1
+    by_value = np.lexsort((own[head], value[head]))
+    holders = own[head][by_value]
+    ends = np.searchsorted(value[head][by_value], np.arange(len(often) + 1))
+    group, has, found = group.copy(), np.zeros(len(often), dtype=bool), []
+    for a in range(len(sets)):
+        mine = value[start[a] : start[a + 1]]
+        first = mine[head[start[a] : start[a + 1]]]
+        near = np.unique(np.concatenate([holders[:0], *[holders[ends[v] : ends[v + 1]] for v in first]]))
+        near = near[(near > a) & (side[near] != side[a]) & (group[near] != group[a])]
+        near = near[np.minimum(size[near], size[a]) >= least * np.maximum(size[near], size[a]) - 1e-9]
+        has[mine] = True
+        for b in near.tolist():
+            if group[b] != group[a]:
+                common = int(np.count_nonzero(has[value[start[b] : start[b + 1]]]))
+                if common / (size[a] + size[b] - common) >= least:
+                    found.append((a, b))
+                    group[group == group[b]] = group[a]
+        has[mine] = False
+    return found
+
+
 def connect(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it is linked with over any number of ``links`` (``a``, ``b``).
 
@@ -194,12 +260,13 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     """
     rows = save(sketch(docs, F.col(id), F.col(text)), "sketches")
     nodes = rows.select("node", "bands").dropDuplicates(["node"])
-    met = buckets(nodes)
+    met, large = buckets(nodes)
     # always by a shuffle, so that the job takes the same way at every size
     runs = save(rows.select("node", "runs").join(met.select("node").hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "runs")
     links = similar(runs, met, "first", least)
     linked = links.select(F.col("a").alias("node")).union(links.select("b"))
     links = links.union(similar(runs, met.join(linked, "node", "left_anti"), "then", least))
+    links = links.union(rest(runs, large, connect(links), least))
     grouped = rows.select("id", "node").join(connect(links), "node", "left").select("id", F.coalesce("root", "node").alias("root"))
     classes = grouped.groupBy("root").agg(F.min("id").alias("class_id"))
     return grouped.join(classes, "root").select(F.col("id").alias(id), "class_id")

@@ -97,6 +97,28 @@ def test_near_copies_share_a_class(spark, docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_copies_among_many_pages_of_one_template(spark):
+    # made-up pages: any two are 0.79 alike, and every second one is 0.83 like the one before it
+    frame = " ".join(f"frame{i}" for i in range(304))
+    page = lambda i: " ".join([frame, *[f"both{i // 2}x{j}" for j in range(8)], *[f"own{i}x{j}" for j in range(32)]])
+    rows = spark.createDataFrame([(i, page(i)) for i in range(400)], "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(rows).collect()} == {i: i // 2 * 2 for i in range(400)}
+
+
+def test_joining_finds_what_all_pairs_connect():
+    rng = np.random.default_rng(4)
+    bases = [rng.choice(400, 60, replace=False) for _ in range(12)]
+    sets = [np.unique(np.concatenate([rng.choice(bases[i % 12], 56, replace=False), rng.integers(0, 400, 2)])) for i in range(150)]
+    for side in (np.arange(150), np.arange(150) // 75):
+        want, got = np.arange(150), np.arange(150)
+        alike = [(a, b) for a in range(150) for b in range(a) if side[a] != side[b]
+                 and len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))]
+        for labels, links in ((want, alike), (got, near_duplicates.joining(sets, np.arange(150), side, 0.8))):
+            for a, b in links:
+                labels[labels == max(labels[a], labels[b])] = min(labels[a], labels[b])
+        assert alike and (want == got).all()
+
+
 def test_mix_meets_the_targets(docs, none):
     size = mixing.word_count(F.col("text"))
     mixed = mixing.mix_sources(docs, size, block_words=7).toPandas()
