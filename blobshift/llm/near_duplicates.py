@@ -1,11 +1,11 @@
-"""Groups of near-duplicate documents by weighted MinHash (DartMinHash) and exact checks.
-
-A text is the multiset of its runs of five words. Every occurrence of a run is
-a region into which hashed darts fall at random ranks, the same for every text
-that has it. A text's signature keeps, for each of its coordinates, the dart
-that fell earliest. Two texts agree in a coordinate with the probability of
-their weighted Jaccard similarity, so texts that agree in a whole band of
-coordinates are worth comparing.
+"""Groups of near-duplicate documents by MinHash (DartMinHash with equal weights) and exact checks.
+
+A text is the set of its runs of five words. Every run is a region into which
+hashed darts fall at random ranks, the same for every text that has it. A
+text's signature keeps, for each of its coordinates, the dart that fell
+earliest. Two texts agree in a coordinate with the probability of their Jaccard
+similarity, so texts that agree in a whole band of coordinates are worth
+comparing. How often a run repeats counts neither here nor in the exact check.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def runs_of(words: bytes) -> np.ndarray:
-    """A sorted hash for every run of ``WORDS`` words; fewer words are one run.
+    """The sorted hashes of the distinct runs of ``WORDS`` words; fewer words are one run.
 
     ``words`` are separated and followed by one space each.
     """
@@ -60,17 +60,16 @@ def runs_of(words: bytes) -> np.ndarray:
     run = np.zeros(len(word) - width + 1, dtype="uint64")
     for j in range(width):
         run = mix(run + word[j : j + len(run)] + GOLD)
-    return np.sort(run)
+    return np.unique(run)
 
 
 def signature(runs: np.ndarray) -> np.ndarray:
     """The value of the earliest dart of each coordinate, 0 where none fell.
 
-    ``runs`` is sorted; repeats of a run are regions of their own. Darts fall
-    into a region one after the other, an exponential distance apart.
+    ``runs`` are distinct. Darts fall into the region of each one after the
+    other, an exponential distance apart.
     """
-    first = np.searchsorted(runs, runs)
-    region = mix(runs + GOLD * (np.arange(len(runs)) - first).astype("uint64"))
+    region = mix(runs)
     limit = DARTS / len(runs)
     many = int(limit) + 1
     ranks, values, rank, thrown = [], [], np.zeros(len(region)), 0

@@ -105,6 +105,12 @@ def test_near_copies_among_many_pages_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(rows).collect()} == {i: i // 2 * 2 for i in range(400)}
 
 
+def test_a_text_repeated_is_a_near_copy(spark):
+    text = lambda i, times: " ".join([f"page{i}word{j}" for j in range(300)] * times)
+    rows = spark.createDataFrame([(i, text(i // 2, 1 + i % 2 * 2)) for i in range(20)], "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(rows).collect()} == {i: i // 2 * 2 for i in range(20)}
+
+
 def test_joining_finds_what_all_pairs_connect():
     rng = np.random.default_rng(4)
     bases = [rng.choice(400, 60, replace=False) for _ in range(12)]
