@@ -80,11 +80,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
                 for piece, stop in enumerate(stops):
                     start = max(0, stop - capacity) if piece else 0
                     own = ids[start:stop]
-                    out.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes()), *[own] * keep_ids))
+                    out.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes()), *[own.astype("int32")] * keep_ids))
             yield pd.DataFrame(out, columns=columns)
 
     kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return kept.mapInPandas(cut, f"doc_id bigint, {PIECE}" + ", ids array<bigint>" * keep_ids)
+    return kept.mapInPandas(cut, f"doc_id bigint, {PIECE}" + ", ids array<int>" * keep_ids)
 
 
 def knapsack(price: np.ndarray, room: int) -> np.ndarray:
@@ -227,17 +227,18 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``).
     No sequence holds more than ``capacity`` tokens, and its pieces follow each
     other from offset 0 without a gap. Rows that repeat are packed one by one.
+    Other columns stay as they are; they are joined back once at the end.
 
     The driver sees the number of pieces of each length. The plan it sends
     back has a few rows for each length, however many pieces there are.
     """
-    pieces = save(pieces, "pieces")
+    pieces = save(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    keys = pieces.select("row", "doc_id", "piece", "length")
     counts = np.zeros(capacity + 1, dtype="int64")
     for row in pieces.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]
     where = pieces.sparkSession.sparkContext.broadcast(places(plan_fillings(counts, capacity)))
-    numbered = number_within(pieces, ["length"], ["doc_id", "piece"]).select(*pieces.columns, "ordinal")
-    schema = numbered.drop("ordinal").schema.add("sequence_id", "long").add("offset", "long")
+    numbered = number_within(keys, ["length"], ["doc_id", "piece", "row"]).select("row", "length", "ordinal")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         plan = where.value
@@ -247,9 +248,10 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             own = plan.iloc[np.searchsorted(starts, rows["length"] * shift + rows["ordinal"], side="right") - 1]
             nth = rows["ordinal"].to_numpy() - own["ordinal"].to_numpy()
             each = own["each"].to_numpy()
-            yield rows.drop(columns="ordinal").assign(
+            yield rows[["row"]].assign(
                 sequence_id=own["sequence"].to_numpy() + nth // each,
                 offset=own["offset"].to_numpy() + nth % each * rows["length"].to_numpy(),
             )
 
-    return numbered.mapInPandas(place, schema)
+    placed = numbered.mapInPandas(place, "row bigint, sequence_id bigint, offset bigint")
+    return pieces.join(placed, "row").drop("row")

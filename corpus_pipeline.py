@@ -2,8 +2,8 @@
 
 Every stage takes the documents that the one before it wrote and returns what
 goes on: the columns of ``documents`` (``doc_id``, ``text``, ``lang``,
-``source``, ``n_chars``) for all but the last, which returns where each piece
-of text lies in the training sequences.
+``source``, ``n_chars``) for all but the last, which returns the token ids of
+each piece of text and where it lies in the training sequences.
 """
 
 from __future__ import annotations
@@ -50,9 +50,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of 1,024 tokens."""
+    """Training sequences of 1,024 tokens: the ``ids`` of a ``sequence_id``, in the order of ``offset``."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(token_pieces(docs, vocabulary))
+    return pack(token_pieces(docs, vocabulary, keep_ids=True))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from blobshift.llm import chat, fingerprints, line_dedup, mixing, near_duplicates, packing, toxicity, url_filter, vector_search, warc
 
 DOCS = "doc_id bigint, text string, source string, key string"
@@ -73,6 +74,21 @@ def test_packing_gives_every_piece_one_place(docs, none):
     assert packing.pack(packing.token_pieces(none, vocabulary)).count() == 0
 
 
+def test_sequences_hold_the_tokens_of_all_texts(spark, docs):
+    tiktoken = pytest.importorskip("tiktoken")
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    own = tiktoken.Encoding("own", pat_str=packing.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    out = corpus_pipeline.pack_sequences(spark, docs, "").toPandas().sort_values(["sequence_id", "offset"])
+    assert (out["ids"].map(len) == out["length"]).all()
+    assert out.groupby("sequence_id")["length"].sum().max() <= 1024
+    texts = collections.Counter(t or "" for _, t, *_ in ROWS if t not in (LONG, LONG + " and more"))
+    whole = out[~out["doc_id"].isin([5, 6])]
+    assert collections.Counter(own.decode(list(ids)[:-1]) for ids in whole["ids"]) == texts
+    for doc_id, text in ((5, LONG), (6, LONG + " and more")):
+        ids = np.concatenate(out[out["doc_id"] == doc_id].sort_values("piece")["ids"].tolist())
+        assert own.decode(ids[:-1].tolist()) == text and ids[-1] == 2
+
+
 def test_fillings_use_each_piece_once_and_waste_little():
     counts = np.bincount(np.random.default_rng(3).integers(1, 101, 3000), minlength=101)
     fillings = packing.plan_fillings(counts, 100)
