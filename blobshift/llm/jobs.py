@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from itertools import chain, groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blobshift.llm.chat import format_conversations, read_turns, threads, unescape
+from blobshift.llm.frames import save
 from blobshift.llm.line_dedup import drop_shared_lines
 from blobshift.llm.mixing import mix_sources, word_count
 from blobshift.llm.near_duplicates import near_duplicates
 from blobshift.llm.packing import pack, token_pieces
+from blobshift.llm.prefix_tree import conversation_paths, prefix_tree
+from blobshift.llm.secret_scan import secrets
 from blobshift.llm.toxicity import learn, toxicity
 from blobshift.llm.url_filter import judge_urls
 from blobshift.llm.vector_search import is_finite, search, whole_units
@@ -114,3 +119,50 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
         "found.evidence",
     )
+
+
+def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: where secrets stand in its text, and how many of each known form."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", secrets(F.col("text")).alias("secrets"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    of = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return docs.select(
+        "doc_id",
+        *[of(kind) for kind in ("assign", "access", "hex")],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def _join_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sorted ids as text: one row for each node that a batch has ids of."""
+    for rows in batches:
+        own = rows.groupby("node", sort=False)["conv_id"]
+        yield own.agg(first="min", ids=lambda ids: ",".join(map(str, ids))).reset_index()
+
+
+def _digest_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    out = []
+    rows = chain.from_iterable(zip(b["node"], b["ids"], strict=True) for b in batches)
+    for node, texts in groupby(rows, key=lambda r: bytes(r[0])):
+        digest = hashlib.sha256()
+        for i, (_, text) in enumerate(texts):
+            digest.update(b"," * (i > 0) + text.encode())
+        out.append((node, digest.hexdigest()))
+    yield pd.DataFrame(out, columns=["node", "ends_sha256"])
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per distinct beginning of conversations: who shares it, what follows, and a digest of the ids of those that end there.
+
+    Ids are joined to longer texts wherever they are, and each digest reads these texts in order, one at a time.
+    """
+    paths = save(conversation_paths(turns, conversations), "conversations")
+    order = ["node", "conv_id"]
+    ends = paths.select(F.unhex(F.md5("path")).alias("node"), "conv_id").repartitionByRange(*order).sortWithinPartitions(*order)
+    joined = ends.mapInPandas(_join_ids, "node binary, first bigint, ids string")
+    digests = joined.repartition("node").sortWithinPartitions("node", "first").mapInPandas(_digest_ids, "node binary, ends_sha256 string")
+    return prefix_tree(paths).join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
