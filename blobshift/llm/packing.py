@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,9 @@ PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
 #: Pieces of up to a capacity's ``SAND``-th part first fill the gaps that longer ones leave.
 SAND = 2
 
+#: A task sends on what it has cut once it holds this many tokens.
+SENT_TOKENS = 500_000
+
 #: Rounds of pricing, and how strongly a length that lags behind gets dearer.
 ROUNDS, RATE = 60, 0.2
 
@@ -59,7 +63,6 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     name = os.path.basename(vocabulary)
-    columns = ["doc_id", *[c.split()[0] for c in PIECE.split(", ")], *["ids"] * keep_ids]
 
     def encoder():
         if name not in _encoders:
@@ -70,21 +73,37 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
             )
         return _encoders[name]
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder().encode
-        for rows in batches:
-            out = []
-            for doc_id, text in zip(rows["doc_id"].astype(object).where(rows["doc_id"].notna(), None), rows["text"], strict=True):
-                ids = np.array([*encode(text if isinstance(text, str) else "", allowed_special="all"), end_id], dtype="<u4")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, rows, tokens, waiting = encoder().encode_to_numpy, [], [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
                 stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, stop in enumerate(stops):
                     start = max(0, stop - capacity) if piece else 0
                     own = ids[start:stop]
-                    out.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes()), *[own.astype("int32")] * keep_ids))
-            yield pd.DataFrame(out, columns=columns)
+                    rows.append((doc_id.as_py(), piece, start, len(own), zlib.crc32(own.tobytes())))
+                    waiting += len(own)
+                    if keep_ids:
+                        tokens.append(own.copy())
+                    if waiting >= SENT_TOKENS:
+                        yield _piece_batch(rows, tokens if keep_ids else None)
+                        rows, tokens, waiting = [], [], 0
+        yield _piece_batch(rows, tokens if keep_ids else None)
 
     kept = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return kept.mapInPandas(cut, f"doc_id bigint, {PIECE}" + ", ids array<int>" * keep_ids)
+    return kept.mapInArrow(cut, f"doc_id bigint, {PIECE}" + ", ids array<int>" * keep_ids)
+
+
+def _piece_batch(rows: list[tuple], tokens: list[np.ndarray] | None) -> pa.RecordBatch:
+    """Pieces as one batch; ``tokens`` become slices of one flat array."""
+    types = {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids_crc32": "int64"}
+    columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types.values())]
+    if tokens is None:
+        return pa.record_batch(columns, names=list(types))
+    offsets = np.cumsum([0, *map(len, tokens)], dtype="int32")
+    flat = np.concatenate(tokens).view("int32") if tokens else np.empty(0, "int32")
+    return pa.record_batch([*columns, pa.ListArray.from_arrays(offsets, flat)], names=[*types, "ids"])
 
 
 def knapsack(price: np.ndarray, room: int) -> np.ndarray:

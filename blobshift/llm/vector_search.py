@@ -1,9 +1,10 @@
 """Exact search for the vectors with the greatest inner products, by vector-approximation files.
 
-Next to each vector stands an approximation: for every component, the number
-of the cell it lies in. Bounds for an inner product follow from the cells'
-edges. A search scans the approximations, then reads exact vectors in the order
-of their bounds and stops once no other can be among the best.
+A page of the file holds some thousand vectors with one byte per component: the
+number of the cell that it lies in. A search multiplies queries with the cells'
+middles, which gives every score up to a known error. Exact vectors are read in
+the order of these bounds: first the k most promising ones of each query, then
+only those that can still beat the kth.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from blobshift.llm.frames import save
 
-#: Cells per component; a cell's number fits in four bits.
-CELLS = 16
+#: Cells per component; a cell's number fits in a byte.
+CELLS = 256
 
-FOUND = "query_id bigint, vec_id bigint, score bigint"
+PAGE = "v int, ids binary, low binary, width binary, cells binary"
+QUERIES = "q int, ids binary, vectors binary"
+BOUNDS = "query_id bigint, vec_id bigint, least double, most double"
 
 
 def whole_units(embedding: Column, units: int = 64) -> Column:
@@ -39,48 +42,24 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def approximate(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of every component, and the cells' edges per dimension (``CELLS`` + 1 of them)."""
-    low, high = data.min(axis=0), data.max(axis=0)
-    edges = low + np.linspace(0, 1, CELLS + 1)[:, None] * (high - low)
-    cells = np.empty(data.shape, dtype="uint8")
-    for d in range(data.shape[1]):
-        cells[:, d] = np.clip(np.searchsorted(edges[:, d], data[:, d], side="right") - 1, 0, CELLS - 1)
-    edges[-1] = high
-    return cells, edges
+def approximate(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per dimension the lowest value and the width of its ``CELLS`` cells, and the cell of every component."""
+    low = data.min(axis=0)
+    width = (data.max(axis=0) - low) / CELLS
+    cells = (data - low) / np.where(width > 0, width, 1)
+    return low, width, np.minimum(cells, CELLS - 1).astype("uint8")
 
 
-def best_of_block(queries: np.ndarray, ids: np.ndarray, data: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every query the places in ``data`` of its ``k`` best vectors: (query's place, vector's place).
+def promising(queries: np.ndarray, low: np.ndarray, width: np.ndarray, cells: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Which vectors may be among the ``k`` best for which query: (query, vector, least score, greatest score).
 
-    Equal scores go to the smaller id, and a vector is left out where its id is ``own``.
+    The greatest possible score of all others is below the least possible one of ``k`` vectors.
     """
-    order = np.argsort(ids, kind="stable")
-    ids, data = ids[order], data[order]
-    cells, edges = approximate(data)
-    dims = np.arange(data.shape[1])
-    low, high = edges[cells, dims], edges[cells + 1, dims]
-    plus, minus = np.maximum(queries, 0), np.minimum(queries, 0)
-    most = plus @ high.T + minus @ low.T
-    slack = 1e-9 * (1 + np.abs(most).max())
-    rows, places = [], []
-    for q, bounds in enumerate(most):
-        bounds[ids == own[q]] = -np.inf
-        by_bound = np.argsort(-bounds, kind="stable")
-        scores, seen, step = np.full(len(ids), -np.inf), 0, 4 * k
-        kth = -np.inf
-        while seen < len(ids) and bounds[by_bound[seen]] + slack >= kth and bounds[by_bound[seen]] > -np.inf:
-            part = by_bound[seen : seen + step]
-            part = part[bounds[part] > -np.inf]
-            scores[part] = data[part] @ queries[q]
-            seen, step = seen + step, 2 * step
-            if seen >= k:
-                kth = np.partition(scores, -min(k, len(scores)))[-min(k, len(scores))]
-        read = np.flatnonzero(scores > -np.inf)
-        top = read[np.argsort(-scores[read], kind="stable")[:k]]
-        rows.append(np.full(len(top), q))
-        places.append(order[top])
-    return np.concatenate(rows), np.concatenate(places)
+    scores = (queries * width) @ cells.T.astype("float64") + (queries @ (low + width / 2))[:, None]
+    error = np.abs(queries) @ width / 2 * (1 + 1e-9) + 1e-9 * (1 + np.abs(scores).max())
+    kth = np.partition(scores, -k, axis=1)[:, -k] if k < len(cells) else np.full(len(queries), -np.inf)
+    q, v = np.nonzero(scores >= (kth - 2 * error)[:, None])
+    return q, v, scores[q, v] - error[q], scores[q, v] + error[q]
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 20, block: int = 8192) -> DataFrame:
@@ -93,10 +72,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, block: int = 8192)
     part, and rows that repeat count once. Missing components of shorter vectors count as 0. Scores are exact
     below 2^53.
 
-    Queries and vectors are cut into blocks of about ``block`` rows, and every
-    pair of blocks is one unit of work that returns at most ``k`` rows for each
-    query. Which block a vector is in doesn't depend on its content, so vectors
-    that are all alike spread like any others.
+    Queries and approximations are cut into pages of about ``block`` rows, and every
+    pair of pages is one unit of work. Which page a vector is in doesn't depend on its content. Of vectors
+    that are all alike only the ``k`` + 1 smallest ids can be found, so only these are searched.
     """
     kept = save(
         vectors.where("vec_id is not null and vector is not null")
@@ -107,27 +85,46 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, block: int = 8192)
     size = kept.agg(
         F.count(F.lit(1)).alias("all"), F.count(F.when(F.col("asks"), 1)).alias("asked"), F.max(F.size("vector")).alias("width")
     ).first()
-    width, vector_blocks, query_blocks = size["width"] or 1, -(-size["all"] // block) or 1, -(-size["asked"] // block) or 1
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    width, vector_pages, query_pages = size["width"] or 1, -(-size["all"] // block) or 1, -(-size["asked"] // block) or 1
     dealt = lambda n, seed: F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(n)).cast("int")
-    asked = kept.where("asks").select("vec_id", "vector", dealt(query_blocks, 1).alias("q"), numbers(vector_blocks).alias("v"))
-    there = kept.select("vec_id", "vector", dealt(vector_blocks, 2).alias("v"), numbers(query_blocks).alias("q"))
-
-    def compare(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(others):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        asking, found = _matrix(queries["vector"], width), _matrix(others["vector"], width)
-        own, ids = queries["vec_id"].to_numpy(), others["vec_id"].to_numpy()
-        q, v = [], []
-        for start in range(0, len(own), 512):
-            a, b = best_of_block(asking[start : start + 512], ids, found, k, own[start : start + 512])
-            q.append(a + start)
-            v.append(b)
-        q, v = np.concatenate(q), np.concatenate(v)
-        score = np.einsum("ij,ij->i", asking[q], found[v]).astype("int64")
-        return pd.DataFrame({"query_id": own[q], "vec_id": ids[v], "score": score})
-
-    blocks = asked.groupBy("q", "v").cogroup(there.groupBy("q", "v")).applyInPandas(compare, FOUND)
+    every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
+    alike = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    found = save(kept.withColumn("alike", alike).where(F.col("alike") <= k + 1).select("vec_id", "vector"), "searched")
+
+    def to_page(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        parts = approximate(_matrix(rows["vector"], width))
+        return pd.DataFrame([(key[0], rows["vec_id"].to_numpy("int64").tobytes(), *[p.tobytes() for p in parts])], columns=["v", "ids", "low", "width", "cells"])
+
+    def to_queries(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        exact = _matrix(rows["vector"], width)
+        return pd.DataFrame([(key[0], rows["vec_id"].to_numpy("int64").tobytes(), exact.tobytes())], columns=["q", "ids", "vectors"])
+
+    def compare(asking: pd.DataFrame, pages: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "least": [], "most": []})]
+        for page in pages.itertuples():
+            ids, cells = np.frombuffer(page.ids, "int64"), np.frombuffer(page.cells, "uint8").reshape(-1, width)
+            for few in asking.itertuples():
+                own, exact = np.frombuffer(few.ids, "int64"), np.frombuffer(few.vectors).reshape(-1, width)
+                for start in range(0, len(own), 256):
+                    # one more than k, as a query may find itself
+                    q, v, least, most = promising(exact[start : start + 256], np.frombuffer(page.low), np.frombuffer(page.width), cells, k + 1)
+                    out.append(pd.DataFrame({"query_id": own[q + start], "vec_id": ids[v], "least": least, "most": most}))
+        return pd.concat(out)
+
+    pages = found.groupBy(dealt(vector_pages, 2).alias("v")).applyInPandas(to_page, PAGE).select("*", every(query_pages, "q"))
+    asking = kept.where("asks").groupBy(dealt(query_pages, 1).alias("q")).applyInPandas(to_queries, QUERIES).select("*", every(vector_pages, "v"))
+    bounds = asking.groupBy("q", "v").cogroup(pages.groupBy("q", "v")).applyInPandas(compare, BOUNDS).where("query_id != vec_id")
+    by_bound = Window.partitionBy("query_id").orderBy(F.desc("most"), "vec_id")
+    bounds = save(bounds.withColumn("place", F.row_number().over(by_bound)), "bounds")
+
+    queries = kept.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"))
+    product = F.aggregate(
+        F.zip_with("asked", "vector", lambda a, b: F.coalesce(a * b, F.lit(0)).cast("long")), F.lit(0).cast("long"), lambda total, x: total + x
+    )
+    read = lambda chosen: chosen.join(found, "vec_id").join(queries, "query_id").select("query_id", "vec_id", product.alias("score"))
+    first = save(read(bounds.where(F.col("place") <= k)), "first-read")
+    certain = first.groupBy("query_id").agg(F.min("score").alias("kth"))
+    more = read(bounds.where(F.col("place") > k).join(certain, "query_id").where("most >= kth"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = blocks.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = first.unionByName(more).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
