@@ -47,7 +47,7 @@ def read_objects(dir_requests: DataFrame, current: DataFrame, object_bytes: Data
     )
 
 
-def _found_under(requests: DataFrame, staged: DataFrame, root_col: str, root_depths=None) -> DataFrame:
+def found_under(requests: DataFrame, staged: DataFrame, root_col: str, root_depths=None) -> DataFrame:
     """Staged files under each request's ``root_col`` + '/', named by the rest of the path.
 
     With ``root_depths`` (the '/'-segment counts of the roots, or a superset),
@@ -71,7 +71,7 @@ def verify_copy(dir_requests: DataFrame, current: DataFrame, object_bytes: DataF
         "bucket", F.col("key").alias("__key"), F.col("sha").alias("__src_sha")
     )
     expected = expected.join(fetched, ["bucket", "__key"], "left").select("request_id", "name", "__src_sha")
-    found = _found_under(reqs, staged, "__root", root_depths)
+    found = found_under(reqs, staged, "__root", root_depths)
     ignored = (
         (F.col("name") == "_SUCCESS")
         | naming.name_of(F.col("name")).startswith(".")
@@ -120,7 +120,7 @@ def verify_download(file_requests: DataFrame, object_bytes: DataFrame, staged: D
         _sha(slice_bytes(F.col("content"), F.col("part_start"), F.col("part_size"))).alias("__exp_sha"),
     )
     found = (
-        _found_under(split.select("request_id", "__root"), staged, "__root", root_depths)
+        found_under(split.select("request_id", "__root"), staged, "__root", root_depths)
         .filter(naming.is_part_file_name(F.col("name")))
         .select("request_id", "path", "__sha", F.lit(True).alias("__found"))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 from blobshift.plans import dispatch, ingest, reports, transfer_jobs
-from blobshift.streaming import events, receipts
+from blobshift.streaming import events, receipts, replication
 
 REPORT_JOBS = {
     "route_requests": reports.route_requests,
@@ -87,6 +87,7 @@ STREAM_JOBS = {
     "run_progress_stream": events.run_progress_stream,
     "throughput_per_minute_stream": events.throughput_per_minute_stream,
     "receipts_upsert_stream": receipts.receipts_upsert_stream,
+    "replicate_buckets_stream": replication.replicate_buckets_stream,
 }
 
 ALL_JOBS = {**REPORT_JOBS, **TRANSFER_JOBS, **TABLE_JOBS, **STREAM_JOBS}

@@ -26,7 +26,7 @@ from blobshift.sources.files import list_under
 
 
 class TransferError(RuntimeError):
-    """A request refused before any byte moved."""
+    """A request that was refused before any byte moved, or that could not be written or published."""
 
 
 def _route_one(spark, request_id, src, dst, concat, part_size, block_size):
@@ -62,7 +62,7 @@ def transfer(
 
     ``store`` holds the destination and, unless ``source`` is given, the
     source. Returns the written files (read back with length and MD5 when
-    ``verify`` is on) and, for a refused request, raises ``TransferError``.
+    ``verify`` is on) and, for a request that is refused or fails, raises ``TransferError``.
     A destination that exists is refused unless ``overwrite`` is on. A folder
     is then replaced whole, and the former one kept under ``replaced://``.
     """
@@ -102,10 +102,12 @@ def spread_ranges(plan: DataFrame, n: int | None = None) -> DataFrame:
 
 def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify, n_ranges=None, parts=None):
     plan = spread_ranges(plan, n_ranges)
-    complete, published, written = _write_and_publish(
+    complete, ranges_written, failed = _write_and_publish(
         plan, manifest, store, scope, staging, markers, overwrite, source
     )
-    ranges_written = written
+    stopped = failed.first()
+    if stopped:
+        raise TransferError(f"request {stopped['request_id']}: {stopped['reason']}, {stopped['error']}")
     outs = manifest.join(complete, "request_id", "left_semi").select("request_id", "out_url")
     if markers is not None:
         outs = outs.unionByName(markers.join(complete, "request_id", "left_semi").select("request_id", "out_url"))
@@ -113,7 +115,6 @@ def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, v
     written_files = sink.read_back(outs, store) if verify else outs.join(
         manifest.select("request_id", "out_url", "length"), ["request_id", "out_url"], "left"
     ).withColumn("md5", F.lit(None).cast("string"))
-    failed = scope.join(complete, "request_id", "left_anti").select("request_id", F.lit("write_failed").alias("reason"))
     receipts = None
     if parts is not None:
         # each part's ETag is the MD5 its copy task computed while writing it

@@ -12,6 +12,10 @@ Every mode follows the same shape:
 4. remove the staging this run created and read the published files back
    to report their lengths and MD5s.
 
+An error of a filesystem concerns one request and never stops the others: a
+request that can't be written loses its staging, one that can't be published
+keeps it, and both are reported in ``failed`` with the error.
+
 Sources are DataFrames of object bytes (``bucket, key, content``) for
 downloads and of cluster files (``path, content``) for uploads; outputs go
 through a :class:`~blobshift.sinks.store.Store`.
@@ -20,7 +24,8 @@ through a :class:`~blobshift.sinks.store.Store`.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +42,11 @@ from blobshift.sinks.store import Store, apart_from_folders, public_url
 
 @dataclass
 class TransferResult:
-    """Rows describing what a transfer wrote, the requests it refused, and for
-    single-object uploads the part receipts (request_id, part_number, etag)."""
+    """Rows describing what a transfer wrote, the requests that failed (request_id,
+    reason, error), and for single-object uploads the part receipts (request_id,
+    part_number, etag).
+
+    A reason with an ``error`` is ``write_failed`` or ``target_failed``; the others were refused before writing."""
 
     written: DataFrame
     failed: DataFrame
@@ -109,40 +117,62 @@ def _write_and_publish(
     and after publishing, but kept when publishing itself fails. With a
     ``source`` store the plan names source ranges (``src_url``,
     ``src_offset``, ``part_size``) that tasks copy directly; otherwise it
-    carries the bytes in ``data``. Returns the checkpointed complete
-    request ids, published (request_id, out_url) rows and the written ranges.
+    carries the bytes in ``data``. Returns the checkpointed ids of published
+    requests, the written ranges, and the failed requests as in
+    :class:`TransferResult`.
     """
     try:
         if source is not None:
             written = sink.copy_ranges(plan, source, store).checkpoint(eager=True)
         else:
             written = sink.write_ranges(plan, store).checkpoint(eager=True)
-        complete = _complete_requests(written, outputs, scope).checkpoint(eager=True)
+        whole = _complete_requests(written, outputs, scope).checkpoint(eager=True)
     except BaseException:
-        # writing failed: abort, discarding the staged ranges of this run
+        # the job itself failed: abort, discarding the staged ranges of this run
         sink.remove_staging(staging, store)
         raise
-    # a failure from here on keeps the staged data for inspection or retry
+    to_publish = outputs.select("request_id", "out_url", "staged_url", "length").join(whole, "request_id", "left_semi")
     if markers is None:
-        to_publish = outputs.join(complete, "request_id", "left_semi")
-        published = sink.publish(to_publish, store, overwrite=overwrite).checkpoint(eager=True)
+        steps = [sink.publish(to_publish, store, overwrite=overwrite, report=True).checkpoint(eager=True)]
     else:
         folder = F.regexp_replace("out_url", "/[^/]*$", "")
         folders = (
-            markers.join(complete, "request_id", "left_semi").join(staging.distinct(), "request_id")
+            markers.join(whole, "request_id", "left_semi").join(staging.distinct(), "request_id")
             .select("request_id", folder.alias("root"), F.concat("staging_url", F.lit(".new")).alias("new_url"))
             .checkpoint(eager=True)
         )
         inside = F.concat("new_url", F.substr("out_url", F.length("root") + 1))
-        to_publish = outputs.select("request_id", "out_url", "staged_url", "length").join(folders, "request_id")
-        published = sink.publish(to_publish.withColumn("out_url", inside), store).checkpoint(eager=True)
-        sink.write_markers(folders.select("request_id", F.concat("new_url", F.lit("/_SUCCESS")).alias("out_url")), store)
+        moved = to_publish.join(folders, "request_id").withColumn("out_url", inside)
+        marks = folders.select("request_id", F.concat("new_url", F.lit("/_SUCCESS")).alias("out_url"))
         former = F.concat(F.lit(f"replaced://{_run_id()}/"), F.col("request_id").cast("string"))
-        sink.publish_folders(
-            folders.select("request_id", "new_url", F.col("root").alias("out_url"), former.alias("former_url")), store, overwrite
-        )
-    sink.remove_staging(staging, store)
-    return complete, published, written
+        steps = [sink.publish(moved, replace(store, read_only=frozenset()), report=True).checkpoint(eager=True)]
+        steps.append(sink.write_markers(_without_errors(marks, steps), store).checkpoint(eager=True))
+        placed = _without_errors(folders, steps).select("request_id", "new_url", F.col("root").alias("out_url"), former.alias("former_url"))
+        steps.append(sink.publish_folders(placed, store, overwrite).checkpoint(eager=True))
+    unpublished = _first_errors(steps, "target_failed")
+    unwritten = scope.select("request_id").distinct().join(whole, "request_id", "left_anti").join(
+        _first_errors([written], "write_failed"), "request_id", "left"
+    ).select("request_id", F.lit("write_failed").alias("reason"), "error")
+    failed = unpublished.unionByName(unwritten).checkpoint(eager=True)
+    # what could not be published stays staged, for inspection or another try
+    kept = failed.where("reason = 'target_failed'")
+    sink.remove_staging(staging.join(kept, "request_id", "left_anti"), store)
+    return whole.join(kept, "request_id", "left_anti").checkpoint(eager=True), written, failed
+
+
+def _first_errors(steps: list[DataFrame], reason: str) -> DataFrame:
+    """One row (request_id, reason, error) per request with an error in any of ``steps``."""
+    errors = reduce(DataFrame.union, [s.select("request_id", "error") for s in steps]).where("error is not null")
+    return errors.groupBy("request_id").agg(F.lit(reason).alias("reason"), F.min("error").alias("error"))
+
+
+def _without_errors(rows: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    return rows.join(_first_errors(steps, ""), "request_id", "left_anti")
+
+
+def _refused(decision: DataFrame) -> DataFrame:
+    """The requests that were refused, as rows of ``TransferResult.failed``."""
+    return decision.where("reason is not null").select("request_id", "reason", F.lit(None).cast("string").alias("error"))
 
 
 def _decide(candidates: DataFrame, reason: F.Column) -> DataFrame:
@@ -195,7 +225,7 @@ def download_file_parts(spark, file_requests: DataFrame, object_bytes: DataFrame
     roots = ok.select("request_id", "__root")
     staging = roots.select("request_id", tmp.alias("staging_url"))
     markers = roots.select("request_id", F.concat(F.col("__root"), F.lit("/_SUCCESS")).alias("out_url"))
-    complete, _, _ = _write_and_publish(plan, manifest, store, go, staging, markers, overwrite)
+    complete, _, failed = _write_and_publish(plan, manifest, store, go, staging, markers, overwrite)
     files = manifest.join(complete, "request_id", "left_semi").select(
         "request_id", "out_url", "part_index", "part_start", "part_size"
     )
@@ -208,7 +238,7 @@ def download_file_parts(spark, file_requests: DataFrame, object_bytes: DataFrame
     written = listing.join(back.drop("length"), ["request_id", "out_url"]).select(
         "request_id", F.col("out_url").alias("path"), "part_index", "part_start", "part_size", "md5"
     )
-    return TransferResult(written, decision.filter(F.col("reason").isNotNull()))
+    return TransferResult(written, _refused(decision).unionByName(failed))
 
 
 def download_file_concat(spark, file_requests: DataFrame, object_bytes: DataFrame, store: Store,
@@ -241,12 +271,12 @@ def download_file_concat(spark, file_requests: DataFrame, object_bytes: DataFram
         F.floor((F.col("__len") + F.col("part_size") - 1) / F.col("part_size")).cast("long").alias("parts"),
     ).checkpoint(eager=True)
     staging = manifest.select("request_id", "staging_url")
-    _, published, _ = _write_and_publish(plan, manifest, store, go, staging, None, overwrite)
-    back = sink.read_back(published.select("request_id", "out_url"), store)
+    complete, _, failed = _write_and_publish(plan, manifest, store, go, staging, None, overwrite)
+    back = sink.read_back(manifest.join(complete, "request_id", "left_semi"), store)
     written = back.join(manifest.select("request_id", "parts"), "request_id").select(
         "request_id", F.col("out_url").alias("path"), "length", "parts", "md5"
     )
-    return TransferResult(written, decision.filter(F.col("reason").isNotNull()))
+    return TransferResult(written, _refused(decision).unionByName(failed))
 
 
 def _dir_sources(dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame, depths=None) -> DataFrame:
@@ -294,13 +324,13 @@ def download_dir_files(spark, dir_requests: DataFrame, current: DataFrame, objec
     roots = manifest.select("request_id", "__root").distinct()
     staging = roots.select("request_id", tmp.alias("staging_url"))
     markers = roots.select("request_id", F.concat(F.col("__root"), F.lit("/_SUCCESS")).alias("out_url"))
-    complete, _, _ = _write_and_publish(plan, manifest, store, go, staging, markers, overwrite)
+    complete, _, failed = _write_and_publish(plan, manifest, store, go, staging, markers, overwrite)
     files = manifest.join(complete, "request_id", "left_semi")
     listing = files.select("request_id", public_url(F.col("out_url")).alias("out_url")).unionByName(
         markers.join(complete, "request_id", "left_semi")
     )
     written = sink.read_back(listing, store).select("request_id", F.col("out_url").alias("path"), "length", "md5")
-    return TransferResult(written, decision.filter(F.col("reason").isNotNull()))
+    return TransferResult(written, _refused(decision).unionByName(failed))
 
 
 def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame,
@@ -335,15 +365,16 @@ def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, obje
         "request_id", F.col("__root").alias("out_url"), F.col("__staged").alias("staged_url"), "length",
         F.col("__staging").alias("staging_url"),
     ).checkpoint(eager=True)
-    _, published, _ = _write_and_publish(plan, manifest, store, go, manifest.select("request_id", "staging_url"),
-                                      None, overwrite)
-    back = sink.read_back(published.select("request_id", "out_url"), store)
-    written = decision.join(back, "request_id", "left").select(
+    staging = manifest.select("request_id", "staging_url")
+    complete, _, failed = _write_and_publish(plan, manifest, store, go, staging, None, overwrite)
+    back = sink.read_back(manifest.join(complete, "request_id", "left_semi"), store)
+    failed = _refused(decision).unionByName(failed)
+    written = decision.select("request_id").join(failed, "request_id", "left").join(back, "request_id", "left").select(
         "request_id",
         F.coalesce(F.col("reason"), F.lit("done")).alias("status"),
         F.col("out_url").alias("path"), "length", "md5",
     )
-    return TransferResult(written, decision.filter(F.col("reason").isNotNull()))
+    return TransferResult(written, failed)
 
 
 # -- uploads ----------------------------------------------------------------
@@ -394,7 +425,7 @@ def upload_parts(spark, uploads: DataFrame, staged: DataFrame, store: Store, ove
         F.lit(None).cast("long").alias("part_number"),
         F.concat(F.lit("s3://"), F.col("bucket"), F.lit("/"), F.col("key"), F.lit("/_SUCCESS")).alias("out_url"),
     )
-    complete, _, _ = _write_and_publish(
+    complete, _, failed = _write_and_publish(
         plan, manifest, store, scope, staging, marker_rows.select("request_id", "out_url"), overwrite
     )
     listing = manifest.select("request_id", "bucket", "object_key", "part_number", "out_url").unionByName(
@@ -404,8 +435,7 @@ def upload_parts(spark, uploads: DataFrame, staged: DataFrame, store: Store, ove
     written = listing.join(back, ["request_id", "out_url"]).select(
         "request_id", "bucket", "object_key", "part_number", F.col("length").alias("size"), "md5"
     )
-    failed = scope.join(complete, "request_id", "left_anti").select("request_id", F.lit("write_failed").alias("reason"))
-    return TransferResult(written, failed.unionByName(decision.where("reason is not null")))
+    return TransferResult(written, _refused(decision).unionByName(failed))
 
 
 def upload_concat(
@@ -448,11 +478,12 @@ def upload_concat(
         "request_id", "out_url", "staged_url", F.col("offset").alias("write_offset"),
         slice_bytes(F.col("content"), F.col("part_start"), F.col("part_size")).alias("data"),
     )
-    complete, published, _ = _write_and_publish(
+    complete, _, failed = _write_and_publish(
         plan, manifest, store, go, manifest.select("request_id", "staging_url"), None, overwrite
     )
-    back = sink.read_back(published.select("request_id", "out_url"), store)
-    summary = checked.select("request_id", "bucket", "key", "status").join(
+    back = sink.read_back(manifest.join(complete, "request_id", "left_semi"), store)
+    stopped = checked.join(failed.select("request_id", "reason"), "request_id", "left")
+    summary = stopped.select("request_id", "bucket", "key", F.coalesce("reason", "status").alias("status")).join(
         back.join(manifest.select("request_id", "parts"), "request_id"), "request_id", "left"
     )
     written = summary.select(
@@ -462,7 +493,7 @@ def upload_concat(
         "request_id", F.col("part_number").cast("int").alias("part_number"),
         F.md5(slice_bytes(F.col("content"), F.col("part_start"), F.col("part_size"))).alias("etag"),
     ).orderBy("request_id", "part_number")
-    return TransferResult(written, decision.filter(F.col("reason").isNotNull())), receipts
+    return TransferResult(written, _refused(decision).unionByName(failed)), receipts
 
 
 # -- staging recovery -------------------------------------------------------
@@ -496,11 +527,11 @@ def concat_parts(spark, staged: DataFrame, store: Store) -> DataFrame:
         "request_id", "folder", F.col("__target").alias("out_url"), F.col("__staged").alias("staged_url"),
         "length", "parts", F.col("__area").alias("staging_url"),
     ).checkpoint(eager=True)
-    _, published, _ = _write_and_publish(
+    complete, _, _ = _write_and_publish(
         plan, manifest, store, manifest.select("request_id"), manifest.select("request_id", "staging_url"),
         None, overwrite=True,
     )
-    back = sink.read_back(published.select("request_id", "out_url"), store)
+    back = sink.read_back(manifest.join(complete, "request_id", "left_semi"), store)
     return manifest.join(back.drop("length"), ["request_id", "out_url"]).select(
         "folder", F.col("out_url").alias("target"), F.col("parts").cast("long").alias("parts"), "length", "md5"
     )

@@ -7,6 +7,9 @@ can fill one file in parallel and a retried task rewrites the same bytes at
 the same place. Nothing is visible at ``out_url`` until :func:`publish`
 renames the staged file there, and only for requests whose every range was
 written. Payload bytes never pass through the driver.
+
+Where a filesystem refuses to read or write for one request, its rows return
+the ``error`` and all other requests go on.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import hashlib
 import os
 import shutil
 import uuid
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,6 +28,14 @@ from blobshift.sinks.store import Store
 _CHUNK = 8 << 20
 
 
+def attempt(step: Callable, *args) -> str | None:
+    """Take one request's step. A filesystem's error is returned as text, so that it stops no other request."""
+    try:
+        step(*args)
+    except OSError as error:
+        return f"{type(error).__name__}: {error}"
+
+
 def _pwrite_all(fd: int, data: bytes, offset: int) -> None:
     view = memoryview(data)
     while view:
@@ -32,69 +44,80 @@ def _pwrite_all(fd: int, data: bytes, offset: int) -> None:
         offset += n
 
 
+def _pread_all(fd: int, size: int, offset: int) -> bytes:
+    """Exactly ``size`` bytes at ``offset``."""
+    parts = []
+    while size:
+        data = os.pread(fd, size, offset)
+        if not data:
+            raise OSError(f"nothing to read at {offset}: the file is shorter than listed")
+        parts.append(data)
+        size, offset = size - len(data), offset + len(data)
+    return b"".join(parts)
+
+
 def write_ranges(plan: DataFrame, store: Store) -> DataFrame:
     """Write every range of ``plan`` into its staged file; one row per range written.
 
-    The result has ``request_id``, ``out_url``, ``staged_url`` and
-    ``written`` (bytes). It is lazy: an action on it performs the writes.
+    The result has ``request_id``, ``out_url``, ``staged_url``, ``written``
+    (bytes) and ``error``. It is lazy: an action on it performs the writes.
     """
 
+    def put(local: str, data: bytes, offset: int) -> None:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        fd = os.open(local, os.O_WRONLY | os.O_CREAT, 0o644)
+        try:
+            _pwrite_all(fd, data, offset)
+        finally:
+            os.close(fd)
+
     def write(batches):
         for pdf in batches:
-            written = []
-            for rid, staged, off, data in zip(
-                pdf["request_id"], pdf["staged_url"], pdf["write_offset"], pdf["data"]
-            ):
-                local = store.path(staged, rid)
-                os.makedirs(os.path.dirname(local), exist_ok=True)
-                fd = os.open(local, os.O_WRONLY | os.O_CREAT, 0o644)
-                try:
-                    _pwrite_all(fd, bytes(data), int(off))
-                finally:
-                    os.close(fd)
-                written.append(len(data))
-            yield pd.DataFrame(
-                {
-                    "request_id": pdf["request_id"],
-                    "out_url": pdf["out_url"],
-                    "staged_url": pdf["staged_url"],
-                    "written": pd.Series(written, dtype="int64"),
-                }
+            errors = [
+                attempt(put, store.path(staged, rid), bytes(data), int(off))
+                for rid, staged, off, data in zip(pdf["request_id"], pdf["staged_url"], pdf["write_offset"], pdf["data"])
+            ]
+            written = [0 if e else len(data) for e, data in zip(errors, pdf["data"])]
+            yield pdf[["request_id", "out_url", "staged_url"]].assign(
+                written=pd.Series(written, dtype="int64"), error=pd.Series(errors, dtype=object)
             )
 
     return plan.select("request_id", "out_url", "staged_url", "write_offset", "data").mapInPandas(
-        write, "request_id long, out_url string, staged_url string, written long"
+        write, "request_id long, out_url string, staged_url string, written long, error string"
     )
 
 
-def publish(files: DataFrame, store: Store, overwrite: bool = False) -> DataFrame:
+def publish(
+    files: DataFrame, store: Store, overwrite: bool = False, report: bool = False, inside_folders: bool = False
+) -> DataFrame:
     """Move staged files into place, one task per slice of files.
 
     ``files`` has ``request_id``, ``out_url``, ``staged_url`` (null for a
     file that has no bytes) and ``length``. Each staged file is truncated to
     ``length`` and renamed onto ``out_url``; an empty output, which has no
-    ranges, is created. Returns (request_id, out_url, published).
+    ranges, is created. Returns (request_id, out_url, error). Errors raise
+    unless ``report`` is on. A file whose name is taken by a folder is an error,
+    or goes inside that folder (see ``Store.file``) with ``inside_folders``.
 
     A task can run again after it has renamed files. It leaves a note beside
     each staged file first, so the second run knows its own output and accepts
     it. A staged file that is missing without a note raises.
     """
 
+    def place(rid: int, out: str, staged: str | None, length: int) -> None:
+        store.check_open(out)
+        staged_path = store.path(staged, rid) if isinstance(staged, str) else None
+        target = store.file(out, rid) if inside_folders else store.path(out, rid)
+        _publish_one(staged_path, target, int(length), overwrite)
+
     def move(batches):
         for pdf in batches:
-            ok = []
-            for rid, out, staged, length in zip(
-                pdf["request_id"], pdf["out_url"], pdf["staged_url"], pdf["length"]
-            ):
-                staged_path = store.path(staged, rid) if isinstance(staged, str) else None
-                _publish_one(staged_path, store.path(out, rid), int(length), overwrite)
-                ok.append(True)
-            yield pd.DataFrame(
-                {"request_id": pdf["request_id"], "out_url": pdf["out_url"], "published": pd.Series(ok, dtype=bool)}
-            )
+            rows = pdf[["request_id", "out_url", "staged_url", "length"]].itertuples(index=False)
+            errors = [attempt(place, *row) if report else place(*row) for row in rows]
+            yield pdf[["request_id", "out_url"]].assign(error=pd.Series(errors, dtype=object))
 
     return files.select("request_id", "out_url", "staged_url", "length").mapInPandas(
-        move, "request_id long, out_url string, published boolean"
+        move, "request_id long, out_url string, error string"
     )
 
 
@@ -127,21 +150,25 @@ def _publish_one(staged: str | None, target: str, length: int, overwrite: bool)
         raise
 
 
-def publish_folders(folders: DataFrame, store: Store, overwrite: bool = False) -> None:
+def publish_folders(folders: DataFrame, store: Store, overwrite: bool = False) -> DataFrame:
     """Put finished folders in place, each by one rename, so that a reader never sees a mix of old and new.
 
     ``folders`` has ``request_id``, ``new_url``, ``out_url`` and ``former_url``.
     What is at ``out_url`` already is an error, or with ``overwrite`` moves to
     ``former_url`` as it is. A task can run again after it has placed a folder.
+    Returns (request_id, error); an action on it moves the folders.
     """
 
+    def place(rid: int, new: str, out: str, former: str) -> None:
+        store.check_open(out)
+        _place_folder(*[store.path(u, rid) for u in (new, out, former)], overwrite)
+
     def move(batches):
         for pdf in batches:
-            for rid, *urls in pdf[["request_id", "new_url", "out_url", "former_url"]].itertuples(index=False):
-                _place_folder(*[store.path(u, rid) for u in urls], overwrite)
-            yield pdf[["request_id"]]
+            rows = pdf[["request_id", "new_url", "out_url", "former_url"]].itertuples(index=False)
+            yield pdf[["request_id"]].assign(error=pd.Series([attempt(place, *row) for row in rows], dtype=object))
 
-    run(folders.mapInPandas(move, "request_id long"))
+    return folders.mapInPandas(move, "request_id long, error string")
 
 
 def _place_folder(new: str, target: str, former: str, overwrite: bool) -> None:
@@ -158,20 +185,19 @@ def _place_folder(new: str, target: str, former: str, overwrite: bool) -> None:
     os.rename(new, target)
 
 
-def write_markers(markers: DataFrame, store: Store) -> None:
-    """Create an empty marker file at each (request_id, out_url)."""
+def write_markers(markers: DataFrame, store: Store) -> DataFrame:
+    """Create an empty marker file at each (request_id, out_url). Returns (request_id, error), lazily."""
+
+    def touch(local: str) -> None:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        open(local, "wb").close()
 
-    def touch(batches):
+    def write(batches):
         for pdf in batches:
-            for rid, out in zip(pdf["request_id"], pdf["out_url"]):
-                target = store.path(out, rid)
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                open(target, "wb").close()
-            yield pdf[["request_id"]]
+            errors = [attempt(touch, store.path(out, rid)) for rid, out in zip(pdf["request_id"], pdf["out_url"])]
+            yield pdf[["request_id"]].assign(error=pd.Series(errors, dtype=object))
 
-    markers.select("request_id", "out_url").mapInPandas(touch, "request_id long").write.format("noop").mode(
-        "overwrite"
-    ).save()
+    return markers.select("request_id", "out_url").mapInPandas(write, "request_id long, error string")
 
 
 def remove_staging(folders: DataFrame, store: Store) -> None:
@@ -254,6 +280,58 @@ def read_back(files: DataFrame, store: Store) -> DataFrame:
     )
 
 
+def range_digests(ranges: DataFrame, store: Store) -> DataFrame:
+    """The MD5 of each range of published files, read in parallel with positional reads.
+
+    ``ranges`` has (request_id, out_url, write_offset, part_size); ``md5`` is
+    null where that range can't be read in full.
+    """
+
+    def digest(path: str, offset: int, size: int, into) -> None:
+        fd = os.open(path, os.O_RDONLY)
+        try:
+            for done in range(0, size, _CHUNK):
+                into.update(_pread_all(fd, min(_CHUNK, size - done), offset + done))
+        finally:
+            os.close(fd)
+
+    def read(batches):
+        for pdf in batches:
+            sums = []
+            for rid, out, offset, size in pdf.itertuples(index=False):
+                md5 = hashlib.md5()
+                error = attempt(digest, store.file(out, rid), int(offset), int(size), md5)
+                sums.append(None if error else md5.hexdigest())
+            yield pdf.assign(md5=pd.Series(sums, dtype=object))
+
+    return ranges.select("request_id", "out_url", "write_offset", "part_size").mapInPandas(
+        read, "request_id long, out_url string, write_offset long, part_size long, md5 string"
+    )
+
+
+def set_aside(files: DataFrame, store: Store) -> DataFrame:
+    """Move each file from ``out_url`` to ``aside_url``. Returns (request_id, out_url, error), lazily.
+
+    A task can run again after it has moved a file.
+    """
+
+    def put(rid: int, out: str, aside: str) -> None:
+        source, target = store.file(out, rid), store.path(aside, rid)
+        if not os.path.exists(source) and os.path.exists(target):
+            return
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        os.rename(source, target)
+
+    def move(batches):
+        for pdf in batches:
+            errors = [attempt(put, *row) for row in pdf.itertuples(index=False)]
+            yield pdf[["request_id", "out_url"]].assign(error=pd.Series(errors, dtype=object))
+
+    return files.select("request_id", "out_url", "aside_url").mapInPandas(
+        move, "request_id long, out_url string, error string"
+    )
+
+
 def run(df: DataFrame) -> None:
     """Execute ``df`` for its side effects without collecting anything."""
     df.write.format("noop").mode("overwrite").save()
@@ -265,47 +343,45 @@ def copy_ranges(plan: DataFrame, source: Store, target: Store) -> DataFrame:
     ``plan`` has ``request_id``, ``src_url``, ``src_offset``, ``part_size``,
     ``out_url``, ``staged_url`` and ``write_offset``. Each task reads its
     ranges with positional reads in 8 MiB chunks and writes them at their
-    offsets into the staged files; a short read fails the task. Returns
-    (request_id, out_url, staged_url, write_offset, written, md5) per range,
+    offsets into the staged files; a short read is an error. Returns
+    (request_id, out_url, staged_url, write_offset, written, md5, error) per range,
     the MD5 being that of the range's bytes (a multipart part's ETag).
     """
 
+    def copy_one(src: str, start: int, size: int, local: str, offset: int, digest) -> None:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        rfd = os.open(src, os.O_RDONLY)
+        try:
+            wfd = os.open(local, os.O_WRONLY | os.O_CREAT, 0o644)
+            try:
+                for done in range(0, size, _CHUNK):
+                    chunk = _pread_all(rfd, min(_CHUNK, size - done), start + done)
+                    _pwrite_all(wfd, chunk, offset + done)
+                    digest.update(chunk)
+            finally:
+                os.close(wfd)
+        finally:
+            os.close(rfd)
+
     def copy(batches):
         for pdf in batches:
-            written, sums = [], []
-            for rid, src, soff, n, staged, woff in zip(
+            sums, errors = [], []
+            for rid, src, start, size, staged, offset in zip(
                 pdf["request_id"], pdf["src_url"], pdf["src_offset"], pdf["part_size"],
                 pdf["staged_url"], pdf["write_offset"],
             ):
-                n, soff, woff = int(n), int(soff), int(woff)
-                local = target.path(staged, rid)
-                os.makedirs(os.path.dirname(local), exist_ok=True)
-                h = hashlib.md5()
-                rfd = os.open(source.file(src, rid), os.O_RDONLY)
-                wfd = os.open(local, os.O_WRONLY | os.O_CREAT, 0o644)
-                try:
-                    done = 0
-                    while done < n:
-                        chunk = os.pread(rfd, min(_CHUNK, n - done), soff + done)
-                        if not chunk:
-                            raise IOError(f"short read of {src} at {soff + done}: source shrank")
-                        _pwrite_all(wfd, chunk, woff + done)
-                        h.update(chunk)
-                        done += len(chunk)
-                finally:
-                    os.close(rfd)
-                    os.close(wfd)
-                written.append(n)
-                sums.append(h.hexdigest())
-            yield pd.DataFrame(
-                {
-                    "request_id": pdf["request_id"], "out_url": pdf["out_url"], "staged_url": pdf["staged_url"],
-                    "write_offset": pdf["write_offset"].astype("int64"),
-                    "written": pd.Series(written, dtype="int64"), "md5": pd.Series(sums, dtype=object),
-                }
+                digest = hashlib.md5()
+                paths = source.file(src, rid), target.path(staged, rid)
+                errors.append(attempt(copy_one, paths[0], int(start), int(size), paths[1], int(offset), digest))
+                sums.append(None if errors[-1] else digest.hexdigest())
+            failed = pd.Series(errors, dtype=object)
+            yield pdf[["request_id", "out_url", "staged_url"]].assign(
+                write_offset=pdf["write_offset"].astype("int64"),
+                written=pdf["part_size"].astype("int64").where(failed.isna(), 0),
+                md5=pd.Series(sums, dtype=object), error=failed,
             )
 
     cols = ["request_id", "src_url", "src_offset", "part_size", "out_url", "staged_url", "write_offset"]
     return plan.select(*cols).mapInPandas(
-        copy, "request_id long, out_url string, staged_url string, write_offset long, written long, md5 string"
+        copy, "request_id long, out_url string, staged_url string, write_offset long, written long, md5 string, error string"
     )

@@ -18,6 +18,7 @@ this so that one request never sees another's output.
 
 from __future__ import annotations
 
+import errno
 import os
 import re
 from dataclasses import dataclass
@@ -57,8 +58,18 @@ def _from_disk(names: list[str]) -> str:
 
 @dataclass(frozen=True)
 class Store:
+    """See the module. ``read_only`` names filesystems (``scheme://authority``) where nothing may be published for
+    now, as during maintenance. Reading from them and staging on them still works."""
+
     root: str
     per_request: bool = False
+    read_only: frozenset[str] = frozenset()
+
+    def check_open(self, url: str) -> None:
+        """Raise if nothing may be published at ``url``."""
+        filesystem = "://".join(_URL.match(url).groups()[:2])
+        if filesystem in self.read_only:
+            raise OSError(errno.EROFS, "read-only filesystem", filesystem)
 
     def path(self, url: str, request_id: int | None = None) -> str:
         """Where ``url`` is written. No URL leads outside ``root``."""

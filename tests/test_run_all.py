@@ -5,7 +5,7 @@ import os
 from types import SimpleNamespace
 
 from blobshift.operators.verify import verify_download
-from blobshift.plans.dispatch import run_all
+from blobshift.plans.dispatch import outcomes, run_all
 from blobshift.sinks import tables
 from tests.chain import NOW
 
@@ -45,6 +45,36 @@ def test_results_quarantine_failures_and_receipts(spark, scratch):
     assert rows("receipts", "request_id", "part_number", "etag") == [(4, 1, hashlib.md5(b"hello").hexdigest())]
 
 
+def test_one_closed_filesystem_stops_only_its_own_downloads(spark, scratch):
+    asked = [
+        (1, "s3://b/one", "hdfs://closed/one", True),
+        (2, "s3://b/one", "hdfs://closed/parts", False),
+        (3, "s3://b/dir", "hdfs://closed/dir", False),
+        (4, "s3://b/dir", "hdfs://open/dir", False),
+        (5, "s3://b/one", "hdfs://open/one", False),
+        (6, "hdfs://closed/up", "s3://b/up", True),
+        (7, "hdfs://closed/none", "s3://b/none", False),
+        (8, "s3://b/gone", "hdfs://closed/gone", True),
+    ]
+    t = SimpleNamespace(
+        transfer_requests=spark.createDataFrame([(i, NOW, None, s, d, c, None, None) for i, s, d, c in asked], REQUEST),
+        object_listing=spark.createDataFrame(
+            [("b", k, 3, '"e"', NOW, NOW, "STANDARD") for k in ["one", "dir/x", "dir/y/z", "gone"]], OBJECT),
+        object_bytes=spark.createDataFrame([("b", k, bytearray(b"abc"), NOW) for k in ["one", "dir/x", "dir/y/z"]], FETCHED),
+        staged_files=spark.createDataFrame([("hdfs://closed/up", 5, 1 << 26, 3, NOW, bytearray(b"hello"))], STAGED),
+    )
+    run_all(spark, t, scratch, frozenset(["hdfs://closed"]))
+    assert {r.request_id: (r.status, r.files, r.bytes) for r in outcomes(spark, scratch).collect()} == {
+        1: ("target_failed", 0, 0), 2: ("target_failed", 0, 0), 3: ("target_failed", 0, 0), 4: ("done", 3, 6),
+        5: ("done", 2, 3), 6: ("done", 1, 5), 7: ("done", 1, 0), 8: ("refused", 0, 0)}
+    at = lambda n: os.walk(f"{scratch}/store/request-{n}/hdfs/closed")
+    staged = {n: sorted(f for folder, _, files in at(n) for f in files if ".parts" in folder and not f.endswith(".publishing")) for n in (1, 2, 3)}
+    assert staged == {1: ["one"], 2: ["_SUCCESS", "part-00000"], 3: ["_SUCCESS", "x", "z"]}
+    assert not any(files for n in (1, 2, 3) for folder, _, files in at(n) if ".parts" not in folder)
+    (error,) = tables.read_latest(spark, os.path.join(scratch, "failed/download_dir_files")).collect()
+    assert (error.request_id, error.reason) == (3, "target_failed") and "read-only" in error.error
+
+
 def test_a_part_is_extra_only_without_a_range_of_its_number(spark):
     requests = spark.createDataFrame(
         [(1, "b", "k", "hdfs://n:1/out", False, 2)],

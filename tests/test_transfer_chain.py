@@ -140,8 +140,10 @@ def test_failed_task_publishes_nothing(spark, store):
     os.makedirs(os.path.dirname(blocker), exist_ok=True)
     with open(blocker, "wb") as fh:
         fh.write(b"not ours")
-    with pytest.raises(Exception):
-        download(spark, store, 1, "obj", "out", True, "download_file_concat")
+    res = download(spark, store, 1, "obj", "out", True, "download_file_concat")
+    (failed,) = res.failed.collect()
+    assert (failed.request_id, failed.reason) == (1, "write_failed") and "out.parts" in failed.error
+    assert res.written.count() == 0
     assert not os.path.exists(store.path(f"hdfs://{NN}/out"))
     with open(blocker, "rb") as fh:
         assert fh.read() == b"not ours"
@@ -153,8 +155,10 @@ def test_failed_publish_keeps_the_staged_file(spark, store):
     # a non-empty folder where the joined file must appear makes publishing fail
     target = store.path(f"hdfs://{NN}/dest")
     os.makedirs(os.path.join(target, "occupied"))
-    with pytest.raises(Exception):
-        download(spark, store, 1, "obj", "dest", True, "download_file_concat", 1 * MIB, 1 * MIB, overwrite=True)
+    res = download(spark, store, 1, "obj", "dest", True, "download_file_concat", 1 * MIB, 1 * MIB, overwrite=True)
+    (failed,) = res.failed.collect()
+    assert (failed.request_id, failed.reason) == (1, "target_failed") and failed.error
+    assert res.written.count() == 0
     staging = store.path(f"hdfs://{NN}/dest.parts")
     staged = [os.path.join(d, n) for d, _, names in os.walk(staging) for n in names]
     assert len(staged) == 1
