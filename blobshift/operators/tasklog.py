@@ -6,7 +6,7 @@ runs that stopped; every report first keeps each event once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blobshift.functions.times import seconds_between, utc_date
@@ -103,6 +103,11 @@ def straggler_tasks(events: DataFrame, factor: float = 3.0) -> DataFrame:
     )
 
 
+def host_of(executor: Column) -> Column:
+    """The host in an executor's name, which is what follows its first '@', or all of it."""
+    return F.when(executor.contains("@"), F.regexp_extract(executor, r"(?s)^[^@]*@(.*)$", 1)).otherwise(executor)
+
+
 def retry_report(events: DataFrame) -> DataFrame:
     ev = unique_events(events).filter(F.col("executor").isNotNull())
     stats = ev.groupBy("executor").agg(
@@ -110,12 +115,9 @@ def retry_report(events: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "task_failed").alias("failures"),
         F.count_if((F.col("kind") == "task_start") & (F.col("attempt") > 1)).alias("retries"),
     )
-    host = F.when(
-        F.col("executor").contains("@"), F.regexp_extract("executor", r"(?s)^[^@]*@(.*)$", 1)
-    ).otherwise(F.col("executor"))
     return stats.select(
         "executor",
-        host.alias("host"),
+        host_of(F.col("executor")).alias("host"),
         F.col("starts").cast("long").alias("starts"),
         F.col("failures").cast("long").alias("failures"),
         F.col("retries").cast("long").alias("retries"),

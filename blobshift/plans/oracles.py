@@ -59,6 +59,10 @@ REPORT_JOBS = {
     "receipt_etag_check": reports.receipt_etag_check,
     "endpoint_traffic": reports.endpoint_traffic,
     "round_trip_check": reports.round_trip_check,
+    "run_scaling": reports.run_scaling,
+    "transfer_cost_by_bucket": reports.transfer_cost_by_bucket,
+    "destination_conflicts": reports.destination_conflicts,
+    "endpoint_defaults": reports.endpoint_defaults,
 }
 
 

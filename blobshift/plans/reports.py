@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blobshift.operators import fetched, inventory, receipts, requests, staging, tasklog, verify
+from blobshift.operators import destinations, fetched, inventory, receipts, requests, staging, tasklog, usage, verify
 from blobshift.operators.ranges import split_ranges
 from blobshift.settings import DEFAULT_PART_SIZE
 from blobshift.sources.tables import Tables
@@ -356,3 +356,29 @@ def round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("source_kind") == "file"
     )
     return verify.round_trip_check(requests.accepted_uploads(routed), files, t.object_bytes, t.staged_files)
+
+
+def run_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: hosts, tasks copying at once, and the copy rate of each host."""
+    return usage.run_scaling(Tables(spark, tables_dir).task_events)
+
+
+def transfer_cost_by_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and task-seconds per month, source bucket and storage class."""
+    t = Tables(spark, tables_dir)
+    depths = _depths(t)
+    return usage.transfer_cost(t.task_events, _classified(t, depths), _current(t, ("size", "storage_class")), depths)
+
+
+def destination_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted requests whose destinations coincide or lie inside one another."""
+    return destinations.destination_conflicts(_routed(Tables(spark, tables_dir)))
+
+
+def endpoint_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks and raw bytes of each download by its filesystem's own defaults."""
+    t = Tables(spark, tables_dir)
+    depths = _depths(t)
+    return destinations.endpoint_defaults(_classified(t, depths), t.transfer_requests, _current(t), t.store_endpoints, depths).select(
+        "request_id", "authority", "block_size", "replication", "bytes", "blocks", "raw_bytes"
+    )

@@ -57,12 +57,14 @@ def transfer(
     overwrite: bool = False,
     source: Store | None = None,
     verify: bool = True,
+    md5: bool = False,
 ) -> TransferResult:
     """Copy ``src`` to ``dst`` (s3 -> hdfs or hdfs -> s3) through mounted stores.
 
     ``store`` holds the destination and, unless ``source`` is given, the
-    source. Returns the written files (read back with length and MD5 when
-    ``verify`` is on) and, for a request that is refused or fails, raises ``TransferError``.
+    source. With ``verify``, every range is read back from the published files and compared with what was
+    read from the source, by many tasks for a large file. Returns the written files and, for a request that is refused or fails, raises ``TransferError``.
+    ``md5`` asks for the files' MD5s, for which one task reads each file from start to end; otherwise they are null.
     A destination that exists is refused unless ``overwrite`` is on. A folder
     is then replaced whole, and the former one kept under ``replaced://``.
     """
@@ -77,13 +79,13 @@ def transfer(
     if r["direction"] == "download":
         fs_url = r["fs_url"]
         root = fs_url[:-1] if fs_url.endswith("/") else fs_url
-        return _download(spark, store, source, request_id, s3_url, root, concat, p, b, run, overwrite, verify)
-    return _upload(spark, store, source, request_id, r["fs_url"], r["bucket"], r["key"], concat, p, run, overwrite, verify)
+        return _download(spark, store, source, request_id, s3_url, root, concat, p, b, run, overwrite, (verify, md5))
+    return _upload(spark, store, source, request_id, r["fs_url"], r["bucket"], r["key"], concat, p, run, overwrite, (verify, md5))
 
 
 def _listing(spark, source: Store, request_id: int, url: str, recursive: bool) -> DataFrame:
     roots = spark.createDataFrame([(request_id, url)], "request_id long, url string")
-    return list_under(roots, source, recursive).checkpoint(eager=True)
+    return list_under(roots, source, recursive)
 
 
 def spread_ranges(plan: DataFrame, n: int | None = None) -> DataFrame:
@@ -100,7 +102,17 @@ def spread_ranges(plan: DataFrame, n: int | None = None) -> DataFrame:
     return plan.repartition(n)
 
 
-def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify, n_ranges=None, parts=None):
+def _compare_ranges(written: DataFrame, store: Store) -> None:
+    """Raise if a range reads back from its published file in another way than it was read from the source."""
+    at = ["request_id", "out_url", "write_offset"]
+    back = sink.range_digests(written.withColumnRenamed("written", "part_size"), store).select(*at, F.col("md5").alias("back"))
+    wrong = written.join(back, at).where(~F.col("md5").eqNullSafe(F.col("back"))).first()
+    if wrong:
+        raise TransferError(f"request {wrong['request_id']}: {wrong['out_url']} differs from its source at {wrong['write_offset']}")
+
+
+def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, checks, n_ranges=None, parts=None):
+    verify, md5 = checks
     plan = spread_ranges(plan, n_ranges)
     complete, ranges_written, failed = _write_and_publish(
         plan, manifest, store, scope, staging, markers, overwrite, source
@@ -108,13 +120,15 @@ def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, v
     stopped = failed.first()
     if stopped:
         raise TransferError(f"request {stopped['request_id']}: {stopped['reason']}, {stopped['error']}")
+    if verify:
+        _compare_ranges(ranges_written, store)
     outs = manifest.join(complete, "request_id", "left_semi").select("request_id", "out_url")
     if markers is not None:
         outs = outs.unionByName(markers.join(complete, "request_id", "left_semi").select("request_id", "out_url"))
     outs, manifest = (d.withColumn("out_url", public_url(F.col("out_url"))) for d in (outs, manifest))
-    written_files = sink.read_back(outs, store) if verify else outs.join(
+    written_files = sink.read_back(outs, store) if md5 else outs.join(
         manifest.select("request_id", "out_url", "length"), ["request_id", "out_url"], "left"
-    ).withColumn("md5", F.lit(None).cast("string"))
+    ).na.fill(0, ["length"]).withColumn("md5", F.lit(None).cast("string"))
     receipts = None
     if parts is not None:
         # each part's ETag is the MD5 its copy task computed while writing it
@@ -128,7 +142,7 @@ def _finish(store, plan, manifest, scope, staging, markers, overwrite, source, v
     return TransferResult(files, failed, receipts)
 
 
-def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwrite, verify):
+def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwrite, checks):
     listing = _listing(spark, source, rid, s3_url, recursive=True)
     member = (F.col("rel") != "") & ~naming.is_marker(F.col("rel"))
     ranges_of = F.floor((F.col("size") + F.lit(p) - 1) / F.lit(p))
@@ -156,7 +170,7 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
             manifest = obj.select("request_id", F.lit(root).alias("out_url"), F.lit(staged).alias("staged_url"),
                                   F.col("size").alias("length"))
             staging = scope.select("request_id", F.lit(staging_url).alias("staging_url"))
-            return _finish(store, plan, manifest, scope, staging, None, overwrite, source, verify, n_ranges)
+            return _finish(store, plan, manifest, scope, staging, None, overwrite, source, checks, n_ranges)
         tmp = f"{root}.parts/{run}"
         name = naming.part_name(F.col("part_index"))
         plan = ranges.select("request_id", F.col("url").alias("src_url"), F.col("part_start").alias("src_offset"),
@@ -165,7 +179,7 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
         manifest = plan.select("request_id", "out_url", "staged_url", F.col("part_size").alias("length"))
         staging = scope.select("request_id", F.lit(tmp).alias("staging_url"))
         markers = scope.select("request_id", F.lit(root + "/_SUCCESS").alias("out_url"))
-        return _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify, n_ranges)
+        return _finish(store, plan, manifest, scope, staging, markers, overwrite, source, checks, n_ranges)
 
     numbered = number_within(objects, ["request_id"], ["rel"], size="size")
     if concat:
@@ -185,7 +199,7 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
         manifest = numbered.groupBy("request_id").agg(F.sum("size").cast("long").alias("length")).select(
             "request_id", F.lit(root).alias("out_url"), F.lit(staged).alias("staged_url"), "length")
         staging = scope.select("request_id", F.lit(staging_url).alias("staging_url"))
-        return _finish(store, plan, manifest, scope, staging, None, overwrite, source, verify, n_ranges)
+        return _finish(store, plan, manifest, scope, staging, None, overwrite, source, checks, n_ranges)
     tmp = f"{root}.parts/{run}"
     numbered = apart_from_folders(numbered, "rel")
     ranges = split_ranges(numbered, "size", p)
@@ -197,10 +211,10 @@ def _download(spark, store, source, rid, s3_url, root, concat, p, b, run, overwr
                                F.concat(F.lit(tmp + "/"), F.col("rel")).alias("staged_url"), F.col("size").alias("length"))
     staging = scope.select("request_id", F.lit(tmp).alias("staging_url"))
     markers = scope.select("request_id", F.lit(root + "/_SUCCESS").alias("out_url"))
-    return _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify, n_ranges)
+    return _finish(store, plan, manifest, scope, staging, markers, overwrite, source, checks, n_ranges)
 
 
-def _upload(spark, store, source, rid, fs_url, bucket, key, concat, p, run, overwrite, verify):
+def _upload(spark, store, source, rid, fs_url, bucket, key, concat, p, run, overwrite, checks):
     listing = _listing(spark, source, rid, fs_url, recursive=False)
     files = listing.filter(~naming.name_of(F.col("rel")).rlike(r"^[_.]") & (F.col("size") > 0))
     files = files.withColumn("src_url", F.when(F.col("rel") == "", F.col("url")).otherwise(F.concat_ws("/", "url", "rel")))
@@ -229,11 +243,11 @@ def _upload(spark, store, source, rid, fs_url, bucket, key, concat, p, run, over
                             F.col("offset").alias("write_offset"))
         manifest = scope.select("request_id", F.lit(out).alias("out_url"), F.lit(area + "/object").alias("staged_url"),
                                 F.lit(int(st["length"])).cast("long").alias("length"))
-        return _finish(store, plan, manifest, scope, staging, None, overwrite, source, verify, int(st["n"]), parts)
+        return _finish(store, plan, manifest, scope, staging, None, overwrite, source, checks, int(st["n"]), parts)
     name = naming.part_name(F.col("part_number"))
     plan = parts.select("request_id", "src_url", F.col("part_start").alias("src_offset"), "part_size",
                         F.concat(F.lit(f"s3://{bucket}/{key}/"), name).alias("out_url"),
                         F.concat(F.lit(area + "/"), name).alias("staged_url"), F.lit(0).cast("long").alias("write_offset"))
     manifest = plan.select("request_id", "out_url", "staged_url", F.col("part_size").alias("length"))
     markers = scope.select("request_id", F.lit(f"s3://{bucket}/{key}/_SUCCESS").alias("out_url"))
-    return _finish(store, plan, manifest, scope, staging, markers, overwrite, source, verify)
+    return _finish(store, plan, manifest, scope, staging, markers, overwrite, source, checks)

@@ -1,27 +1,33 @@
 """Objects and files in a mounted store, listed by Spark tasks.
 
-Listing runs inside tasks (one per requested root), so a prefix with many
-keys is walked on an executor rather than on the driver, and nothing is
-truncated.
+A task walks part of a tree. It hands back the folders that it doesn't get to,
+and these are dealt out again, so a prefix with many folders is listed by many
+tasks. Nothing is listed on the driver, and nothing is truncated.
 """
 
 from __future__ import annotations
 
 import os
+from collections import deque
 from collections.abc import Iterator
+from functools import reduce
 from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from blobshift.settings import shared_dir
 from blobshift.sinks.store import Store
 
 
-#: Files that a listing task holds at a time.
-ROWS = 10_000
+#: Files that a listing task holds at a time, and folders that it lists below each one it is given.
+ROWS, FOLDERS = 10_000, 100
 
+LISTED = "request_id long, url string, rel string, size long, folder string"
 
-def list_under(roots: DataFrame, store: Store, recursive: bool = True) -> DataFrame:
+
+def list_under(roots: DataFrame, store: Store, recursive: bool = True, folders: int = FOLDERS) -> DataFrame:
     """Files at or under each (request_id, url) root.
 
     Returns (request_id, url, rel, size): ``rel`` is '' when the root itself
@@ -29,22 +35,42 @@ def list_under(roots: DataFrame, store: Store, recursive: bool = True) -> DataFr
     only the root's direct children are listed. Empty files are kept.
     """
 
-    def found(base: str) -> Iterator[str]:
-        if os.path.isfile(base):
-            yield base
-        elif recursive:
-            for folder, _, names in os.walk(base):
-                yield from (os.path.join(folder, n) for n in names)
-        elif os.path.isdir(base):
-            with os.scandir(base) as entries:
-                yield from (e.path for e in entries if e.is_file())
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for roots in batches:
-            for rid, url in zip(roots["request_id"], roots["url"]):
+    def walk(start: str) -> Iterator[tuple[str, int | None]]:
+        """Files with their sizes, and folders left for others with None."""
+        if os.path.isfile(start):
+            yield start, os.path.getsize(start)
+            return
+        waiting = deque([start] if os.path.isdir(start) else [])
+        for _ in range(folders):
+            if not waiting:
+                return
+            with os.scandir(waiting.popleft()) as entries:
+                for entry in entries:
+                    if entry.is_file():
+                        yield entry.path, entry.stat().st_size
+                    elif recursive and entry.is_dir(follow_symlinks=False):
+                        waiting.append(entry.path)
+        yield from ((folder, None) for folder in waiting)
+
+    def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for given in batches:
+            for rid, url, folder in given[["request_id", "url", "folder"]].itertuples(index=False):
                 base = store.path(url, rid)
-                for files in batched(found(base), ROWS):
-                    names = ["" if f == base else store.relative_name(base, f) for f in files]
-                    yield pd.DataFrame({"request_id": rid, "url": url, "rel": names, "size": [os.path.getsize(f) for f in files]})
+                for found in batched(walk(folder or base), ROWS):
+                    yield pd.DataFrame({
+                        "request_id": rid, "url": url,
+                        "rel": [None if size is None else "" if path == base else store.relative_name(base, path) for path, size in found],
+                        "size": pd.array([size for _, size in found], dtype="Int64"),
+                        "folder": [path if size is None else None for path, size in found],
+                    })
 
-    return roots.select("request_id", "url").mapInPandas(walk, "request_id long, url string, rel string, size long")
+    shared_dir(roots.sparkSession)
+    tasks = 4 * roots.sparkSession.sparkContext.defaultParallelism
+    waiting, listed = roots.select("request_id", "url", F.lit(None).cast("string").alias("folder")), []
+    while True:
+        found = waiting.mapInPandas(list_folders, LISTED).checkpoint(eager=True)
+        listed.append(found.where("folder is null"))
+        waiting = found.where("folder is not null")
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, listed).drop("folder")
+        waiting = waiting.repartition(tasks)
