@@ -12,16 +12,14 @@ def latest_fetch(object_bytes: DataFrame, with_content: bool = True) -> DataFram
     """Per (bucket, key) the row with the latest ``fetched_at``.
 
     Adds ``length`` (null when the fetch found the object gone). Without
-    content, only length and md5 travel through the shuffle.
+    content, only lengths travel through the shuffle and the bytes aren't hashed.
     """
-    payload = [
-        F.octet_length("content").cast("long").alias("length"),
-        F.md5("content").alias("md5"),
-        F.col("fetched_at"),
-    ]
-    if with_content:
-        payload.append(F.col("content"))
-    latest = F.max_by(F.struct(*payload), "fetched_at")
+    length = F.octet_length("content").cast("long")
+    if not with_content:
+        return object_bytes.groupBy("bucket", "key").agg(
+            F.max_by(length, "fetched_at").alias("length"), F.max("fetched_at").alias("fetched_at")
+        )
+    latest = F.max_by(F.struct(length.alias("length"), "fetched_at", "content"), "fetched_at")
     return object_bytes.groupBy("bucket", "key").agg(latest.alias("__f")).select("bucket", "key", "__f.*")
 
 

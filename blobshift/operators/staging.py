@@ -96,16 +96,19 @@ def upload_sources(uploads: DataFrame, staged: DataFrame, with_content: bool = F
     """Source files of each upload: the file at ``src``, else its direct children.
 
     Names starting with '_' or '.' are skipped. Adds ``path`` and ``length``
-    (and ``content`` when asked) to each upload row.
+    (and ``content`` when asked) to each upload row. Files are found by their
+    names and lengths alone; the content then joins once, by path, so a folder
+    with many files spreads over many tasks.
     """
-    cols = ["path", "length"] + (["content"] if with_content else [])
-    files = with_names(staged.select(*cols)).filter(~F.col("name").rlike(r"^[_.]"))
+    files = with_names(staged.select("path", "length")).filter(~F.col("name").rlike(r"^[_.]"))
     req = uploads.select("request_id", "fs_url", "bucket", "key", "part_size", "block_size", "concat")
     exact = req.join(files.drop("folder", "name"), req["fs_url"] == files["path"])
     children = req.join(files.drop("name"), req["fs_url"] == files["folder"]).drop("folder")
     has_exact = exact.select("request_id").distinct()
-    children = children.join(has_exact, "request_id", "left_anti")
-    return exact.unionByName(children)
+    found = exact.unionByName(children.join(has_exact, "request_id", "left_anti"))
+    if with_content:
+        return found.join(staged.select("path", "content"), "path")
+    return found
 
 
 def drop_empty_parts(sources: DataFrame) -> DataFrame:

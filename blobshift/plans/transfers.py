@@ -382,13 +382,14 @@ def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, obje
 def upload_parts_plan(uploads: DataFrame, staged: DataFrame) -> DataFrame:
     """Parts of each upload: non-hidden, non-empty source files cut at the part
     size, numbered 1, 2, ... in (path, part_start) order; parts never span files."""
-    files = upload_sources(uploads, staged, with_content=True).filter(F.col("length") > 0)
+    files = upload_sources(uploads, staged).filter(F.col("length") > 0)
     ranges = split_ranges(files, F.col("length"), F.col("part_size"))
     meta = ranges.select("request_id", "path", "part_start", "part_size")
     numbered = number_within(meta, ["request_id"], ["path", "part_start"], size="part_size")
     numbered = numbered.withColumn("part_number", F.col("ordinal") + 1)
-    # the content joins last, once per file, and is sliced where it arrives
-    return numbered.join(files.select("request_id", "path", "content", "bucket", "key"), ["request_id", "path"])
+    # the content joins last, by path, and is sliced where it arrives
+    named = numbered.join(uploads.select("request_id", "bucket", "key"), "request_id")
+    return named.join(staged.select("path", "content"), "path")
 
 
 def _upload_decisions(uploads: DataFrame, reason: F.Column, store: Store, overwrite: bool) -> DataFrame:
