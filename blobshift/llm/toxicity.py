@@ -4,9 +4,10 @@ A document is compared with labelled ones by the cosine of their TF-IDF
 vectors. The nearest vote on it, each with the weight of its similarity, and
 are returned as evidence.
 
-The examples are held in an inverted index whose lists are cut into blocks. The
-largest weight that each term has in a block bounds how similar an example in
-it can be, so that most blocks are never read and the nearest are still exact.
+The examples are held in an inverted index. The lists of rare terms are short and
+are read first. Those of common terms are cut into blocks: the largest weight
+that each has in a block bounds what it can add to an example there. Blocks that
+can't hold one of the nearest are left out, and the nearest are still exact.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -23,29 +25,47 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 
-#: Labelled documents to learn from, terms to compare by, and neighbours that vote.
-EXAMPLES, TERMS, NEIGHBOURS = 20_000, 500, 25
-#: A term is how a word begins, so that endings and compounds count as one: its first 3 to 6 letters.
+#: Labelled documents to learn from, telling terms among their words, and neighbours that vote.
+EXAMPLES, TELLING, NEIGHBOURS = 10_000, 500, 25
+#: Telling terms are beginnings of words, so that endings and compounds count as one: the first 3 to 6 letters.
 STEMS = (3, 4, 5, 6)
-#: What the shortest beginning of a term stands for where it is no term itself.
-NO_TERM = 1 << 30
-#: A term counts if its link with the label is beyond chance (chi-squared of 25: one in a million)
+#: A term is telling if its link with the label is beyond chance (chi-squared of 25: one in a million)
 #: and toxic examples are this many times as common where it occurs.
 LEAST_CHI2, LEAST_LIFT = 25, 3
+#: How much more a telling term weighs than another as rare.
+EMPHASIS = 30
 #: Votes that the overall share of toxic examples has beside the neighbours'.
 PRIOR_WEIGHT = 0.2
 
-BLOCK = 64
+#: Entries in a block, blocks that are read before the others' bounds are checked, and how many terms count as common.
+BLOCK, FIRST, COMMON = 64, 4, 512
+#: Documents that are compared at once.
+TOGETHER = 64
+COUNTS = np.dtype([("term", "<i4"), ("n", "<i4")])
 SCORE = "score double, evidence array<struct<example: bigint, toxic: double, similarity: double>>"
 
 
+def telling_term(word: str, terms: dict[str, int]) -> int | None:
+    """The most telling of a word's beginnings, which has the smallest number. Their keys in ``terms`` end in ``*``."""
+    return min((terms[s] for k in STEMS if (s := word[:k] + "*") in terms), default=None)
+
+
 def counts_of(text: str | None, terms: dict[str, int]) -> Counter:
-    """How often each term occurs. A word counts for the most telling of its terms, which has the smallest number."""
+    """How often each term occurs. Words of the examples have a term each, and others count if they begin in a telling way."""
     out: Counter = Counter()
     for word, n in Counter(WORD.findall((text or "").lower())).items():
-        if word[: STEMS[0]] in terms:
-            out[min(terms[s] for k in STEMS if (s := word[:k]) in terms)] += n
-    return Counter({t: n for t, n in out.items() if t < NO_TERM})
+        term = terms.get(word)
+        if term is None:
+            term = telling_term(word, terms)
+        if term is not None:
+            out[term] += n
+    return out
+
+
+def _ranges(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """All numbers from each ``start`` up to its ``stop``, one range after the other."""
+    sizes = stop - start
+    return np.repeat(stop - sizes.cumsum(), sizes) + np.arange(sizes.sum())
 
 
 @dataclass
@@ -57,10 +77,12 @@ class Index:
     ids: np.ndarray  # an entry's smallest doc_id
     toxic: np.ndarray
     copies: np.ndarray
-    start: np.ndarray  # by term and block: where the block's part of the term's list starts
+    first: np.ndarray  # by term: where its list starts; those of common terms are empty here
     entry: np.ndarray
     weight: np.ndarray
-    most: np.ndarray  # by term and block: the largest weight
+    common: np.ndarray  # by term: its column in the next two, or -1
+    lists: np.ndarray  # by block, entry in it and column: the weight
+    most: np.ndarray  # by column and block: the largest weight
     prior: float
     without_terms: float
 
@@ -69,65 +91,88 @@ class Index:
         weights = (1 + np.log(np.array([counts[t] for t in terms.tolist()], dtype=float))) * self.idf[terms]
         return terms, weights / np.sqrt((weights**2).sum())
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` most similar entries and their cosines, blocks read in the order of their bounds."""
-        bounds = weights @ self.most[terms]
-        found, cosines, kth = np.zeros(0, dtype="int64"), np.zeros(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= kth or bounds[block] <= 0:
-                break
-            sums = np.zeros(BLOCK)
-            for t, w in zip(terms, weights, strict=True):
-                a, b = self.start[t, block], self.start[t, block + 1]
-                sums[self.entry[a:b] - block * BLOCK] += w * self.weight[a:b]
-            hit = np.flatnonzero(sums)
-            found, cosines = np.concatenate([found, hit + block * BLOCK]), np.concatenate([cosines, sums[hit]])
-            if len(found) > k:
-                top = np.lexsort((found, -cosines))[:k]
-                found, cosines = found[top], cosines[top]
-            if len(found) == k:
-                kth = cosines.min()
-        order = np.lexsort((found, -cosines))
-        return found[order], cosines[order]
-
-    def score(self, counts: Counter) -> tuple[float, list[dict]]:
-        if not counts:
-            return self.without_terms, []
-        entries, cosines = self.nearest(*self.vector(counts), NEIGHBOURS)
-        votes = cosines**2 * np.minimum(self.copies[entries], NEIGHBOURS)
-        score = (votes @ self.toxic[entries] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
-        evidence = [
-            {"example": int(self.ids[e]), "toxic": float(self.toxic[e]), "similarity": float(c)}
-            for e, c in zip(entries[:3], cosines[:3], strict=True)
-        ]
-        return float(score), evidence
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the ``k`` most similar entries and their cosines.
+
+        The most promising blocks are read first; of the others, only those whose bound reaches a kth cosine by then.
+        """
+        cosines = np.zeros((len(vectors), self.lists.shape[0] * BLOCK), dtype="float32")
+        common = np.zeros((len(vectors), len(self.most)), dtype="float32")
+        for i, (terms, weights) in enumerate(vectors):
+            column = self.common[terms]
+            common[i, column[column >= 0]] = weights[column >= 0]
+            start, stop = self.first[terms[column < 0]], self.first[terms[column < 0] + 1]
+            at = _ranges(start, stop)
+            cosines[i] = np.bincount(self.entry[at], np.repeat(weights[column < 0], stop - start) * self.weight[at], minlength=cosines.shape[1])
+        by_block = cosines.reshape(len(vectors), -1, BLOCK)
+        bounds = (by_block.max(axis=2) + common @ self.most) * (1 + 1e-5)
+        done = np.zeros(bounds.shape[1], dtype=bool)
+
+        def read(blocks: np.ndarray) -> None:
+            lists = self.lists[blocks]
+            by_block[:, blocks] += (common @ lists.reshape(-1, common.shape[1]).T).reshape(len(vectors), -1, BLOCK)
+            done[blocks] = True
+
+        read(np.unique(np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST]))
+        seen = by_block[:, done].reshape(len(vectors), -1)
+        kth = np.partition(seen, -k, axis=1)[:, -k] if seen.shape[1] >= k else np.zeros(len(vectors))
+        read(np.flatnonzero((bounds >= kth[:, None]).any(axis=0) & ~done))
+        by_block[:, ~done] = 0
+        out = []
+        for row in cosines:
+            least = np.partition(row, -k)[-k] if len(row) > k else 0
+            found = np.flatnonzero((row >= least) & (row > 0))
+            found = found[np.lexsort((found, -row[found]))[:k]]
+            out.append((found, row[found].astype(float)))
+        return out
+
+    def score(self, counts: list[Counter]) -> list[tuple[float, list[dict]]]:
+        """The score of each document and its evidence."""
+        known = [i for i, c in enumerate(counts) if c]
+        out: list[tuple[float, list[dict]]] = [(self.without_terms, [])] * len(counts)
+        for some in batched(known, TOGETHER):
+            for i, (entries, cosines) in zip(some, self.nearest([self.vector(counts[i]) for i in some], NEIGHBOURS), strict=True):
+                votes = cosines**2 * np.minimum(self.copies[entries], NEIGHBOURS)
+                score = (votes @ self.toxic[entries] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
+                out[i] = float(score), [
+                    {"example": int(self.ids[e]), "toxic": float(self.toxic[e]), "similarity": float(c)}
+                    for e, c in zip(entries[:3], cosines[:3], strict=True)
+                ]
+        return out
 
 
 def _build(examples: pd.DataFrame, terms: dict[str, int], idf: np.ndarray) -> Index:
-    """``examples`` has doc_id, toxic and counts (term numbers and how often each occurs)."""
-    groups: dict[tuple, list] = {}
+    """``examples`` has doc_id, toxic and counts, arrays of ``COUNTS`` in the order of terms."""
+    groups: dict[bytes, list] = {}
     for doc_id, toxic, counts in examples.itertuples(index=False):
-        groups.setdefault(tuple((c["term"], c["n"]) for c in counts), []).append((doc_id, toxic))
+        groups.setdefault(counts.tobytes(), []).append((doc_id, toxic))
     prior = float(examples["toxic"].mean()) if len(examples) else 0.0
-    plain = [toxic for _, toxic in groups.pop((), [])]
+    plain = [toxic for _, toxic in groups.pop(b"", [])]
     index = Index(
-        terms, idf, *[np.zeros(0)] * 7, prior=prior, without_terms=(sum(plain) + prior) / (len(plain) + 1)
+        terms, idf, *[np.zeros(0)] * 9, prior=prior, without_terms=(sum(plain) + prior) / (len(plain) + 1)
     )
-    vectors = [(index.vector(Counter(dict(key))), found) for key, found in groups.items()]
-    vectors.sort(key=lambda v: (v[0][0][np.argmax(v[0][1])], tuple(v[0][0]), v[1][0][0]))  # alike ones share a block
+    vectors = [(index.vector(Counter(dict(np.frombuffer(key, COUNTS).tolist()))), found) for key, found in groups.items()]
+    vectors.sort(key=lambda v: (v[0][0][np.argmax(v[0][1])], v[0][0].tobytes(), v[1][0][0]))  # alike ones share a block
     index.ids = np.array([min(i for i, _ in found) for _, found in vectors], dtype="int64")
     index.toxic = np.array([np.mean([t for _, t in found]) for _, found in vectors])
     index.copies = np.array([len(found) for _, found in vectors], dtype="int64")
-    blocks = -(-len(vectors) // BLOCK)
     term = np.concatenate([np.zeros(0, dtype="int64"), *[v[0] for v, _ in vectors]])
     entry = np.repeat(np.arange(len(vectors)), [len(v[0]) for v, _ in vectors])
     weight = np.concatenate([np.zeros(0), *[v[1] for v, _ in vectors]])
+    size = np.bincount(term, minlength=len(idf))
+    often = np.argsort(-size, kind="stable")[:COMMON]
+    index.common = np.full(len(idf), -1)
+    index.common[often] = np.arange(len(often))
+    blocks = -(-len(vectors) // BLOCK)
+    long = index.common[term] >= 0
+    lists = np.zeros((blocks * BLOCK, len(often)), dtype="float32")
+    lists[entry[long], index.common[term[long]]] = weight[long]
+    index.lists = lists.reshape(blocks, BLOCK, len(often))
+    index.most = index.lists.max(axis=1).T
+    term, entry, weight = term[~long], entry[~long], weight[~long]
     order = np.lexsort((entry, term))
-    term, index.entry, index.weight = term[order], entry[order], weight[order]
-    at = term * (blocks + 1) + index.entry // BLOCK
-    index.start = np.searchsorted(at, np.arange(len(idf) * (blocks + 1))).reshape(len(idf), blocks + 1)
-    index.most = np.zeros((len(idf), blocks))
-    np.maximum.at(index.most, (term, index.entry // BLOCK), index.weight)
+    index.entry, index.weight = entry[order].astype("int32"), weight[order].astype("float32")
+    index.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
     return index
 
 
@@ -137,8 +182,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and
     ``toxic`` (0 or 1) and holds only what may be learnt from. At most
     ``EXAMPLES`` labelled documents are used, picked by a hash of their id.
-    They are compared by the ``TERMS`` terms that point most to toxic ones. In
-    how many documents a term occurs is counted over all of ``docs``.
+    All their words are terms. Up to ``TELLING`` beginnings of words that point
+    to toxic examples weigh more. In how many documents a term occurs is
+    counted over all of ``docs``.
 
     Null labels are left out; of repeated ones the largest counts. Without
     labels every text scores 0.
@@ -150,9 +196,13 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
     )
     known = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"]).persist()
 
-    words = F.split(F.lower("text"), r"[^\p{L}\p{N}_]+")
-    stems = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(*[F.left(w, F.lit(k)) for k in STEMS]))))
-    by_stem = known.select("toxic", F.explode(stems).alias("stem")).where("stem != ''").groupBy("stem").agg(
+    @F.pandas_udf("array<string>")
+    def words_of(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(set(WORD.findall((t or "").lower()))) for t in texts])
+
+    words = known.select("toxic", words_of("text").alias("words")).persist()
+    stems = F.array_distinct(F.flatten(F.transform("words", lambda w: F.array(*[F.left(w, F.lit(k)) for k in STEMS]))))
+    by_stem = words.select("toxic", F.explode(stems).alias("stem")).groupBy("stem").agg(
         F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad")
     )
     total = known.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0.0)).alias("bad")).first()
@@ -160,34 +210,49 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
     apart = size * F.pow(bad * size - n * all_bad, 2) / (n * (size - n) * all_bad * (size - all_bad))
     telling = (
         by_stem.where((n < size) & (all_bad < size) & (bad * size >= LEAST_LIFT * n * all_bad) & (bad > 0)).withColumn("chi2", apart)
-        .where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "stem").limit(TERMS)
+        .where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "stem").limit(TELLING)
     )
-    terms = {r["stem"]: i for i, r in enumerate(telling.select("stem").collect())}
-    having = np.zeros(len(terms))
-    terms |= {s[: STEMS[0]]: NO_TERM for s in terms if s[: STEMS[0]] not in terms}
+    terms = {r["stem"] + "*": i for i, r in enumerate(telling.select("stem").collect())}
+    beginnings = size_of = len(terms)
+    for word in words.select(F.explode("words").alias("word")).distinct().toPandas()["word"].sort_values():
+        term = telling_term(word, terms)
+        terms[word] = size_of if term is None else term
+        size_of += term is None
     shared = spark.sparkContext.broadcast(terms)
 
-    @F.pandas_udf("array<struct<term: int, n: int>>")
+    def count_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        having = np.zeros(size_of, dtype="int64")
+        for rows in batches:
+            for text in rows["text"]:
+                having[list(counts_of(text, shared.value))] += 1
+        there = np.flatnonzero(having)
+        yield pd.DataFrame({"term": there, "n": having[there]})
+
+    @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"term": t, "n": c} for t, c in sorted(counts_of(x, shared.value).items())] for x in texts])
+        return pd.Series([np.array(sorted(counts_of(t, shared.value).items()), dtype=COUNTS).tobytes() for t in texts], dtype=object)
 
-    in_docs = docs.select(F.explode(counted("text")).alias("c")).groupBy("c.term").count().collect()
-    for row in in_docs:
-        having[row["term"]] = row["count"]
+    in_docs = docs.select("text").mapInPandas(count_documents, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    having = np.zeros(size_of)
+    having[in_docs["term"].to_numpy("int64")] = in_docs["n"]
     idf = np.log((1 + docs.count()) / (1 + having)) + 1
+    idf[:beginnings] *= EMPHASIS
     examples = known.select("doc_id", "toxic", counted("text").alias("counts")).orderBy("doc_id").toPandas()
+    examples["counts"] = [np.frombuffer(c, COUNTS) for c in examples["counts"]]
+    words.unpersist()
     known.unpersist()
     return _build(examples, terms, idf)
 
 
 def toxicity(index: Index, docs: DataFrame) -> Column:
     """A column for ``docs``: the ``score`` from 0 to 1 of ``text``, and as ``evidence`` the nearest examples."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(index))
 
     @F.pandas_udf(SCORE)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # plain values are broadcast, as workers may have no copy of this package to unpickle an Index with
+        index = Index(**shared.value)
         for texts in batches:
-            rows = [shared.value.score(counts_of(x, shared.value.terms)) for x in texts]
-            yield pd.DataFrame(rows, columns=["score", "evidence"])
+            yield pd.DataFrame(index.score([counts_of(t, index.terms) for t in texts]), columns=["score", "evidence"])
 
     return score("text")

@@ -231,21 +231,22 @@ def test_toxicity_finds_held_out_examples(spark):
     scores = {r.doc_id: r.found.score for r in docs.withColumn("found", toxicity.toxicity(index, docs)).collect()}
     assert all((scores[i] >= 0.5) == bad(i) for i in range(400, 600)) and 0 <= scores[None] < 0.5
     unlearnt = toxicity.learn(docs, labels.where("false"))
-    assert unlearnt.score(collections.Counter())[0] == 0
+    assert unlearnt.score([collections.Counter()])[0][0] == 0
 
 
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(2)
-    rows = [(i, float(i % 2), [{"term": int(t), "n": int(rng.integers(1, 4))} for t in sorted(set(rng.integers(0, 40, 5)))]) for i in range(500)]
     import pandas as pd
 
-    index = toxicity._build(pd.DataFrame(rows, columns=["doc_id", "toxic", "counts"]), {}, np.linspace(1, 3, 40))
+    counts = lambda: [(int(t), int(rng.integers(1, 4))) for t in sorted(set(rng.integers(0, 900, 30)))]
+    rows = [(i, float(i % 2), np.array(counts(), dtype=toxicity.COUNTS)) for i in range(1500)]
+    index = toxicity._build(pd.DataFrame(rows, columns=["doc_id", "toxic", "counts"]), {}, np.linspace(1, 3, 900))
     dense = {}
-    for doc_id, _, counts in rows:
-        t, w = index.vector(collections.Counter({c["term"]: c["n"] for c in counts}))
-        dense[doc_id] = np.zeros(40)
+    for doc_id, _, own in rows:
+        t, w = index.vector(collections.Counter(dict(own.tolist())))
+        dense[doc_id] = np.zeros(900)
         dense[doc_id][t] = w
-    _, cosines = index.nearest(*index.vector(collections.Counter({3: 1, 9: 2, 17: 1})), 10)
-    t, w = index.vector(collections.Counter({3: 1, 9: 2, 17: 1}))
-    distinct = np.unique(np.round([dense[int(i)] for i in index.ids], 12), axis=0)
-    assert np.allclose(cosines, np.sort(distinct[:, t] @ w)[::-1][:10])
+    asked = [index.vector(collections.Counter(dict(counts()))) for _ in range(20)] + [index.vector(collections.Counter({3: 1, 899: 2}))]
+    for (t, w), (entries, cosines) in zip(asked, index.nearest(asked, 10), strict=True):
+        every = np.array([dense[int(i)] for i in index.ids])[:, t] @ w
+        assert np.allclose(cosines, np.sort(every)[::-1][:10], atol=1e-6) and np.allclose(every[entries], cosines, atol=1e-6)
