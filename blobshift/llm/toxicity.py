@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\w+")
 
 #: Labelled documents to learn from, telling terms among their words, and neighbours that vote.
-EXAMPLES, TELLING, NEIGHBOURS = 10_000, 500, 25
+EXAMPLES, TELLING, NEIGHBOURS = 5_000, 500, 25
 #: Telling terms are beginnings of words, so that endings and compounds count as one: the first 3 to 6 letters.
 STEMS = (3, 4, 5, 6)
 #: A term is telling if its link with the label is beyond chance (chi-squared of 25: one in a million)
@@ -156,9 +156,9 @@ def _build(examples: pd.DataFrame, terms: dict[str, int], idf: np.ndarray) -> In
     index.ids = np.array([min(i for i, _ in found) for _, found in vectors], dtype="int64")
     index.toxic = np.array([np.mean([t for _, t in found]) for _, found in vectors])
     index.copies = np.array([len(found) for _, found in vectors], dtype="int64")
-    term = np.concatenate([np.zeros(0, dtype="int64"), *[v[0] for v, _ in vectors]])
-    entry = np.repeat(np.arange(len(vectors)), [len(v[0]) for v, _ in vectors])
-    weight = np.concatenate([np.zeros(0), *[v[1] for v, _ in vectors]])
+    term = np.concatenate([np.zeros(0, dtype="int64"), *[v[0] for v, _ in vectors]]).astype("int32")
+    entry = np.repeat(np.arange(len(vectors), dtype="int32"), [len(v[0]) for v, _ in vectors])
+    weight = np.concatenate([np.zeros(0), *[v[1] for v, _ in vectors]]).astype("float32")
     size = np.bincount(term, minlength=len(idf))
     often = np.argsort(-size, kind="stable")[:COMMON]
     index.common = np.full(len(idf), -1)
@@ -171,7 +171,7 @@ def _build(examples: pd.DataFrame, terms: dict[str, int], idf: np.ndarray) -> In
     index.most = index.lists.max(axis=1).T
     term, entry, weight = term[~long], entry[~long], weight[~long]
     order = np.lexsort((entry, term))
-    index.entry, index.weight = entry[order].astype("int32"), weight[order].astype("float32")
+    index.entry, index.weight = entry[order], weight[order]
     index.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
     return index
 
