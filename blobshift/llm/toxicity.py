@@ -46,7 +46,12 @@ SCORE = "score double, evidence array<struct<example: bigint, toxic: double, sim
 
 
 def telling_term(word: str, terms: dict[str, int]) -> int | None:
-    """The most telling of a word's beginnings, which has the smallest number. Their keys in ``terms`` end in ``*``."""
+    """The most telling of a word's beginnings, which has the smallest number. Their keys in ``terms`` end in ``*``.
+
+    A key that ends in ``?`` says that some telling beginning starts with these letters, which few words need to ask further.
+    """
+    if word[: STEMS[0]] + "?" not in terms:
+        return None
     return min((terms[s] for k in STEMS if (s := word[:k] + "*") in terms), default=None)
 
 
@@ -194,7 +199,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
         labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
     )
-    known = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"]).persist()
+    # EXAMPLES bounds what is broadcast, and no text moves to find them
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).repartition(F.col("doc_id")).persist()
 
     @F.pandas_udf("array<string>")
     def words_of(texts: pd.Series) -> pd.Series:
@@ -214,6 +220,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
     )
     terms = {r["stem"] + "*": i for i, r in enumerate(telling.select("stem").collect())}
     beginnings = size_of = len(terms)
+    terms |= {s[: STEMS[0]] + "?": -1 for s in terms if s.endswith("*")}
     for word in words.select(F.explode("words").alias("word")).distinct().toPandas()["word"].sort_values():
         term = telling_term(word, terms)
         terms[word] = size_of if term is None else term
