@@ -13,7 +13,7 @@ can't hold one of the nearest are left out, and the nearest are still exact.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blobshift.llm.near_duplicates import GOLD
+
 WORD = re.compile(r"\w+")
 
 #: Labelled documents to learn from, telling terms among their words, and neighbours that vote.
@@ -45,26 +47,73 @@ COUNTS = np.dtype([("term", "<i4"), ("n", "<i4")])
 SCORE = "score double, evidence array<struct<example: bigint, toxic: double, similarity: double>>"
 
 
-def telling_term(word: str, terms: dict[str, int]) -> int | None:
-    """The most telling of a word's beginnings, which has the smallest number. Their keys in ``terms`` end in ``*``.
+def word_letters() -> np.ndarray:
+    """For every code point, whether it belongs to words."""
+    letters = np.zeros(sys.maxunicode + 1, dtype=bool)
+    for run in WORD.finditer("".join(map(chr, range(len(letters))))):
+        letters[run.start() : run.end()] = True
+    return letters
 
-    A key that ends in ``?`` says that some telling beginning starts with these letters, which few words need to ask further.
-    """
-    if word[: STEMS[0]] + "?" not in terms:
-        return None
-    return min((terms[s] for k in STEMS if (s := word[:k] + "*") in terms), default=None)
 
+def hashed_words(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of ``text`` starts and stops, and a hash of it."""
+    code = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+    inside = letters[code]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    start, stop = edges[::2], edges[1::2]
+    if not len(start):
+        return start, stop, np.zeros(0, dtype="uint64")
+    size = stop - start
+    first = size.cumsum() - size
+    power = np.multiply.accumulate(np.full(int(size.max()), GOLD))
+    place = np.arange(size.sum()) - np.repeat(first, size)
+    return start, stop, np.add.reduceat((code[inside] + np.uint64(1)) * power[place], first)
+
+
+@dataclass
+class Lexicon:
+    """The terms of texts: first the telling beginnings of words, then the examples' other words, the commonest first."""
+
+    stems: dict[str, int]  # the telling beginnings, the most telling first
+    openings: set[str]  # their first letters, so that few words need to be looked up in ``stems``
+    keys: np.ndarray  # sorted hashes of the examples' words, and the largest number there is
+    numbers: np.ndarray  # the terms of these words
+    letters: np.ndarray
+
+    def telling(self, word: str) -> int:
+        """The most telling of a word's beginnings, or -1."""
+        if word[: STEMS[0]] not in self.openings:
+            return -1
+        return min((self.stems[s] for k in STEMS if (s := word[:k]) in self.stems), default=-1)
 
-def counts_of(text: str | None, terms: dict[str, int]) -> Counter:
-    """How often each term occurs. Words of the examples have a term each, and others count if they begin in a telling way."""
-    out: Counter = Counter()
-    for word, n in Counter(WORD.findall((text or "").lower())).items():
-        term = terms.get(word)
-        if term is None:
-            term = telling_term(word, terms)
-        if term is not None:
-            out[term] += n
-    return out
+    def counts_of(self, text: str | None) -> np.ndarray:
+        """How often each term occurs, as an array of ``COUNTS`` in the order of terms.
+
+        Words that no example has count if they begin in a telling way.
+        """
+        text = (text or "").lower()
+        start, stop, key = hashed_words(text, self.letters)
+        key, at, often = np.unique(key, return_index=True, return_counts=True)
+        known = np.searchsorted(self.keys, key)
+        term = np.where(self.keys[known] == key, self.numbers[known], -1)
+        for i in np.flatnonzero(term < 0).tolist():
+            term[i] = self.telling(text[start[at[i]] : stop[at[i]]])
+        term, place = np.unique(term, return_inverse=True)
+        out = np.empty(len(term), dtype=COUNTS)
+        out["term"], out["n"] = term, np.bincount(place, often, minlength=len(term))
+        return out[term >= 0]
+
+
+def lexicon(stems: list[str], words: list[str]) -> Lexicon:
+    """``stems`` start with the most telling, ``words`` with the commonest."""
+    found = Lexicon({s: i for i, s in enumerate(stems)}, {s[: STEMS[0]] for s in stems}, *[np.zeros(0)] * 2, word_letters())
+    term = np.array([found.telling(w) for w in words], dtype="int64")
+    term[term < 0] = len(stems) + np.arange((term < 0).sum())
+    key = hashed_words(" ".join(words), found.letters)[2]
+    order = np.argsort(key)
+    found.keys = np.append(key[order], np.uint64(2**64 - 1))
+    found.numbers = np.append(term[order], -1)
+    return found
 
 
 def _ranges(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -74,10 +123,9 @@ def _ranges(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Index:
+class Index(Lexicon):
     """Examples by term. Examples with equal counts of all terms are one entry, with their mean label and number."""
 
-    terms: dict[str, int]
     idf: np.ndarray
     ids: np.ndarray  # an entry's smallest doc_id
     toxic: np.ndarray
@@ -91,10 +139,10 @@ class Index:
     prior: float
     without_terms: float
 
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array(sorted(counts), dtype="int64")
-        weights = (1 + np.log(np.array([counts[t] for t in terms.tolist()], dtype=float))) * self.idf[terms]
-        return terms, weights / np.sqrt((weights**2).sum())
+    def vector(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        terms = counts["term"].astype("int64")
+        weights = (1 + np.log(counts["n"])) * self.idf[terms]
+        return terms, weights / np.sqrt(weights @ weights)
 
     def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each vector the ``k`` most similar entries and their cosines.
@@ -119,10 +167,11 @@ class Index:
             done[blocks] = True
 
         read(np.unique(np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST]))
-        seen = by_block[:, done].reshape(len(vectors), -1)
-        kth = np.partition(seen, -k, axis=1)[:, -k] if seen.shape[1] >= k else np.zeros(len(vectors))
-        read(np.flatnonzero((bounds >= kth[:, None]).any(axis=0) & ~done))
-        by_block[:, ~done] = 0
+        if not done.all():
+            seen = by_block[:, done].reshape(len(vectors), -1)
+            kth = np.partition(seen, -k, axis=1)[:, -k] if seen.shape[1] >= k else np.zeros(len(vectors))
+            read(np.flatnonzero((bounds >= kth[:, None]).any(axis=0) & ~done))
+            by_block[:, ~done] = 0
         out = []
         for row in cosines:
             least = np.partition(row, -k)[-k] if len(row) > k else 0
@@ -131,9 +180,9 @@ class Index:
             out.append((found, row[found].astype(float)))
         return out
 
-    def score(self, counts: list[Counter]) -> list[tuple[float, list[dict]]]:
+    def score(self, counts: list[np.ndarray]) -> list[tuple[float, list[dict]]]:
         """The score of each document and its evidence."""
-        known = [i for i, c in enumerate(counts) if c]
+        known = [i for i, c in enumerate(counts) if len(c)]
         out: list[tuple[float, list[dict]]] = [(self.without_terms, [])] * len(counts)
         for some in batched(known, TOGETHER):
             for i, (entries, cosines) in zip(some, self.nearest([self.vector(counts[i]) for i in some], NEIGHBOURS), strict=True):
@@ -146,17 +195,15 @@ class Index:
         return out
 
 
-def _build(examples: pd.DataFrame, terms: dict[str, int], idf: np.ndarray) -> Index:
+def _build(examples: pd.DataFrame, terms: Lexicon, idf: np.ndarray) -> Index:
     """``examples`` has doc_id, toxic and counts, arrays of ``COUNTS`` in the order of terms."""
     groups: dict[bytes, list] = {}
     for doc_id, toxic, counts in examples.itertuples(index=False):
         groups.setdefault(counts.tobytes(), []).append((doc_id, toxic))
     prior = float(examples["toxic"].mean()) if len(examples) else 0.0
     plain = [toxic for _, toxic in groups.pop(b"", [])]
-    index = Index(
-        terms, idf, *[np.zeros(0)] * 9, prior=prior, without_terms=(sum(plain) + prior) / (len(plain) + 1)
-    )
-    vectors = [(index.vector(Counter(dict(np.frombuffer(key, COUNTS).tolist()))), found) for key, found in groups.items()]
+    index = Index(*vars(terms).values(), idf, *[np.zeros(0)] * 9, prior=prior, without_terms=(sum(plain) + prior) / (len(plain) + 1))
+    vectors = [(index.vector(np.frombuffer(key, COUNTS)), found) for key, found in groups.items()]
     vectors.sort(key=lambda v: (v[0][0][np.argmax(v[0][1])], v[0][0].tobytes(), v[1][0][0]))  # alike ones share a block
     index.ids = np.array([min(i for i, _ in found) for _, found in vectors], dtype="int64")
     index.toxic = np.array([np.mean([t for _, t in found]) for _, found in vectors])
@@ -218,26 +265,25 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
         by_stem.where((n < size) & (all_bad < size) & (bad * size >= LEAST_LIFT * n * all_bad) & (bad > 0)).withColumn("chi2", apart)
         .where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "stem").limit(TELLING)
     )
-    terms = {r["stem"] + "*": i for i, r in enumerate(telling.select("stem").collect())}
-    beginnings = size_of = len(terms)
-    terms |= {s[: STEMS[0]] + "?": -1 for s in terms if s.endswith("*")}
-    for word in words.select(F.explode("words").alias("word")).distinct().toPandas()["word"].sort_values():
-        term = telling_term(word, terms)
-        terms[word] = size_of if term is None else term
-        size_of += term is None
-    shared = spark.sparkContext.broadcast(terms)
+    by_word = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    by_word = by_word.sort_values(["n", "word"], ascending=[False, True])
+    terms = lexicon([r["stem"] for r in telling.select("stem").collect()], by_word["word"].tolist())
+    beginnings = len(terms.stems)
+    size_of = max(beginnings, int(terms.numbers.max()) + 1)
+    shared = spark.sparkContext.broadcast(vars(terms))  # plain values, as workers may have no copy of this package to unpickle others with
 
     def count_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        having = np.zeros(size_of, dtype="int64")
+        having, own = np.zeros(size_of, dtype="int64"), Lexicon(**shared.value)
         for rows in batches:
             for text in rows["text"]:
-                having[list(counts_of(text, shared.value))] += 1
+                having[own.counts_of(text)["term"]] += 1
         there = np.flatnonzero(having)
         yield pd.DataFrame({"term": there, "n": having[there]})
 
     @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array(sorted(counts_of(t, shared.value).items()), dtype=COUNTS).tobytes() for t in texts], dtype=object)
+        own = Lexicon(**shared.value)
+        return pd.Series([own.counts_of(t).tobytes() for t in texts], dtype=object)
 
     in_docs = docs.select("text").mapInPandas(count_documents, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     having = np.zeros(size_of)
@@ -257,9 +303,8 @@ def toxicity(index: Index, docs: DataFrame) -> Column:
 
     @F.pandas_udf(SCORE)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        # plain values are broadcast, as workers may have no copy of this package to unpickle an Index with
         index = Index(**shared.value)
         for texts in batches:
-            yield pd.DataFrame(index.score([counts_of(t, index.terms) for t in texts]), columns=["score", "evidence"])
+            yield pd.DataFrame(index.score([index.counts_of(t) for t in texts]), columns=["score", "evidence"])
 
     return score("text")

@@ -231,22 +231,30 @@ def test_toxicity_finds_held_out_examples(spark):
     scores = {r.doc_id: r.found.score for r in docs.withColumn("found", toxicity.toxicity(index, docs)).collect()}
     assert all((scores[i] >= 0.5) == bad(i) for i in range(400, 600)) and 0 <= scores[None] < 0.5
     unlearnt = toxicity.learn(docs, labels.where("false"))
-    assert unlearnt.score([collections.Counter()])[0][0] == 0
+    assert unlearnt.score([unlearnt.counts_of("")])[0][0] == 0
+
+
+def test_words_are_counted_by_term():
+    terms = toxicity.lexicon(["abus", "abu"], ["the", "día", "abusing", "x_1", "你好"])
+    text = "The “día”, the ABUSIVE abuser—abusing; x_1 你好。 abut unknown \U0001f600the"
+    assert dict(terms.counts_of(text).tolist()) == {0: 3, 1: 1, 2: 3, 3: 1, 4: 1, 5: 1}
+    assert not len(terms.counts_of(None)) and not len(terms.counts_of("... !"))
 
 
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(2)
     import pandas as pd
 
-    counts = lambda: [(int(t), int(rng.integers(1, 4))) for t in sorted(set(rng.integers(0, 900, 30)))]
-    rows = [(i, float(i % 2), np.array(counts(), dtype=toxicity.COUNTS)) for i in range(1500)]
-    index = toxicity._build(pd.DataFrame(rows, columns=["doc_id", "toxic", "counts"]), {}, np.linspace(1, 3, 900))
+    own = lambda rows: np.array(rows, dtype=toxicity.COUNTS)
+    counts = lambda: own([(int(t), int(rng.integers(1, 4))) for t in sorted(set(rng.integers(0, 900, 30)))])
+    rows = [(i, float(i % 2), counts()) for i in range(1500)]
+    index = toxicity._build(pd.DataFrame(rows, columns=["doc_id", "toxic", "counts"]), toxicity.lexicon([], []), np.linspace(1, 3, 900))
     dense = {}
-    for doc_id, _, own in rows:
-        t, w = index.vector(collections.Counter(dict(own.tolist())))
+    for doc_id, _, found in rows:
+        t, w = index.vector(found)
         dense[doc_id] = np.zeros(900)
         dense[doc_id][t] = w
-    asked = [index.vector(collections.Counter(dict(counts()))) for _ in range(20)] + [index.vector(collections.Counter({3: 1, 899: 2}))]
+    asked = [index.vector(counts()) for _ in range(20)] + [index.vector(own([(3, 1), (899, 2)]))]
     for (t, w), (entries, cosines) in zip(asked, index.nearest(asked, 10), strict=True):
         every = np.array([dense[int(i)] for i in index.ids])[:, t] @ w
         assert np.allclose(cosines, np.sort(every)[::-1][:10], atol=1e-6) and np.allclose(every[entries], cosines, atol=1e-6)
