@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blobshift.functions.digests import normalise_etag
 from blobshift.settings import new_run_dir
 from blobshift.sinks import tables
+from blobshift.sources.tables import SCHEMAS
 from blobshift.streaming.source import run_to_end, table_stream
 
 RECEIPT_COLUMNS = ["upload_id", "part_number", "bucket", "key", "part_size", "etag", "attempt", "received_at"]
@@ -25,12 +26,14 @@ def _best(df: DataFrame) -> DataFrame:
 def upsert_receipts(batch: DataFrame, table: str) -> None:
     """Merge a batch into the receipts table: per (upload_id, part_number) the
     highest attempt wins, then the latest arrival. The merge is a maximum, so
-    replaying a batch or merging batches in any order gives the same table."""
-    spark = batch.sparkSession
+    replaying a batch or merging batches in any order gives the same table.
+    All parts of an upload share a slice."""
     incoming = _best(batch.withColumn("etag", normalise_etag(F.col("etag"))).select(*RECEIPT_COLUMNS))
-    old = tables.read_latest(spark, table)
-    merged = incoming if old is None else _best(old.select(*RECEIPT_COLUMNS).unionByName(incoming))
-    tables.write_version(merged, table)
+    tables.upsert_slices(incoming, table, ["upload_id"], _best)
+
+
+def read_receipts(spark: SparkSession, table: str) -> DataFrame:
+    return tables.read_slices(spark, table, SCHEMAS["upload_receipts"]).select(*RECEIPT_COLUMNS)
 
 
 def track_receipts(stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -45,4 +48,4 @@ def receipts_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "receipts")
     table = os.path.join(root, "receipts")
     track_receipts(table_stream(spark, tables_dir, "upload_receipts"), table, os.path.join(root, "checkpoint"))
-    return tables.read_latest(spark, table).select(*RECEIPT_COLUMNS)
+    return read_receipts(spark, table)

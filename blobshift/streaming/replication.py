@@ -22,16 +22,11 @@ from blobshift.sinks.store import INSIDE, Store
 from blobshift.sources.tables import read_table
 from blobshift.streaming.source import run_to_end, table_stream
 
-SLICES = 64
 OBJECT = ["bucket", "key"]
 LISTED = "bucket string, key string, size bigint, etag string, listed_at timestamp"
 COPIED = LISTED + ", length bigint, md5 string"
 
 
-def _slice() -> Column:
-    return F.pmod(F.xxhash64(*OBJECT), F.lit(SLICES)).cast("int")
-
-
 def copy_url(bucket: Column, key: Column) -> Column:
     """Where an object's copy is: in a folder of its own, so that keys can be files and folders at once."""
     return F.concat(F.lit("hdfs://replica/"), bucket, F.lit("/"), key, F.lit(INSIDE))
@@ -61,7 +56,7 @@ def replicate_batch(batch: DataFrame, batch_id: int, object_bytes: DataFrame, st
     waiting = spark.createDataFrame([], LISTED) if last is None else spark.read.schema(LISTED).parquet(f"{pending}/batch={last}")
     columns = waiting.columns
     listed = drop_markers(batch).select(*columns).unionByName(waiting)
-    wanted = current_objects(listed, ("size", "etag"), history=False).withColumn("slice", _slice()).checkpoint(eager=True)
+    wanted = current_objects(listed, ("size", "etag"), history=False).withColumn("slice", tables.slice_of(*OBJECT)).checkpoint(eager=True)
 
     touched = [r["slice"] for r in wanted.select("slice").distinct().collect()]
     known = tables.read_slices(spark, copied, COPIED, batch_id, touched)
@@ -74,9 +69,9 @@ def replicate_batch(batch: DataFrame, batch_id: int, object_bytes: DataFrame, st
     lengths = latest_fetch(object_bytes, with_content=False).select(*OBJECT, "length")
     ready = changed.join(lengths, OBJECT).where("length = size").select(*columns).checkpoint(eager=True)
     news = _copy(ready, object_bytes, store, batch_id).unionByName(relisted).checkpoint(eager=True)
-    new_slices = [r["slice"] for r in news.select(_slice().alias("slice")).distinct().collect()]
-    kept = known.where(_slice().isin(new_slices)).join(news, OBJECT, "left_anti")
-    tables.write_slices(kept.unionByName(news).withColumn("slice", _slice()), copied, batch_id)
+    new_slices = [r["slice"] for r in news.select(tables.slice_of(*OBJECT).alias("slice")).distinct().collect()]
+    kept = known.where(tables.slice_of(*OBJECT).isin(new_slices)).join(news, OBJECT, "left_anti")
+    tables.write_slices(kept.unionByName(news).withColumn("slice", tables.slice_of(*OBJECT)), copied, batch_id)
     tables.append_batch(changed.join(news, OBJECT, "left_anti"), pending, batch_id)
 
 
