@@ -109,7 +109,7 @@ def lexicon(stems: list[str], words: list[str]) -> Lexicon:
     found = Lexicon({s: i for i, s in enumerate(stems)}, {s[: STEMS[0]] for s in stems}, *[np.zeros(0)] * 2, word_letters())
     term = np.array([found.telling(w) for w in words], dtype="int64")
     term[term < 0] = len(stems) + np.arange((term < 0).sum())
-    key = hashed_words(" ".join(words), found.letters)[2]
+    key = np.concatenate([np.zeros(0, dtype="uint64"), *[hashed_words(" ".join(w), found.letters)[2] for w in batched(words, 10_000)]])
     order = np.argsort(key)
     found.keys = np.append(key[order], np.uint64(2**64 - 1))
     found.numbers = np.append(term[order], -1)
@@ -265,9 +265,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
         by_stem.where((n < size) & (all_bad < size) & (bad * size >= LEAST_LIFT * n * all_bad) & (bad > 0)).withColumn("chi2", apart)
         .where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "stem").limit(TELLING)
     )
-    by_word = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).toPandas()
-    by_word = by_word.sort_values(["n", "word"], ascending=[False, True])
-    terms = lexicon([r["stem"] for r in telling.select("stem").collect()], by_word["word"].tolist())
+    by_word = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    by_word = by_word.sort_by([("n", "descending"), ("word", "ascending")])
+    terms = lexicon([r["stem"] for r in telling.select("stem").collect()], by_word["word"].to_pylist())
     beginnings = len(terms.stems)
     size_of = max(beginnings, int(terms.numbers.max()) + 1)
     shared = spark.sparkContext.broadcast(vars(terms))  # plain values, as workers may have no copy of this package to unpickle others with
@@ -285,9 +285,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
         own = Lexicon(**shared.value)
         return pd.Series([own.counts_of(t).tobytes() for t in texts], dtype=object)
 
-    in_docs = docs.select("text").mapInPandas(count_documents, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    in_docs = docs.select("text").mapInPandas(count_documents, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     having = np.zeros(size_of)
-    having[in_docs["term"].to_numpy("int64")] = in_docs["n"]
+    having[in_docs["term"].to_numpy()] = in_docs["n"].to_numpy()
     idf = np.log((1 + docs.count()) / (1 + having)) + 1
     idf[:beginnings] *= EMPHASIS
     examples = known.select("doc_id", "toxic", counted("text").alias("counts")).orderBy("doc_id").toPandas()
