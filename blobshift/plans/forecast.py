@@ -182,7 +182,7 @@ def forecast_runs(events: DataFrame, routed: DataFrame, current: DataFrame) -> D
     elapsed = seconds_between(F.col("last_event"), F.col("first_event"))
     rate = F.when(elapsed > 0, F.col("run_ranges_done") / elapsed)
     remaining = F.greatest(F.col("total_ranges") - F.coalesce(F.col("ranges_done"), F.lit(0)), F.lit(0))
-    eta_seconds = F.when(remaining == 0, F.lit(0.0)).otherwise(remaining / rate)
+    eta_seconds = F.when(remaining == 0, F.lit(0.0)).when(rate > 0, remaining / rate)
     return j.select(
         "run_id", "request_id", "total_ranges",
         F.coalesce(F.col("ranges_done"), F.lit(0)).cast("long").alias("ranges_done"),

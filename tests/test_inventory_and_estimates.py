@@ -2,6 +2,7 @@
 the task-time model beats a constant on held-out tasks; forecasts match a
 direct computation."""
 
+import datetime as dt
 import math
 import os
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blobshift.operators import inventory, requests
 from blobshift.plans import forecast, ingest, reports
-from blobshift.sources.tables import Tables
+from blobshift.sources.tables import SCHEMAS, Tables
 from tests.frames import spark_rows
 
 
@@ -94,6 +95,20 @@ def test_forecast_matches_direct_computation(spark, sf001):
         assert abs((pd.Timestamp(row["forecast_done_at"]) - eta).total_seconds()) < 1e-3
 
 
+def test_a_run_that_finished_nothing_has_no_forecast(spark):
+    at = dt.datetime(2026, 10, 1)
+    events = spark.createDataFrame(
+        [(1, "r", 1, None, "job_start", at), (2, "r", 1, 0, "task_start", at + dt.timedelta(seconds=9))],
+        "event_id bigint, run_id string, request_id bigint, part_index bigint, kind string, event_time timestamp",
+    )
+    request = spark.createDataFrame(
+        [(1, at, "s3://b/k", "hdfs://hacluster/k", False, None, None, "me")], SCHEMAS["transfer_requests"]
+    )
+    listed = spark.createDataFrame([("b", "k", 5)], "bucket string, key string, size bigint")
+    row = forecast.forecast_runs(events, requests.route(request), listed).first()
+    assert (row["total_ranges"], row["ranges_done"], row["ranges_per_second"], row["forecast_done_at"]) == (1, 0, 0, None)
+
+
 def test_predictions_cover_unfinished_work(spark, sf001):
     got = forecast.predict_task_seconds(spark, sf001)
     stats = got.groupBy("state").agg(F.count("*").alias("n"), F.min("predicted_seconds").alias("lo")).collect()
