@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -95,55 +96,71 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     Every self-join doubles the distance that a message knows of its
     ancestors, so a thread of a thousand replies takes ten joins, and no row
-    grows with the length of a path.
+    grows with the length of a path. A tree takes part only in as many joins
+    as its size can need, so a few long threads don't make the others costly.
+
+    The saved steps hold many rows in few bytes. All joins with them are merge
+    joins, as Spark would otherwise take them for small tables and gather them
+    on the driver.
     """
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)) if "score" in messages.columns else F.lit(0.0)
     nodes = messages.select(F.struct("tree").alias("tree"), "message", "parent", score.alias("total"))
     known = nodes.select("tree", F.col("message").alias("parent"), F.lit(True).alias("found"))
-    step = save(
-        nodes.join(known, ["tree", "parent"], "left").select(
-            "tree", "message", F.when(F.col("found"), F.col("parent")).alias("up"), "total", F.lit(1).cast("long").alias("length")
-        ),
-        "reply-steps",
-    )
-    largest = step.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    parents = step.select("tree", F.col("up").alias("message")).where("message is not null").distinct()
-    leaves = step.join(parents, ["tree", "message"], "left_anti").select("tree", "message")
-
-    steps = [step]
-    for _ in range(largest.bit_length()):
-        above = steps[-1].select(
+    steps = [
+        _save_steps(
+            nodes.join(known.hint("merge"), ["tree", "parent"], "left").select(
+                "tree", "message", F.when(F.col("found"), F.col("parent")).alias("up"), "total", F.lit(1).cast("long").alias("length"),
+                F.count(F.lit(1)).over(Window.partitionBy("tree")).alias("size"),
+            )
+        )
+    ]
+    largest = steps[0].agg(F.max("size")).first()[0] or 0
+    parents = steps[0].select("tree", F.col("up").alias("message")).where("message is not null").distinct()
+    leaves = steps[0].join(parents, ["tree", "message"], "left_anti").select("tree", "message")
+
+    for k in range(largest.bit_length()):
+        longer = steps[-1].where(F.col("size") >= 1 << k)
+        above = longer.select(
             "tree", F.col("message").alias("up"), F.col("up").alias("further"),
             F.col("total").alias("more"), F.col("length").alias("longer"),
         )
         steps.append(
-            save(
-                steps[-1].join(above, ["tree", "up"], "left").select(
+            _save_steps(
+                longer.join(above, ["tree", "up"], "left").select(
                     "tree", "message", F.col("further").alias("up"),
                     (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
                     (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length"),
-                ),
-                "reply-steps",
+                    "size",
+                )
             )
         )
 
+    # a tree's last step is the one after which its size allows no longer path
+    last = [step.where(F.col("size") < 1 << k) for k, step in enumerate(steps)]
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("length")), F.desc("length"), "message")
-    on_path = (
-        leaves.join(steps[-1].where("up is null"), ["tree", "message"])
+    best = save(
+        leaves.join(reduce(DataFrame.union, last).where("up is null").hint("merge"), ["tree", "message"])
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= branches)
-        .select("tree", F.col("message").alias("leaf"), "rank", (F.col("length") - 1).alias("place"), "message")
+        .select("tree", F.col("message").alias("leaf"), "rank", (F.col("length") - 1).alias("place"), "message", "size"),
+        "best-leaves",
     )
+    on_path = best.where("false")
     for k in reversed(range(len(steps) - 1)):
+        joining = best.where((F.col("size") >= 1 << k) & (F.col("size") < 2 << k))
         jump = steps[k].select("tree", "message", "up")
         here = F.struct("message", "place")
         there = F.struct(F.col("up").alias("message"), (F.col("place") - (1 << k)).alias("place"))
-        on_path = on_path.join(jump, ["tree", "message"]).select(
-            "tree", "leaf", "rank", F.inline(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there)))
-        )
+        on_path = on_path.union(joining).join(jump, ["tree", "message"]).select(
+            "tree", "leaf", "rank", F.inline(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))), "size"
+        ).select(*best.columns)
     return on_path.select("tree.tree", "leaf", "rank", "place", "message")
 
 
+def _save_steps(steps: DataFrame) -> DataFrame:
+    return save(steps, "reply-steps").hint("merge")
+
+
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Each of the best branches of every reply tree as one training text.
 

@@ -70,7 +70,7 @@ def _sha256(text: str) -> str:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Per conversation: what its training text holds, read back from that text."""
-    formatted = format_conversations(threads(conversations))
+    formatted = format_conversations(save(threads(conversations), "messages"))
     digest = F.pandas_udf(_chat_digest, CHAT_DIGEST)("formatted", "loss_spans")
     return formatted.select(F.col("tree").alias("conv_id"), digest.alias("out")).select("conv_id", "out.*")
 

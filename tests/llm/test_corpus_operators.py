@@ -196,6 +196,15 @@ def test_chat_marks_in_texts_survive_and_the_best_branch_wins(spark):
     assert chat.format_conversations(messages.where("false")).count() == 0
 
 
+def test_threads_of_all_lengths_are_whole_and_not_gathered_on_the_driver(spark, capsys):
+    lengths = [1, 2, 3, 4, 5, 8, 9, 16, 17, 40]
+    rows = [(n, m, m - 1 or None) for n in lengths for m in range(1, n + 1)]
+    paths = chat.best_branches(spark.createDataFrame(rows, "tree bigint, message bigint, parent bigint"))
+    paths.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(tuple(r) for r in paths.collect()) == [(n, n, 1, m - 1, m) for n in lengths for m in range(1, n + 1)]
+
+
 def test_url_rules(spark):
     urls = [f"http://s{i}.example.net/de/{i}" for i in range(20)] + [f"http://s{i}.example.org/fr/{i}" for i in range(20)]
     urls += ["HTTP://A.Example.NET/en/x?q#f", "http://b.example.com/de", None, "no scheme", "http://net", "http://x.example.info/de/7"]
