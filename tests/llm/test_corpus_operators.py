@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from blobshift.llm import chat, fingerprints, line_dedup, mixing, near_duplicates, packing, toxicity, url_filter, vector_search, warc
+from blobshift.llm import chat, fingerprints, frames, line_dedup, mixing, near_duplicates, packing, toxicity, url_filter, vector_search, warc
 
 DOCS = "doc_id bigint, text string, source string, key string"
 LONG = " ".join(f"word{i}" for i in range(30_000))
@@ -54,6 +54,14 @@ def test_shared_lines_go_and_others_stay_in_order(docs, none):
     assert line_dedup.drop_shared_lines(none).count() == 0
 
 
+def test_saved_rows_take_less_room_than_by_default(docs, scratch):
+    docs.coalesce(1).write.parquet(f"{scratch}/plain")
+    room = lambda df: sum(os.path.getsize(f.removeprefix("file://")) for f in df.inputFiles())
+    saved = frames.save(docs.coalesce(1), "docs")
+    assert room(saved) < 0.8 * room(docs.sparkSession.read.parquet(f"{scratch}/plain"))
+    assert saved.exceptAll(docs).isEmpty() and docs.exceptAll(saved).isEmpty()
+
+
 def test_packing_gives_every_piece_one_place(docs, none):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
