@@ -8,7 +8,7 @@ inventory as a directory prefix, a single object, or missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blobshift.functions import naming, urls
@@ -240,24 +240,36 @@ def check_concat_layout(dir_requests: DataFrame, current: DataFrame, depths=None
     All objects but the last must have the first object's size, and that
     size must be a multiple of the block size; a lone object always passes.
     """
-    return concat_layout(dir_objects(dir_requests, current, depths))
+    return with_layout(dir_requests, current, depths).select(
+        "request_id", F.col("__objects").alias("objects"), F.col("__first").alias("first_size"), "passes"
+    )
+
 
+def with_layout(dir_requests: DataFrame, current: DataFrame, depths=None, **more: Column) -> DataFrame:
+    """Directory requests with ``passes``, the layout check, and ``more`` aggregates over their objects.
 
-def concat_layout(numbered: DataFrame) -> DataFrame:
-    """The layout check over objects already numbered by :func:`dir_objects`."""
-    not_last = F.col("ordinal") < F.col("group_rows") - 1
-    stats = numbered.groupBy("request_id", "block_size").agg(
-        F.count(F.lit(1)).alias("objects"),
-        F.min_by("size", "ordinal").alias("first_size"),
-        F.min(F.when(not_last, F.col("size"))).alias("__lo"),
-        F.max(F.when(not_last, F.col("size"))).alias("__hi"),
+    Objects are summed up once per prefix, not per request, so requests for the
+    same large prefixes cost no more than one. Requests without objects are dropped.
+    """
+    if depths is None:
+        depths = requested_depths(dir_requests)
+    below = drop_markers(current).withColumn("__prefix", F.explode(naming.key_prefixes(F.col("key"), depths)))
+    folders = below.groupBy(F.col("bucket").alias("__dbucket"), "__prefix").agg(
+        F.count(F.lit(1)).alias("__objects"),
+        F.min_by("size", "key").alias("__first"), F.max_by("size", "key").alias("__last"),
+        F.min("size").alias("__lo"), F.max("size").alias("__hi"), F.sum("size").alias("__sum"),
+        *[column.alias(name) for name, column in more.items()],
     )
-    passes = (F.col("objects") == 1) | (
-        (F.col("__lo") == F.col("first_size"))
-        & (F.col("__hi") == F.col("first_size"))
-        & (F.pmod(F.col("first_size"), F.col("block_size")) == 0)
+    first, last, n = F.col("__first"), F.col("__last"), F.col("__objects")
+    # no size lies outside those of the first and the last object, so the sum shows whether all others equal the first
+    even = (
+        (F.col("__lo") == F.least(first, last)) & (F.col("__hi") == F.greatest(first, last))
+        & (F.col("__sum") - last == first.cast("decimal(19,0)") * (n - 1).cast("decimal(19,0)"))
     )
-    return stats.select("request_id", "objects", "first_size", passes.alias("passes"))
+    passes = (n == 1) | (even & (F.pmod(first, F.col("block_size")) == 0))
+    return dir_requests.join(
+        folders, (F.col("bucket") == F.col("__dbucket")) & (F.col("key") == F.col("__prefix"))
+    ).withColumn("passes", passes).drop("__dbucket", "__prefix")
 
 
 def plan_transfers(classified: DataFrame, current: DataFrame, depths=None) -> DataFrame:

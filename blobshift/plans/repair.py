@@ -17,7 +17,7 @@ from blobshift.functions import naming, urls
 from blobshift.operators import inventory, requests
 from blobshift.operators.ranges import slice_bytes, split_ranges
 from blobshift.operators.verify import found_under, root_depths
-from blobshift.plans.transfers import _attach_content, _dir_sources, _run_id, _with_source
+from blobshift.plans.transfers import _attach_content, _run_id, _with_source, check_dirs
 from blobshift.settings import new_run_dir
 from blobshift.sinks import files as sink
 from blobshift.sinks.store import Store, apart_from_folders, public_url
@@ -42,9 +42,8 @@ def expected_files(classified: DataFrame, current: DataFrame, object_bytes: Data
     single = _with_source(classified.where("source_kind = 'file'"), object_bytes).where("__reason is null")
     single = single.select(*kept, "fs_url", F.col("key").alias("src_key"), F.col("__len").alias("size"),
                            F.lit(0).cast("long").alias("offset"), F.lit(None).cast("string").alias("rel_name"))
-    objects = _dir_sources(classified.where("source_kind = 'dir'"), current, object_bytes, depths).where("__bad is null")
-    uneven = requests.concat_layout(objects.where("concat")).where("not passes")
-    objects = apart_from_folders(objects.join(uneven, "request_id", "left_anti"), "rel_name")
+    dirs = check_dirs(classified.where("source_kind = 'dir'"), current, object_bytes, F.col("concat"), depths)
+    objects = apart_from_folders(requests.dir_objects(dirs.where("__reason is null"), current, depths), "rel_name")
     objects = objects.select(*kept, "fs_url", F.col("obj_key").alias("src_key"), "size", "offset", "rel_name")
     sources = single.unionByName(objects).withColumn("root", urls.strip_trailing_slash(F.col("fs_url"))).checkpoint(eager=True)
 

@@ -279,17 +279,18 @@ def download_file_concat(spark, file_requests: DataFrame, object_bytes: DataFram
     return TransferResult(written, _refused(decision).unionByName(failed))
 
 
-def _dir_sources(dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame, depths=None) -> DataFrame:
-    """Objects of each directory request; flags the request 'source_changed'
-    when any object's latest fetch is gone or has another length. Metadata
-    only: content is joined in by the write job."""
-    objs = req_ops.dir_objects(dir_requests, current, depths)
-    latest = latest_fetch(object_bytes, with_content=False).select(
-        "bucket", F.col("key").alias("obj_key"), F.col("length").alias("__len")
+def check_dirs(dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame, joined: F.Column, depths=None) -> DataFrame:
+    """Directory requests with the ``__reason`` to refuse them: 'bad_layout' where their
+    objects can't be ``joined``, or 'source_changed' where any object's latest fetch is
+    gone or has another length. Only requests without one need their objects listed."""
+    latest = latest_fetch(object_bytes, with_content=False).select("bucket", "key", F.col("length").alias("__len"))
+    changed = F.max(F.col("__len").isNull() | (F.col("__len") != F.col("size")))
+    checked = req_ops.with_layout(dir_requests, current.join(latest, ["bucket", "key"], "left"), depths, __changed=changed)
+    reason = F.when(joined & ~F.col("passes"), "bad_layout").when(F.col("__changed"), "source_changed")
+    return checked.select(
+        "request_id", "bucket", "key", "fs_url", "concat", "part_size", reason.alias("__reason"),
+        urls.strip_trailing_slash(F.col("fs_url")).alias("__root"),
     )
-    j = objs.join(latest, ["bucket", "obj_key"], "left")
-    bad = j.filter(F.col("__len").isNull() | (F.col("__len") != F.col("size"))).select("request_id").distinct()
-    return j.join(bad.withColumn("__bad", F.lit(True)), "request_id", "left")
 
 
 def download_dir_files(spark, dir_requests: DataFrame, current: DataFrame, object_bytes: DataFrame,
@@ -302,13 +303,14 @@ def download_dir_files(spark, dir_requests: DataFrame, current: DataFrame, objec
     name is also a folder of others is kept inside that folder.
     """
     run = _run_id()
-    objs = _dir_sources(dir_requests, current, object_bytes, depths).withColumn(
-        "__root", urls.strip_trailing_slash(F.col("fs_url"))
-    ).checkpoint(eager=True)
-    decision = _file_decisions(objs.withColumn("__reason", F.when(F.col("__bad"), "source_changed")), store, overwrite)
+    dirs = check_dirs(dir_requests, current, object_bytes, F.lit(False), depths).checkpoint(eager=True)
+    decision = _file_decisions(dirs, store, overwrite)
     go = decision.filter(F.col("reason").isNull())
     tmp = F.concat(F.col("__root"), F.lit(f".parts/{run}"))
-    ok = apart_from_folders(objs.join(go, "request_id", "left_semi"), "rel_name").withColumn(
+    objs = req_ops.under_prefix(dirs.join(go, "request_id", "left_semi"), current, False, depths).select(
+        "request_id", "bucket", F.col("__obj").alias("obj_key"), F.col("__size").alias("size"), "rel_name", "part_size", "__root"
+    ).checkpoint(eager=True)
+    ok = apart_from_folders(objs, "rel_name").withColumn(
         "__out", F.concat(F.col("__root"), F.lit("/"), F.col("rel_name"))
     ).withColumn("__staged", F.concat(tmp, F.lit("/"), F.col("rel_name")))
     ranges = split_ranges(ok, F.col("size"), F.col("part_size"))
@@ -342,15 +344,11 @@ def download_dir_concat(spark, dir_requests: DataFrame, current: DataFrame, obje
     staged in '<dst>.parts/<run>/'.
     """
     run = _run_id()
-    numbered = _dir_sources(dir_requests, current, object_bytes, depths).checkpoint(eager=True)
-    layout = req_ops.concat_layout(numbered).select("request_id", "passes")
-    objs = numbered.join(layout, "request_id").withColumn(
-        "__root", urls.strip_trailing_slash(F.col("fs_url"))
-    )
-    reason = F.when(~F.col("passes"), F.lit("bad_layout")).when(F.col("__bad"), F.lit("source_changed"))
-    decision = _file_decisions(objs.withColumn("__reason", reason), store, overwrite)
+    dirs = check_dirs(dir_requests, current, object_bytes, F.lit(True), depths).checkpoint(eager=True)
+    decision = _file_decisions(dirs, store, overwrite)
     go = decision.filter(F.col("reason").isNull())
-    ok = objs.join(go, "request_id", "left_semi").withColumn(
+    objs = req_ops.dir_objects(dirs.join(go, "request_id", "left_semi"), current, depths)
+    ok = objs.checkpoint(eager=True).withColumn(
         "__staging", F.concat(F.col("__root"), F.lit(f".parts/{run}"))
     ).withColumn("__staged", F.concat(F.col("__staging"), F.lit("/"), naming.name_of(F.col("__root"))))
     ranges = split_ranges(ok, F.col("size"), F.col("part_size"))
