@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blobshift.operators import inventory, requests
 from blobshift.plans import transfers
-from blobshift.settings import new_run_dir
+from blobshift.settings import new_run_dir, shared_dir
 from blobshift.sinks import tables
 from blobshift.sinks.store import Store
 from blobshift.sources.tables import Tables
@@ -28,7 +28,9 @@ def dispatch_requests(transfer_requests: DataFrame, listing: DataFrame) -> tuple
     """(routed, classified downloads, dispatch table) for a batch of requests."""
     routed = requests.route(transfer_requests)
     current = inventory.current_objects(listing, ("size",), history=False)
-    classified = requests.classify_sources(requests.accepted_downloads(routed), current)
+    shared_dir(transfer_requests.sparkSession)
+    # every mode picks its requests from this one copy
+    classified = requests.classify_sources(requests.accepted_downloads(routed), current).checkpoint(eager=True)
     return routed, classified, requests.dispatch(routed, classified)
 
 
@@ -49,7 +51,9 @@ def run_all(spark: SparkSession, t: Tables, root: str, read_only: frozenset[str]
 
     store = Store(os.path.join(root, "store"), per_request=True, read_only=read_only)
     depths = requests.requested_depths(requests.accepted_downloads(routed))
-    current = inventory.current_objects(t.object_listing, ("size",), history=False)
+    inventory_path = os.path.join(root, "inventory")
+    tables.write_version(inventory.current_objects(t.object_listing, ("size",), history=False), inventory_path)
+    current = tables.read_latest(spark, inventory_path)
     accepted = routed.filter(F.col("error").isNull())
 
     def of_mode(df: DataFrame, mode: str) -> DataFrame:
