@@ -477,7 +477,7 @@ def upload_concat(
         "request_id", "out_url", "staged_url", F.col("offset").alias("write_offset"),
         slice_bytes(F.col("content"), F.col("part_start"), F.col("part_size")).alias("data"),
     )
-    complete, _, failed = _write_and_publish(
+    complete, sent, failed = _write_and_publish(
         plan, manifest, store, go, manifest.select("request_id", "staging_url"), None, overwrite
     )
     back = sink.read_back(manifest.join(complete, "request_id", "left_semi"), store)
@@ -488,10 +488,10 @@ def upload_concat(
     written = summary.select(
         "request_id", "bucket", "key", "status", F.col("parts").cast("long").alias("parts"), "length", "md5"
     )
-    receipts = ok_parts.join(complete, "request_id", "left_semi").select(
-        "request_id", F.col("part_number").cast("int").alias("part_number"),
-        F.md5(slice_bytes(F.col("content"), F.col("part_start"), F.col("part_size"))).alias("etag"),
-    ).orderBy("request_id", "part_number")
+    numbers = ok_parts.select("request_id", F.col("offset").alias("write_offset"), F.col("part_number").cast("int").alias("part_number"))
+    receipts = numbers.join(complete, "request_id", "left_semi").join(
+        sent.select("request_id", "write_offset", F.col("md5").alias("etag")), ["request_id", "write_offset"]
+    ).select("request_id", "part_number", "etag").orderBy("request_id", "part_number")
     return TransferResult(written, _refused(decision).unionByName(failed)), receipts
 
 

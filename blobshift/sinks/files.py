@@ -59,8 +59,9 @@ def _pread_all(fd: int, size: int, offset: int) -> bytes:
 def write_ranges(plan: DataFrame, store: Store) -> DataFrame:
     """Write every range of ``plan`` into its staged file; one row per range written.
 
-    The result has ``request_id``, ``out_url``, ``staged_url``, ``written``
-    (bytes) and ``error``. It is lazy: an action on it performs the writes.
+    The result has ``request_id``, ``out_url``, ``staged_url``, ``write_offset``,
+    ``written`` (bytes), ``md5`` (of the range's bytes, null where writing failed)
+    and ``error``. It is lazy: an action on it performs the writes.
     """
 
     def put(local: str, data: bytes, offset: int) -> None:
@@ -78,12 +79,13 @@ def write_ranges(plan: DataFrame, store: Store) -> DataFrame:
                 for rid, staged, off, data in zip(pdf["request_id"], pdf["staged_url"], pdf["write_offset"], pdf["data"])
             ]
             written = [0 if e else len(data) for e, data in zip(errors, pdf["data"])]
-            yield pdf[["request_id", "out_url", "staged_url"]].assign(
-                written=pd.Series(written, dtype="int64"), error=pd.Series(errors, dtype=object)
+            sums = [None if e else hashlib.md5(data).hexdigest() for e, data in zip(errors, pdf["data"])]
+            yield pdf[["request_id", "out_url", "staged_url", "write_offset"]].assign(
+                written=pd.Series(written, dtype="int64"), md5=pd.Series(sums, dtype=object), error=pd.Series(errors, dtype=object)
             )
 
     return plan.select("request_id", "out_url", "staged_url", "write_offset", "data").mapInPandas(
-        write, "request_id long, out_url string, staged_url string, written long, error string"
+        write, "request_id long, out_url string, staged_url string, write_offset long, written long, md5 string, error string"
     )
 
 
