@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from blobshift.sinks.store import Store
@@ -62,9 +63,12 @@ def write_ranges(plan: DataFrame, store: Store) -> DataFrame:
     The result has ``request_id``, ``out_url``, ``staged_url``, ``write_offset``,
     ``written`` (bytes), ``md5`` (of the range's bytes, null where writing failed)
     and ``error``. It is lazy: an action on it performs the writes.
+
+    Bytes go to the file from the batch that Spark hands over, whose size is
+    limited, and are never copied, as several tasks share an executor's memory.
     """
 
-    def put(local: str, data: bytes, offset: int) -> None:
+    def put(local: str, data: pa.Buffer, offset: int) -> None:
         os.makedirs(os.path.dirname(local), exist_ok=True)
         fd = os.open(local, os.O_WRONLY | os.O_CREAT, 0o644)
         try:
@@ -73,18 +77,18 @@ def write_ranges(plan: DataFrame, store: Store) -> DataFrame:
             os.close(fd)
 
     def write(batches):
-        for pdf in batches:
-            errors = [
-                attempt(put, store.path(staged, rid), bytes(data), int(off))
-                for rid, staged, off, data in zip(pdf["request_id"], pdf["staged_url"], pdf["write_offset"], pdf["data"])
-            ]
-            written = [0 if e else len(data) for e, data in zip(errors, pdf["data"])]
-            sums = [None if e else hashlib.md5(data).hexdigest() for e, data in zip(errors, pdf["data"])]
-            yield pdf[["request_id", "out_url", "staged_url", "write_offset"]].assign(
-                written=pd.Series(written, dtype="int64"), md5=pd.Series(sums, dtype=object), error=pd.Series(errors, dtype=object)
-            )
-
-    return plan.select("request_id", "out_url", "staged_url", "write_offset", "data").mapInPandas(
+        for batch in batches:
+            rows = []
+            for rid, out, staged, offset, data in zip(*[batch[c].to_pylist() for c in names], batch["data"]):
+                content = data.as_buffer()
+                error = attempt(put, store.path(staged, rid), content, int(offset))
+                done = (0, None) if error else (content.size, hashlib.md5(content).hexdigest())
+                rows.append((rid, out, staged, int(offset), *done, error))
+            yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(types.values())], names=list(types))
+
+    names = ["request_id", "out_url", "staged_url", "write_offset"]
+    types = dict(zip([*names, "written", "md5", "error"], ["int64", "string", "string", "int64", "int64", "string", "string"]))
+    return plan.select(*names, "data").mapInArrow(
         write, "request_id long, out_url string, staged_url string, write_offset long, written long, md5 string, error string"
     )
 
