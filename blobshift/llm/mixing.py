@@ -68,33 +68,59 @@ class Source:
         return rounds * self.blocks + -(-more // self.block)
 
 
+def points_below(edges: np.ndarray, n: int) -> np.ndarray:
+    """How many of the first ``n`` points lie below each of ``edges``."""
+
+    def whole_steps(more: int) -> int:
+        """The sum of ``(i * STEP + more) // GRID`` over the first ``count`` numbers i, by Euclid's algorithm."""
+        total, size, grid, step = 0, count, GRID, STEP
+        while size:
+            total += size * (size - 1) // 2 * (step // grid) + size * (more // grid)
+            step, more = step % grid, more % grid
+            size, more = divmod(step * size + more, grid)
+            grid, step = step, grid
+        return total
+
+    cycles, count = divmod(n, GRID)  # a cycle has every point of the grid once
+    none = whole_steps(0) + count
+    return np.array([cycles * e + none - whole_steps(GRID - e) for e in edges.tolist()], dtype="int64")
+
+
 def schedule(spark, sources: list[Source]) -> DataFrame:
-    """The slots of the mix: ``slot``, ``group`` (the source's number) and ``nth`` (its slots before this one).
+    """The slots of the mix: ``slot``, ``group`` (the source's number), ``block`` and ``room``.
+
+    A source's blocks fill its slots in turn, again and again. ``room`` is how
+    many words of its line the mix still takes when it begins anew.
 
     The points give a source a few slots more or less than it needs. Extra
     ones are left out, and missing ones follow at the end of the mix.
+
+    How many slots a source has before any place follows from the points alone.
+    So each task numbers its own, and no slot is moved to be counted.
     """
-    need = np.array([s.slots for s in sources], dtype="int64")
+    need, words, take, blocks = np.array([(s.slots, s.words, s.take, s.blocks) for s in sources], dtype="int64").reshape(-1, 4).T
     total = int(need.sum())
     edges = (np.cumsum(need) / max(total, 1) * GRID).astype("int64")
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             slot = rows["id"].to_numpy()
-            point = (slot % GRID) * STEP % GRID
-            yield pd.DataFrame({"slot": slot, "group": np.searchsorted(edges, point, side="right")})
-
-    dealt = number_within(spark.range(total).mapInPandas(deal, "slot bigint, group bigint"), ["group"], ["slot"])
-    needed = spark.createDataFrame([(i, int(n)) for i, n in enumerate(need)], "group bigint, need bigint")
-    in_time = dealt.join(F.broadcast(needed), "group").where("ordinal < need").select("slot", "group", F.col("ordinal").alias("nth"))
-    late = (
-        needed.join(dealt.groupBy("group").count(), "group", "left")
-        .withColumn("count", F.coalesce("count", F.lit(0)))
-        .where("count < need")
-        .select("group", F.explode(F.sequence("count", F.col("need") - 1)).alias("nth"))
-        .select((F.lit(total) + F.col("nth")).alias("slot"), "group", "nth")
-    )
-    return in_time.unionByName(late)
+            if not len(slot):
+                continue
+            group = np.searchsorted(edges, (slot % GRID) * STEP % GRID, side="right")
+            nth = np.diff(points_below(edges, int(slot[0])), prepend=0)[group] + pd.Series(group).groupby(group).cumcount().to_numpy()
+            if slot[-1] == total - 1:
+                dealt = np.diff(points_below(edges, total), prepend=0)
+                short = np.maximum(need - dealt, 0)
+                late = np.repeat(np.arange(len(need)), short)
+                more = dealt[late] + pd.Series(late).groupby(late).cumcount().to_numpy()
+                slot, group, nth = np.append(slot, total + more), np.append(group, late), np.append(nth, more)
+            there = nth < need[group]
+            slot, group, nth = slot[there], group[there], nth[there]
+            turn, block = np.divmod(nth, blocks[group])
+            yield pd.DataFrame({"slot": slot, "group": group, "block": block, "room": take[group] - turn * words[group]})
+
+    return spark.range(total).mapInPandas(deal, "slot bigint, group bigint, block bigint, room bigint")
 
 
 def mix_sources(
@@ -134,8 +160,8 @@ def mix_sources(
     wanted = targets(sizes, [weight(i, s[1:] or None) for i, s in enumerate(names)], most)
     sources = [Source(n, min(round(t), most * n), block_words) for n, t in zip(sizes, wanted, strict=True)]
     plan = spark.createDataFrame(
-        [(s, i, x.words, t, x.take, x.blocks) for i, (s, x, t) in enumerate(zip(names, sources, wanted, strict=True))],
-        "source string, group bigint, source_size bigint, target double, take bigint, blocks bigint",
+        [(s, i, n, t) for i, (s, n, t) in enumerate(zip(names, sizes, wanted, strict=True))],
+        "source string, group bigint, source_size bigint, target double",
     )
 
     line = number_within(kept.select("id", "source", "size", "draw", "name"), ["source"], ["draw", "name", "size"], size="size")
@@ -147,14 +173,8 @@ def mix_sources(
         .withColumn("stop", F.least(F.col("offset") + F.col("size"), (F.col("block") + 1) * block_words))
         .select("group", "block", "id", "start", "stop")
     )
-    slots = (
-        schedule(spark, sources).join(F.broadcast(plan), "group")
-        .withColumn("block", F.col("nth") % F.col("blocks"))
-        .withColumn("room", F.col("take") - F.floor(F.col("nth") / F.col("blocks")) * F.col("source_size"))
-        .select("group", "block", "slot", "room")
-    )
     taken = (
-        slots.join(pieces, ["group", "block"])
+        schedule(spark, sources).join(pieces, ["group", "block"])
         .withColumn("words", F.least("stop", "room") - F.col("start"))
         .where("words > 0")
         .groupBy("id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))

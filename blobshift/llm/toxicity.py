@@ -196,26 +196,32 @@ class Index(Lexicon):
 
 
 def _build(examples: pd.DataFrame, terms: Lexicon, idf: np.ndarray) -> Index:
-    """``examples`` has doc_id, toxic and counts, arrays of ``COUNTS`` in the order of terms."""
+    """``examples`` has doc_id, toxic and counts, arrays of ``COUNTS`` in the order of terms or their bytes."""
     groups: dict[bytes, list] = {}
     for doc_id, toxic, counts in examples.itertuples(index=False):
-        groups.setdefault(counts.tobytes(), []).append((doc_id, toxic))
+        groups.setdefault(bytes(counts), []).append((doc_id, toxic))
     prior = float(examples["toxic"].mean()) if len(examples) else 0.0
     plain = [toxic for _, toxic in groups.pop(b"", [])]
     index = Index(*vars(terms).values(), idf, *[np.zeros(0)] * 9, prior=prior, without_terms=(sum(plain) + prior) / (len(plain) + 1))
-    vectors = [(index.vector(np.frombuffer(key, COUNTS)), found) for key, found in groups.items()]
-    vectors.sort(key=lambda v: (v[0][0][np.argmax(v[0][1])], v[0][0].tobytes(), v[1][0][0]))  # alike ones share a block
-    index.ids = np.array([min(i for i, _ in found) for _, found in vectors], dtype="int64")
-    index.toxic = np.array([np.mean([t for _, t in found]) for _, found in vectors])
-    index.copies = np.array([len(found) for _, found in vectors], dtype="int64")
-    term = np.concatenate([np.zeros(0, dtype="int64"), *[v[0] for v, _ in vectors]]).astype("int32")
-    entry = np.repeat(np.arange(len(vectors), dtype="int32"), [len(v[0]) for v, _ in vectors])
-    weight = np.concatenate([np.zeros(0), *[v[1] for v, _ in vectors]]).astype("float32")
+
+    def place(group: tuple[bytes, list]) -> tuple[int, bytes, int]:
+        terms, weights = index.vector(np.frombuffer(group[0], COUNTS))
+        return terms[np.argmax(weights)], terms.astype("int32").tobytes(), group[1][0][0]
+
+    entries = sorted(groups.items(), key=place)  # alike ones share a block
+    index.ids = np.array([min(i for i, _ in found) for _, found in entries], dtype="int64")
+    index.toxic = np.array([np.mean([t for _, t in found]) for _, found in entries])
+    index.copies = np.array([len(found) for _, found in entries], dtype="int64")
+    lengths = np.array([len(key) // COUNTS.itemsize for key, _ in entries], dtype="int64")
+    entry = np.repeat(np.arange(len(entries), dtype="int32"), lengths)
+    term, weight = np.empty(len(entry), dtype="int32"), np.empty(len(entry), dtype="float32")
+    for (key, _), stop, length in zip(entries, lengths.cumsum(), lengths, strict=True):
+        term[stop - length : stop], weight[stop - length : stop] = index.vector(np.frombuffer(key, COUNTS))
     size = np.bincount(term, minlength=len(idf))
     often = np.argsort(-size, kind="stable")[:COMMON]
     index.common = np.full(len(idf), -1)
     index.common[often] = np.arange(len(often))
-    blocks = -(-len(vectors) // BLOCK)
+    blocks = -(-len(entries) // BLOCK)
     long = index.common[term] >= 0
     lists = np.zeros((blocks * BLOCK, len(often)), dtype="float32")
     lists[entry[long], index.common[term[long]]] = weight[long]
@@ -291,7 +297,6 @@ def learn(docs: DataFrame, labels: DataFrame) -> Index:
     idf = np.log((1 + docs.count()) / (1 + having)) + 1
     idf[:beginnings] *= EMPHASIS
     examples = known.select("doc_id", "toxic", counted("text").alias("counts")).orderBy("doc_id").toPandas()
-    examples["counts"] = [np.frombuffer(c, COUNTS) for c in examples["counts"]]
     words.unpersist()
     known.unpersist()
     return _build(examples, terms, idf)

@@ -22,6 +22,8 @@ from blobshift.llm.toxicity import learn, toxicity
 from blobshift.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: What 16-bit numbers are below the ids that they stand for.
+HALF = 1 << 15
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -52,7 +54,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 1,024 tokens: the ``ids`` of a ``sequence_id``, in the order of ``offset``."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(token_pieces(docs, vocabulary, keep_ids=True))
+    pieces = token_pieces(docs, vocabulary, keep_ids=True)
+    # 50,000 ids fit into 16 bits, which halves what is moved; a larger one would fail here
+    packed = pack(pieces.withColumn("ids", F.transform("ids", lambda i: (i - HALF).cast("smallint"))))
+    return packed.withColumn("ids", F.transform("ids", lambda i: i.cast("int") + HALF))
 
 
 STAGES = [

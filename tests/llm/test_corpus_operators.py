@@ -97,6 +97,13 @@ def test_sequences_hold_the_tokens_of_all_texts(spark, docs):
         assert own.decode(ids[:-1].tolist()) == text and ids[-1] == 2
 
 
+def test_token_ids_move_as_16_bits_and_come_back_whole(spark, docs):
+    out = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert spark.read.parquet(*out.inputFiles()).schema["ids"].dataType.simpleString() == "array<smallint>"
+    assert out.schema["ids"].dataType.simpleString() == "array<int>"
+    assert all(zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in out.collect())
+
+
 def test_fillings_use_each_piece_once_and_waste_little():
     counts = np.bincount(np.random.default_rng(3).integers(1, 101, 3000), minlength=101)
     fillings = packing.plan_fillings(counts, 100)
@@ -162,6 +169,25 @@ def test_mix_meets_the_targets(docs, none):
     assert mixing.targets([10, 100, 100], [2, 1, 1], 3) == [30, 90, 90]
 
 
+def test_slots_are_numbered_where_they_are_dealt(spark):
+    sources = [mixing.Source(words, take, 10) for words, take in [(12_345, 20_000), (0, 0), (95, 285), (7_000, 1_001)]]
+    slots = mixing.schedule(spark, sources)
+    assert "Exchange" not in slots._jdf.queryExecution().executedPlan().toString()
+    need = [s.slots for s in sources]
+    edges = [int(sum(need[: i + 1]) / sum(need) * mixing.GRID) for i in range(len(need))]
+    want, had = [], [0] * len(need)
+    for slot in range(sum(need)):
+        group = sum(edge <= slot * mixing.STEP % mixing.GRID for edge in edges)
+        want += [(slot, group, had[group])] * (had[group] < need[group])
+        had[group] += 1
+    want += [(sum(need) + n, group, n) for group in range(len(need)) for n in range(had[group], need[group])]
+    turns = [(slot, g, n % sources[g].blocks, sources[g].take - n // sources[g].blocks * sources[g].words) for slot, g, n in want]
+    assert sorted(map(tuple, slots.collect())) == sorted(turns)
+    points = [i * mixing.STEP % mixing.GRID for i in range(1000)]
+    below = mixing.points_below(np.array([0, 10**9, mixing.GRID]), 2 * mixing.GRID + 1000)
+    assert below.tolist() == [0, 2 * 10**9 + sum(p < 10**9 for p in points), 2 * mixing.GRID + 1000]
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     data = rng.integers(-50, 50, (300, 8))
